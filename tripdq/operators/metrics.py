@@ -68,8 +68,10 @@ def daily_metrics(df: DataFrame, days: DataFrame, metrics: tuple[str, ...]) -> D
     return joined.select(*DATE_KEYS, "batch_date", *[values[m].alias(m) for m in metrics])
 
 
-def daily_metrics_long(df: DataFrame, days: DataFrame, layout: Layout) -> DataFrame:
+def daily_metrics_long(
+    df: DataFrame, days: DataFrame, layout: Layout, metrics: tuple[str, ...] | None = None
+) -> DataFrame:
     """The layout's metrics per expected day as ``batch_date, metric, value`` rows."""
-    metrics = metrics_for(layout)
+    metrics = metrics or metrics_for(layout)
     wide = daily_metrics(df, days, metrics)
     return wide.unpivot(["batch_date"], list(metrics), "metric", "value")

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripdq.operators import cleaning as C
 from tripdq.operators import quality as Q
 from tripdq.operators.metrics import daily_counts, daily_metrics_long
 from tripdq.plans.common import (
@@ -21,6 +22,7 @@ from tripdq.plans.common import (
     LAYOUT_NAMES,
     clean_batch,
     month_days,
+    raw_batch,
 )
 from tripdq.sources.layouts import DATE_KEYS, LAYOUTS_BY_NAME
 from tripdq.sources.scan import read_table
@@ -233,3 +235,41 @@ def yellow_daily_metrics(spark: SparkSession, tables_dir: str, year_month=BATCH_
     return daily_metrics_long(clean, days, LAYOUTS_BY_NAME["yellow"]).select(
         F.lit("yellow_tripdata").alias("context"), F.lit("yellow").alias("layout"), "batch_date", "metric", "value"
     )
+
+
+def stray_partitions(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
+    """Partitions outside the batch month, or with unknown date, that publishing each whole batch would touch."""
+    year, month = year_month
+    parts = []
+    for name in LAYOUT_NAMES:
+        counts = daily_counts(clean_batch(spark, tables_dir, name), "rows")
+        in_month = (F.col("year") == year) & (F.col("month") == month)
+        parts.append(
+            counts.where(~F.coalesce(in_month, F.lit(False))).select(F.lit(name).alias("layout"), *DATE_KEYS, "rows")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def cleaning_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxi layout and raw pickup day: rows in, dropped by the fare cap, by the duration, kept.
+
+    Every raw row lands in exactly one of the three outcomes, so
+    ``input_rows = dropped_fare + dropped_duration + kept_rows``. One scan and one aggregation
+    per layout; the flags reuse the cleaning chain's own expressions.
+    """
+    parts = []
+    for name in ("yellow", "green"):
+        layout = LAYOUTS_BY_NAME[name]
+        staged = C.fill_and_floor(C.prepare(raw_batch(spark, tables_dir, name), layout), layout)
+        staged = C.add_duration(staged, layout.pickup, layout.dropoff)
+        low, high = layout.fare_range
+        fare_ok = F.coalesce(F.col(layout.fare_column).between(low, high), F.lit(False))
+        duration_ok = F.coalesce(F.col(C.DURATION) > 0, F.lit(False))
+        counts = staged.groupBy(*DATE_KEYS).agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(~fare_ok).alias("dropped_fare"),
+            F.count_if(fare_ok & ~duration_ok).alias("dropped_duration"),
+            F.count_if(fare_ok & duration_ok).alias("kept_rows"),
+        )
+        parts.append(counts.select(F.lit(name).alias("layout"), "*"))
+    return reduce(DataFrame.unionByName, parts)
