@@ -1,0 +1,2 @@
+-- The raw yellow batch exactly as stored.
+SELECT * FROM yellow_trips
