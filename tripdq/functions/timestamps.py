@@ -75,18 +75,18 @@ def day_range(ts: str, day: dt.date) -> Column:
     return (c >= ntz_literal(day)) & (c < ntz_literal(day + dt.timedelta(days=1)))
 
 
-def whole_seconds(ts: str, zone: str | None = None) -> Column:
+def whole_seconds(ts: str | Column, zone: str | None = None) -> Column:
     """Seconds since the epoch of ``ts``, truncated to whole seconds.
 
     With ``zone``, the wall-clock value is read as local time in that zone first, so clock
     changes are respected.
     """
-    c = F.col(ts)
+    c = F.col(ts) if isinstance(ts, str) else ts
     if zone:
         c = F.convert_timezone(F.lit(zone), F.lit("UTC"), c)
     return F.unix_timestamp(c)
 
 
-def duration_minutes(start: str, end: str, zone: str | None = None) -> Column:
+def duration_minutes(start: str | Column, end: str | Column, zone: str | None = None) -> Column:
     """Minutes from ``start`` to ``end`` as a double, both truncated to whole seconds first."""
     return ((whole_seconds(end, zone) - whole_seconds(start, zone)) / F.lit(60.0)).cast("double")

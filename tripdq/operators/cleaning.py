@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType
 
 from tripdq.functions.timestamps import (
     as_wall_clock,
@@ -108,18 +109,74 @@ def fill_and_floor(df: DataFrame, layout: Layout) -> DataFrame:
     return floor_values(fill_defaults(df, layout.defaults), layout.floor_columns)
 
 
+def _filled(c: Column, value, data_type) -> Column:
+    """``fillna`` for one column: NULL, and NaN in floating columns, become ``value``."""
+    if isinstance(data_type, (DoubleType, FloatType)):
+        return F.coalesce(F.nanvl(c, F.lit(None).cast(data_type)), F.lit(value).cast(data_type))
+    return F.coalesce(c, F.lit(value).cast(data_type))
+
+
+def cleaned_columns(df: DataFrame, layout: Layout, zone: str | None = None) -> tuple[list[Column], list[Column]]:
+    """The cleaning chain as expressions: the output columns, and the predicates rows must pass.
+
+    Each column is normalised, cast to its published type, filled and floored in one
+    expression, so the whole chain is one projection and one filter for the optimizer.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    declared = {f.name: f.dataType for f in layout.declared_schema.fields}
+    defaults = layout.defaults or {}
+    missing = [c for c in defaults if c not in types]
+    if missing:
+        raise ValueError(f"columns to fill are missing from the batch: {missing}")
+    exprs: dict[str, Column] = {}
+    for name in df.columns:
+        if name in (layout.pickup, layout.dropoff):
+            exprs[name] = as_wall_clock(name, types[name]).alias(name)
+            continue
+        c, data_type = F.col(name), types[name]
+        if name in declared and declared[name] != data_type:
+            c, data_type = c.try_cast(declared[name]), declared[name]
+        if name in defaults:
+            c = _filled(c, defaults[name], data_type)
+        if name in layout.floor_columns:
+            c = F.when(c < F.lit(0.0), F.lit(0.0)).otherwise(c)
+        exprs[name] = c.alias(name)
+    pickup = as_wall_clock(layout.pickup, types[layout.pickup])
+    dropoff = as_wall_clock(layout.dropoff, types[layout.dropoff])
+    keys = {
+        "year": F.year(pickup).cast("int"),
+        "month": F.month(pickup).cast("int"),
+        "day": F.dayofmonth(pickup).cast("int"),
+    }
+    columns = list(exprs.values()) + [c.alias(n) for n, c in keys.items()]
+    keep: list[Column] = []
+    if layout.defaults is not None:
+        keep.append(F.col(layout.fare_column).between(F.lit(layout.fare_range[0]), F.lit(layout.fare_range[1])))
+    if layout.with_duration:
+        columns.append(duration_minutes(pickup, dropoff, zone).alias(DURATION))
+        keep.append(F.col(DURATION) > F.lit(0))
+    return columns, keep
+
+
 def clean_layout(df: DataFrame, layout: Layout | None = None, day=None, zone: str | None = None) -> DataFrame:
     """Clean a batch of ``layout`` (detected from the columns when not given).
 
     ``day`` keeps one pickup day: a date, or ``(year, month, day)`` parts where any empty part
     means no filter. ``zone`` reads wall-clock times as local time for the duration only.
+
+    The result equals applying the steps above in order, but is built as one day filter on the
+    raw pickup column (pushed to the scan), one projection and one row filter.
     """
     layout = layout or detect_layout(df)
-    out = prepare(df, layout, day)
-    if layout.defaults is None:
-        return out
-    out = fill_and_floor(out, layout)
-    out = filter_range(out, layout.fare_column, *layout.fare_range)
-    if layout.with_duration:
-        out = filter_positive(add_duration(out, layout.pickup, layout.dropoff, zone))
+    day = as_day(day)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    source = df
+    if day is not None:
+        if not isinstance(types[layout.pickup], TimestampNTZType):
+            source = normalize_timestamps(df, (layout.pickup,))
+        source = source.where(day_range(layout.pickup, day))
+    columns, keep = cleaned_columns(source, layout, zone)
+    out = source.select(*columns)
+    for predicate in keep:
+        out = out.where(predicate)
     return out
