@@ -75,3 +75,34 @@ def daily_metrics_long(
     metrics = metrics or metrics_for(layout)
     wide = daily_metrics(df, days, metrics)
     return wide.unpivot(["batch_date"], list(metrics), "metric", "value")
+
+
+def column_profile(df: DataFrame, columns: list[str], by: tuple[str, ...] | list[str] = DATE_KEYS) -> DataFrame:
+    """Per group and column: rows, non-NULL values, minimum, maximum, mean and sample deviation.
+
+    All columns are profiled in one grouped aggregation (one scan, partial aggregation), then
+    turned into one row per column by a projection.
+    """
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        aggs += [
+            F.count(v).alias(f"__n{i}"),
+            F.min(v).alias(f"__min{i}"),
+            F.max(v).alias(f"__max{i}"),
+            F.avg(v).alias(f"__mean{i}"),
+            F.stddev_samp(v).alias(f"__sd{i}"),
+        ]
+    grouped = df.groupBy(*by).agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"__n{i}").alias("non_null"),
+            F.col(f"__min{i}").alias("min"),
+            F.col(f"__max{i}").alias("max"),
+            F.col(f"__mean{i}").alias("mean"),
+            F.col(f"__sd{i}").alias("stddev"),
+        )
+        for i, c in enumerate(columns)
+    ]
+    return grouped.select(*by, F.col("__rows").alias("rows"), F.inline(F.array(*rows)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripdq.operators import cleaning as C
 from tripdq.operators import quality as Q
-from tripdq.operators.metrics import daily_counts, daily_metrics_long
+from tripdq.operators.metrics import column_profile, daily_counts, daily_metrics_long
 from tripdq.plans.common import (
     BATCH_MONTH,
     DEFAULT_DAY,
@@ -273,3 +273,21 @@ def cleaning_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         parts.append(counts.select(F.lit(name).alias("layout"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def failed_checks_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the failed default-suite rules, per layout and pickup day: what an alert would list."""
+    return default_suite_all_layouts(spark, tables_dir).where(F.col("outcome") == Q.FAILED)
+
+
+# Numeric columns of a cleaned yellow batch worth profiling: amounts, distance, passengers, duration.
+YELLOW_PROFILE_COLUMNS = [
+    "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount",
+    "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+    "trip_duration",
+]
+
+
+def yellow_column_profile_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup day of cleaned yellow trips, a profile of each numeric column."""
+    return column_profile(clean_batch(spark, tables_dir, "yellow"), YELLOW_PROFILE_COLUMNS)
