@@ -95,3 +95,10 @@ def test_new_columns_are_added_and_old_rows_read_null(spark, tables, workspace):
     assert "trip_duration" in df.columns
     assert df.where((F.col("day") == 2) & F.col("trip_duration").isNotNull()).count() == 0
     assert df.where((F.col("day") == 1) & F.col("trip_duration").isNull()).count() == 0
+
+
+def test_day_without_trips_publishes_nothing_and_fails_row_count(spark, tables, workspace):
+    root, db = workspace
+    report = run_job(spark, batch_path(tables, "yellow"), root, db, day=dt.date(2024, 7, 4))
+    assert report.rows_published == 0 and report.rules_failed == 1
+    assert spark.table(report.table).count() == 0

@@ -100,6 +100,7 @@ def run_job(
 
     snapshot = T.write_snapshot(clean_layout(raw, layout, day), root, layout.name)
     batch = spark.read.parquet(snapshot)
+    rows = batch.count()
 
     keys = [
         F.lit(day.year if day else None).cast("int").alias("year"),
@@ -112,13 +113,14 @@ def run_job(
 
     qualified = f"{database}.{table_name}"
     T.create_trip_table(spark, layout, qualified, table_folder(root, table_name))
-    T.write_partitioned(spark, batch, qualified, mode)
+    written_days = None if day is None else ([(day.year, day.month, day.day)] if rows else [])
+    T.write_partitioned(spark, batch, qualified, mode, written_days)
 
     published = H.read_runs(spark, path, results.schema).where(
         (F.col("context") == context) & (F.col("run_id") == run_id)
     )
     failed = published.where((F.col("kind") == Q.RULE) & (F.col("outcome") == Q.FAILED)).count()
-    return JobReport(layout.name, qualified, day, mode, run_id, snapshot, path, batch.count(), failed)
+    return JobReport(layout.name, qualified, day, mode, run_id, snapshot, path, rows, failed)
 
 
 def run_from_arguments(spark: SparkSession, args: dict, root: str, database: str, mode: str | None = None) -> JobReport:

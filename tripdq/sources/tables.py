@@ -83,12 +83,43 @@ def conform_to_table(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols, *[F.col(k).cast("int").alias(k) for k in DATE_KEYS])
 
 
-def write_partitioned(spark: SparkSession, df: DataFrame, table: str, mode: str = REPLACE_DAYS) -> None:
+# Upper bound on the distinct days one write may register one by one; days are calendar dates.
+MAX_REGISTERED_DAYS = 100000
+
+
+def register_partitions(spark: SparkSession, table: str, days: list[tuple] | None) -> None:
+    """Make written partitions visible to SQL readers of ``table``.
+
+    Known days are added one by one, which touches only those partitions. Without them, or when
+    a key is NULL (stored as the default partition, which cannot be named), the table's folders
+    are listed instead.
+    """
+    if days is None or any(v is None for d in days for v in d):
+        spark.catalog.recoverPartitions(table)
+    else:
+        for start in range(0, len(days), 500):
+            specs = " ".join(
+                f"PARTITION (year={y}, month={m}, day={d})" for y, m, d in days[start : start + 500]
+            )
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    spark.catalog.refreshTable(table)
+
+
+def days_in(df: DataFrame) -> list[tuple] | None:
+    """The distinct date keys of ``df``, or None if there are more than the registration bound."""
+    keys = df.select(*DATE_KEYS).distinct().limit(MAX_REGISTERED_DAYS + 1).collect()
+    return None if len(keys) > MAX_REGISTERED_DAYS else [tuple(k) for k in keys]
+
+
+def write_partitioned(
+    spark: SparkSession, df: DataFrame, table: str, mode: str = REPLACE_DAYS, days: list[tuple] | None = None
+) -> None:
     """Write cleaned rows to the date-partitioned ``table``.
 
     ``replace_days`` replaces exactly the ``year, month, day`` partitions present in ``df``
     (NULL keys included) and leaves every other partition in place; ``append`` only adds files.
-    The table first gains any column of ``df`` it lacks.
+    The table first gains any column of ``df`` it lacks. ``days``, when the caller knows them,
+    are the date keys present in ``df``; otherwise they are read from ``df`` after the write.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, got {mode!r}")
@@ -100,8 +131,7 @@ def write_partitioned(spark: SparkSession, df: DataFrame, table: str, mode: str
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
     else:
         writer.mode("append").parquet(location)
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+    register_partitions(spark, table, days if days is not None else days_in(df))
 
 
 def read_published(spark: SparkSession, table: str, day=None) -> DataFrame:
