@@ -23,7 +23,7 @@ T0 = dt.datetime(2024, 5, 1, 10, 0, 0)
 
 
 def trip(**changes):
-    """A valid yellow trip of ten minutes, with ``changes`` applied."""
+    """A valid yellow trip of ten minutes, with ``changes`` applied; made up for the test."""
     row = dict(
         VendorID=1, tpep_pickup_datetime=T0, tpep_dropoff_datetime=T0 + dt.timedelta(minutes=10),
         passenger_count=1, trip_distance=2.0, RatecodeID=1, store_and_fwd_flag="N", PULocationID=132,

@@ -23,7 +23,7 @@ def _latest_by_pandas(history: pd.DataFrame) -> pd.DataFrame:
 
 
 def _walk(values, lookback=14, min_history=7, k=4.0):
-    """Reference walk: flagged values never enter later baselines."""
+    """Sequential walk: flagged values never enter later baselines."""
     accepted, out = [], []
     for v in values:
         hist = accepted[-lookback:]
@@ -58,6 +58,7 @@ def test_excluding_flagged_matches_a_sequential_walk(spark, which, request):
 
 
 def test_excluding_flagged_keeps_an_outlier_out_of_the_baseline(spark):
+    # A made-up series: steady values with two outliers.
     values = [10.0] * 8 + [100.0, 10.0, 100.0]
     rows = [("c", "m", dt.date(2024, 1, 1) + dt.timedelta(days=i), v) for i, v in enumerate(values)]
     series = spark.createDataFrame(rows, "context STRING, metric STRING, batch_date DATE, value DOUBLE")
@@ -74,6 +75,7 @@ def test_upsert_is_idempotent_and_a_later_null_wins(spark):
     spark.sql(f"CREATE DATABASE {db} LOCATION '{root}/db'")
     table, location = f"{db}.latest", f"{root}/latest"
     H.create_latest_table(spark, table, location)
+    # Made-up runs of two feeds.
     schema = "run_id BIGINT, context STRING, layout STRING, batch_date DATE, run_ts TIMESTAMP_NTZ, metric STRING, value DOUBLE"
     d = dt.date(2024, 5, 1)
     first = spark.createDataFrame([(1, "a", "yellow", d, dt.datetime(2024, 5, 2), "row_count", 5.0),
@@ -100,6 +102,7 @@ def test_approximate_distinct_zones_within_five_percent(spark, tables):
 
 
 def test_trend_and_weekday_model_flags_a_spike(spark):
+    # A made-up daily series: linear trend, weekend lift, and one spike.
     start = dt.date(2024, 1, 1)
     rows = []
     for i in range(140):

@@ -1,4 +1,4 @@
-"""Reading batches and reference tables."""
+"""Reading batches and the other tables of a folder."""
 
 from __future__ import annotations
 
