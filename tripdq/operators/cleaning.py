@@ -27,7 +27,7 @@ from tripdq.functions.timestamps import (
     parse_day,
 )
 from tripdq.functions.values import conformed_columns, floored
-from tripdq.sources.layouts import Layout, detect_layout
+from tripdq.sources.layouts import FHV, FHVH, GREEN, YELLOW, Layout, detect_layout
 
 DURATION = "trip_duration"
 
@@ -180,3 +180,23 @@ def clean_layout(df: DataFrame, layout: Layout | None = None, day=None, zone: st
     for predicate in keep:
         out = out.where(predicate)
     return out
+
+
+def clean_yellow(df: DataFrame, day=None, zone: str | None = None) -> DataFrame:
+    """Clean a yellow taxi batch: every step, with ``Airport_fee`` filled too."""
+    return clean_layout(df, YELLOW, day, zone)
+
+
+def clean_green(df: DataFrame, day=None, zone: str | None = None) -> DataFrame:
+    """Clean a green taxi batch on its ``lpep_`` times; vendor, ehail fee and trip type stay unfilled."""
+    return clean_layout(df, GREEN, day, zone)
+
+
+def clean_fhvh(df: DataFrame, day=None) -> DataFrame:
+    """Prepare a high-volume for-hire batch: times, date keys and the optional day filter only."""
+    return clean_layout(df, FHVH, day)
+
+
+def clean_fhv(df: DataFrame, day=None) -> DataFrame:
+    """Prepare a for-hire batch: times, date keys and the optional day filter only."""
+    return clean_layout(df, FHV, day)

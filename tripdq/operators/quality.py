@@ -374,3 +374,8 @@ def evaluate_suite(
         aggregated = expected.select(*by).join(aggregated, on=by, how="left")
         aggregated = aggregated.fillna(0, subset=plan.counters)
     return suite_rows(aggregated, plan, len(df.columns), by, details, ids)
+
+
+def evaluate_named_suite(df: DataFrame, spec: dict, by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Evaluate a suite given as a rule document, carrying each check's name and description."""
+    return evaluate_suite(df, suite_from_spec(spec), by, details=True)

@@ -17,6 +17,7 @@ day-by-day backfills safe.
 from __future__ import annotations
 
 import datetime as dt
+import argparse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,16 +125,43 @@ def run_job(
 
 
 def run_from_arguments(spark: SparkSession, args: dict, root: str, database: str, mode: str | None = None) -> JobReport:
-    """Run the job from command-line style arguments ``PREFIX``, ``TABLE_NAME``, ``YEAR``, ``MONTH``, ``DAY``.
+    """Run the job from command-line style arguments ``PREFIX``, ``TABLE_NAME``, ``YEAR``,
+    ``MONTH``, ``DAY`` and optionally ``MODE``.
 
     A missing input location, or a target table of another layout, is rejected before anything
-    is written.
+    is written. With any date part empty the whole batch is processed, which needs ``MODE``.
     """
     source = (args.get("PREFIX") or "").strip()
     if not source:
         raise ValueError("argument PREFIX (the input location) is required")
     day = as_day((args.get("YEAR"), args.get("MONTH"), args.get("DAY")))
-    return run_job(spark, source, root, database, args.get("TABLE_NAME") or None, day, mode)
+    mode = mode or (args.get("MODE") or None)
+    context = args.get("CONTEXT") or DEFAULT_CONTEXT
+    return run_job(spark, source, root, database, args.get("TABLE_NAME") or None, day, mode, context)
+
+
+ARGUMENTS = ("PREFIX", "TABLE_NAME", "YEAR", "MONTH", "DAY", "MODE", "ROOT", "DATABASE", "CONTEXT")
+
+
+def main(argv: list[str] | None = None) -> JobReport:
+    """Command line, for example ``spark-submit tripdq/plans/job.py --PREFIX <batch> --ROOT <shared
+    folder> --DATABASE trips --YEAR 2024 --MONTH 05 --DAY 1``. Prints what the run published."""
+    parser = argparse.ArgumentParser(description="Clean a trip batch, check its quality and publish it.")
+    for name in ARGUMENTS:
+        parser.add_argument(f"--{name}", default="")
+    args = vars(parser.parse_args(argv))
+    if not args["ROOT"] or not args["DATABASE"]:
+        parser.error("--ROOT (shared output folder) and --DATABASE are required")
+    spark = SparkSession.builder.appName("tripdq-job").getOrCreate()
+    root = args["ROOT"].rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {args['DATABASE']} LOCATION '{root}/{args['DATABASE']}.db'")
+    report = run_from_arguments(spark, args, args["ROOT"], args["DATABASE"])
+    print(report)
+    return report
+
+
+if __name__ == "__main__":
+    main()
 
 
 def report_frame(spark: SparkSession, reports: list[JobReport]) -> DataFrame:
