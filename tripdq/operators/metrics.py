@@ -106,3 +106,17 @@ def column_profile(df: DataFrame, columns: list[str], by: tuple[str, ...] | list
         for i, c in enumerate(columns)
     ]
     return grouped.select(*by, F.col("__rows").alias("rows"), F.inline(F.array(*rows)))
+
+
+def duplicate_rows(df: DataFrame, by: tuple[str, ...] | list[str] = DATE_KEYS) -> DataFrame:
+    """Per group: rows, distinct rows and exact duplicate rows (copies beyond the first).
+
+    Rows are compared on every column, NULLs equal. Identical rows are first counted together,
+    which Spark combines map-side, so even a row repeated millions of times reaches the shuffle
+    once per task.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_group = copies.groupBy(*by).agg(
+        F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_group.select(*by, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripdq.operators import cleaning as C
 from tripdq.operators import quality as Q
-from tripdq.operators.metrics import column_profile, daily_counts, daily_metrics_long
+from tripdq.operators.metrics import column_profile, daily_counts, daily_metrics_long, duplicate_rows
 from tripdq.plans.common import (
     BATCH_MONTH,
     DEFAULT_DAY,
@@ -291,3 +291,15 @@ YELLOW_PROFILE_COLUMNS = [
 def yellow_column_profile_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pickup day of cleaned yellow trips, a profile of each numeric column."""
     return column_profile(clean_batch(spark, tables_dir, "yellow"), YELLOW_PROFILE_COLUMNS)
+
+
+def duplicate_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per layout and raw pickup day, exact duplicate trip rows in the incoming batches."""
+    parts = []
+    for name in LAYOUT_NAMES:
+        layout = LAYOUTS_BY_NAME[name]
+        raw = C.add_date_keys(
+            C.normalize_timestamps(raw_batch(spark, tables_dir, name), (layout.pickup, layout.dropoff)), layout.pickup
+        )
+        parts.append(duplicate_rows(raw).select(F.lit(name).alias("layout"), "*"))
+    return reduce(DataFrame.unionByName, parts)
