@@ -8,8 +8,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tripdq.operators import cleaning as C
 from tripdq.operators import quality as Q
 from tripdq.operators.cleaning import clean_layout, normalize_timestamps
+from tripdq.plans.common import raw_batch
 from tripdq.sources.layouts import FHV, FHVH, GREEN, YELLOW, detect_layout, layout_for_columns
 
 YELLOW_STORED = (
@@ -195,3 +197,18 @@ def test_suite_on_no_rows(spark):
     for key in (("rule", "ColumnValues"), ("rule", "IsComplete")):
         assert (out[key]["value"], out[key]["outcome"]) == (None, "Passed")
     assert out[("analyzer", "DistinctValuesCount")]["value"] == 0.0
+
+
+def test_per_layout_cleaners_equal_the_generic_chain(spark, tables):
+    for name, clean, layout in (("yellow", C.clean_yellow, YELLOW), ("fhv", C.clean_fhv, FHV)):
+        raw = raw_batch(spark, tables, name)
+        assert clean(raw, day=(2024, 5, 3)).exceptAll(clean_layout(raw, layout, dt.date(2024, 5, 3))).count() == 0
+
+
+def test_rule_document_carries_names_and_descriptions(spark):
+    df = clean_layout(yellow(spark, trip(), trip(fare_amount=150.0)), YELLOW)
+    out = {r["rule_type"] + r["kind"]: r for r in Q.evaluate_named_suite(df, Q.STRICT_SPEC).collect()}
+    fare = out["ColumnValuesrule"]
+    assert (fare["rule_name"], fare["description"], fare["value"]) == ("FareAmountRule", "Fare amount between 1 and 100", 0.5)
+    assert out["RowCountrule"]["rule_name"] == "RowCountRule" and out["RowCountrule"]["outcome"] == "Failed"
+    assert out["RowCountanalyzer"]["rule_name"] is None
