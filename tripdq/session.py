@@ -31,7 +31,10 @@ def shared_root(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tripdq-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+    try:
+        spark.conf.set("spark.checkpoint.dir", root)
+    except Exception:
+        pass  # some sessions refuse core settings at runtime; the context already knows the folder
     return root
 
 
