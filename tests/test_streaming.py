@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripdq.operators import quality as Q
+from tripdq.plans import streaming_queries
 from tripdq.plans.common import clean_batch, raw_batch
 from tripdq.session import fresh_folder
 from tripdq.sources.layouts import DATE_KEYS, YELLOW
@@ -95,3 +96,10 @@ def test_recompute_touches_only_days_of_new_files(spark, tables):
     expected = Q.evaluate_suite(clean_batch(spark, tables, "yellow"), Q.DEFAULT_SUITE, DATE_KEYS)
     assert rows_of(final) == rows_of(expected.select(*final.columns))
     assert first_days and all(d[2] is not None and d[2] <= 10 for d in first_days if d[0] == 2024 and d[1] == 5)
+
+
+def test_streams_a_table_stored_as_a_folder(spark, tables):
+    folder_tables = fresh_folder(spark, "folder-tables")
+    raw_batch(spark, tables, "yellow").repartition(3).write.parquet(f"{folder_tables}/yellow_trips.parquet")
+    got = streaming_queries.yellow_incremental_ingest(spark, folder_tables)
+    assert rows_of(got) == rows_of(clean_batch(spark, tables, "yellow"))

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdq.operators import quality as Q
-from tripdq.plans.common import BATCH_TABLES, raw_batch
+from tripdq.plans.common import batch_path, raw_batch
 from tripdq.session import fresh_folder
 from tripdq.sources.layouts import DATE_KEYS, layout_named
+from tripdq.sources.scan import stream_location
 from tripdq.streaming import incremental as S
 
 
 def _source(spark: SparkSession, tables_dir: str, layout: str):
-    """Folder, file name and stored schema of a layout's batch, for a file stream."""
-    return tables_dir, f"{BATCH_TABLES[layout]}.parquet", raw_batch(spark, tables_dir, layout).schema
+    """Folder, file-name filter and stored schema of a layout's batch, for a file stream."""
+    folder, glob = stream_location(spark, batch_path(tables_dir, layout))
+    return folder, glob, raw_batch(spark, tables_dir, layout).schema
 
 
 def _ingest(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:

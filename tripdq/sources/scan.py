@@ -21,3 +21,23 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder that holds one ``<name>.parquet`` per table."""
     return scan_parquet(spark, table_path(tables_dir, name))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the session reads it from."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter under which a file stream finds the table at ``path``.
+
+    A table stored as a folder is streamed as it is; a single file is found through its folder
+    and its own name, because a file stream needs a folder.
+    """
+    if is_folder(spark, path):
+        return path, None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder or ".", name
