@@ -92,3 +92,43 @@ def create_latest_table(spark: SparkSession, table: str, location: str) -> None:
         f"run_id BIGINT, run_ts TIMESTAMP_NTZ, context STRING) USING parquet "
         f"PARTITIONED BY (context) LOCATION '{location}'"
     )
+
+
+# Which suite check measures which monitored metric: (kind, rule_type, column) -> metric name.
+SUITE_METRICS = {
+    ("analyzer", "RowCount", None): "row_count",
+    ("analyzer", "DistinctValuesCount", "PULocationID"): "distinct_pickup_zones",
+    ("rule", "IsComplete", "VendorID"): "vendor_completeness",
+    ("rule", "ColumnValues", "fare_amount"): "fare_in_range_ratio",
+}
+
+
+def results_to_history(results: DataFrame, metrics: dict = SUITE_METRICS) -> DataFrame:
+    """Turn published suite results (with ``year, month, day``) into ``batch_date, metric, value`` rows.
+
+    Only the checks listed in ``metrics`` are kept; every other column of ``results`` (such as
+    ``context`` and ``run_id``) is carried along.
+    """
+    metric = F.lit(None).cast("string")
+    for (kind, rule_type, column), name in metrics.items():
+        same_column = F.col("column_name").isNull() if column is None else (F.col("column_name") == column)
+        metric = F.when((F.col("kind") == kind) & (F.col("rule_type") == rule_type) & same_column, name).otherwise(metric)
+    keep = [c for c in results.columns if c not in ("kind", "rule_type", "column_name", "value", "outcome", "reason")]
+    return results.select(
+        *keep, F.make_date("year", "month", "day").alias("batch_date"), metric.alias("metric"), "value"
+    ).where(F.col("metric").isNotNull())
+
+
+def publish_daily_runs(results: DataFrame, path: str, context: str) -> None:
+    """Store per-day suite results as one run per day (``run-YYYYMMDD``) under ``context``.
+
+    Rerunning a day replaces only that day's run.
+    """
+    run_id = F.concat(F.lit("run-"), F.date_format(F.make_date("year", "month", "day"), "yyyyMMdd"))
+    (
+        results.select(F.lit(context).alias("context"), run_id.alias("run_id"), "*")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("context", "run_id")
+        .parquet(path)
+    )
