@@ -103,3 +103,14 @@ def test_streams_a_table_stored_as_a_folder(spark, tables):
     raw_batch(spark, tables, "yellow").repartition(3).write.parquet(f"{folder_tables}/yellow_trips.parquet")
     got = streaming_queries.yellow_incremental_ingest(spark, folder_tables)
     assert rows_of(got) == rows_of(clean_batch(spark, tables, "yellow"))
+
+
+def test_running_counts_of_an_empty_landing_folder_are_empty(spark, tables):
+    landing = fresh_folder(spark, "empty-landing")
+    root = fresh_folder(spark, "empty-running")
+    raw_batch(spark, tables, "yellow").limit(0).write.parquet(f"{landing}/none")
+    schema = raw_batch(spark, tables, "yellow").schema
+    stream = S.clean_stream(S.read_stream(spark, f"{landing}/*", schema), YELLOW)
+    logged = S.running_aggregates(stream, list(DATE_KEYS), {"trips": F.count(F.lit(1))}, f"{root}/log", f"{root}/ck")
+    got = S.latest_state(spark, f"{root}/log", list(DATE_KEYS), ["trips"], logged)
+    assert got.count() == 0 and got.columns == [*DATE_KEYS, "trips"]

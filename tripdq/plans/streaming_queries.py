@@ -53,8 +53,8 @@ def _running(spark: SparkSession, tables_dir: str, purpose: str):
 def streaming_daily_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned yellow trips per pickup day, kept up to date while files stream in."""
     stream, log, checkpoint = _running(spark, tables_dir, "daily-volume")
-    S.running_aggregates(stream, list(DATE_KEYS), {"trips": F.count(F.lit(1))}, log, checkpoint)
-    return S.latest_state(spark, log, list(DATE_KEYS), ["trips"])
+    logged = S.running_aggregates(stream, list(DATE_KEYS), {"trips": F.count(F.lit(1))}, log, checkpoint)
+    return S.latest_state(spark, log, list(DATE_KEYS), ["trips"], logged)
 
 
 def streaming_daily_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,17 +64,17 @@ def streaming_daily_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
         "trips": F.count(F.lit(1)),
         "distinct_zones": F.approx_count_distinct("PULocationID", 0.01),
     }
-    S.running_aggregates(stream, list(DATE_KEYS), aggregates, log, checkpoint)
-    return S.latest_state(spark, log, list(DATE_KEYS), ["trips", "distinct_zones"])
+    logged = S.running_aggregates(stream, list(DATE_KEYS), aggregates, log, checkpoint)
+    return S.latest_state(spark, log, list(DATE_KEYS), ["trips", "distinct_zones"], logged)
 
 
 def streaming_default_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default suite's rules and row-count analyzer per pickup day, kept up to date."""
     stream, log, checkpoint = _running(spark, tables_dir, "daily-suite")
-    S.running_suite(stream, Q.DEFAULT_SUITE, list(DATE_KEYS), log, checkpoint)
+    logged = S.running_suite(stream, Q.DEFAULT_SUITE, list(DATE_KEYS), log, checkpoint)
     keys = [*DATE_KEYS, "kind", "rule_type"]
     values = ["column_name", "value", "outcome", "reason"]
-    latest = S.latest_state(spark, log, keys, values)
+    latest = S.latest_state(spark, log, keys, values, logged)
     return latest.select(*DATE_KEYS, "kind", "rule_type", *values)
 
 

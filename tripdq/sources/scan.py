@@ -23,11 +23,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(tables_dir, name))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, on whatever file system the session reads it from."""
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session reads it from."""
+    fs, hadoop_path = _status(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the session reads it from."""
+    fs, hadoop_path = _status(spark, path)
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 

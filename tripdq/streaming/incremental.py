@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from tripdq.operators import quality as Q
 from tripdq.operators.cleaning import clean_layout
 from tripdq.sources.layouts import DATE_KEYS, Layout
+from tripdq.sources.scan import exists
 
 # Upper bound on the distinct pickup days one micro-batch may touch before its days are
 # turned into a partition filter; days are calendar dates, so real batches stay far below it.
@@ -101,12 +102,14 @@ def running_aggregates(
     log: str,
     checkpoint: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
+) -> StructType:
     """Maintain ``aggregates`` per ``keys`` over ``stream``, logging each micro-batch's updates.
 
-    ``transform`` reshapes the updated groups before they are logged.
+    ``transform`` reshapes the updated groups before they are logged. Returns the schema of the
+    logged rows.
     """
     agg = stream.groupBy(*keys).agg(*[c.alias(n) for n, c in aggregates.items()])
+    logged = transform(agg) if transform else agg
     query = (
         agg.writeStream.outputMode("update")
         .foreachBatch(_log_updates(log, transform))
@@ -115,10 +118,18 @@ def running_aggregates(
         .start()
     )
     query.awaitTermination()
+    return logged.schema
 
 
-def latest_state(spark: SparkSession, log: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest logged version of every group: ``keys`` then ``values``."""
+def latest_state(
+    spark: SparkSession, log: str, keys: list[str], values: list[str], schema: StructType | None = None
+) -> DataFrame:
+    """The latest logged version of every group: ``keys`` then ``values``.
+
+    With ``schema`` (of the logged rows), a log that no micro-batch has written yet reads as empty.
+    """
+    if schema is not None and not exists(spark, log):
+        return spark.createDataFrame([], schema).select(*keys, *values)
     updates = spark.read.parquet(log)
     best = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("__best")
     return updates.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{v}").alias(v) for v in values])
@@ -132,11 +143,11 @@ def suite_stream_plan(schema: StructType, suite) -> Q.SuitePlan:
 
 def running_suite(
     stream: DataFrame, suite, keys: list[str], log: str, checkpoint: str
-) -> None:
+) -> StructType:
     """Keep a suite's per-group results up to date as rows stream in."""
     plan = suite_stream_plan(stream.schema, suite)
     width = len(stream.columns)
-    running_aggregates(
+    return running_aggregates(
         stream, keys, plan.aggregates, log, checkpoint,
         transform=lambda batch: Q.suite_rows(batch, plan, width, keys),
     )
