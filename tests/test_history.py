@@ -164,3 +164,19 @@ def test_rule_catalog_suites_match_brute_force(spark, tables):
             assert r.rule_name == rule.rule_name or (r.rule_name is None and rule.rule_name is None)
             checked += 1
     assert checked == len(got)
+
+
+def test_approximate_quantiles_are_within_their_rank_bound(spark, tables):
+    got = quality_queries.yellow_column_quantiles_by_day(spark, tables).toPandas()
+    clean = clean_batch(spark, tables, "yellow").toPandas()
+    assert set(got.columns) == {"year", "month", "day", "column_name", "p25", "p50", "p75", "p99"}
+    for r in got.itertuples(index=False):
+        day = clean[(clean.year == r.year) & (clean.month == r.month) & (clean.day == r.day)]
+        values = day[r.column_name].dropna().sort_values().to_numpy()
+        n = len(values)
+        for p, q in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.99, r.p99)):
+            below = (values < q).sum()
+            at_most = (values <= q).sum()
+            target = math.ceil(p * n)
+            slack = n / 10000 + 1
+            assert below - slack <= target <= at_most + slack

@@ -120,3 +120,30 @@ def duplicate_rows(df: DataFrame, by: tuple[str, ...] | list[str] = DATE_KEYS) -
         F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return per_group.select(*by, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"))
+
+
+def column_quantiles(
+    df: DataFrame,
+    columns: list[str],
+    probabilities: tuple[float, ...] = (0.25, 0.5, 0.75, 0.99),
+    by: tuple[str, ...] | list[str] = DATE_KEYS,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Per group and column, approximate quantiles at ``probabilities`` (NULLs ignored).
+
+    Uses Spark's mergeable quantile sketch, so every task summarises its rows and only the
+    sketches are shuffled; a returned value's rank is within ``rows / accuracy`` of the exact one.
+    """
+    aggs = [
+        F.percentile_approx(F.col(c).cast("double"), list(probabilities), accuracy).alias(f"__q{i}")
+        for i, c in enumerate(columns)
+    ]
+    grouped = df.groupBy(*by).agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            *[F.col(f"__q{i}")[j].alias(f"p{round(p * 100)}") for j, p in enumerate(probabilities)],
+        )
+        for i, c in enumerate(columns)
+    ]
+    return grouped.select(*by, F.inline(F.array(*rows)))

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tripdq.operators import cleaning as C
 from tripdq.operators import quality as Q
-from tripdq.operators.metrics import column_profile, daily_counts, daily_metrics_long, duplicate_rows
+from tripdq.operators.metrics import (
+    column_profile,
+    column_quantiles,
+    daily_counts,
+    daily_metrics_long,
+    duplicate_rows,
+)
 from tripdq.plans.common import (
     BATCH_MONTH,
     DEFAULT_DAY,
@@ -303,3 +309,8 @@ def duplicate_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         parts.append(duplicate_rows(raw).select(F.lit(name).alias("layout"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def yellow_column_quantiles_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup day of cleaned yellow trips, approximate quartiles and 99th percentile of each numeric column."""
+    return column_quantiles(clean_batch(spark, tables_dir, "yellow"), YELLOW_PROFILE_COLUMNS)
