@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripdq.operators import anomalies as A
 from tripdq.operators import history as H
-from tripdq.plans import history_queries, quality_queries
+from tripdq.plans import history_queries, quality_queries, streaming_queries
 from tripdq.plans.common import clean_batch
 from tripdq.sources.layouts import DATE_KEYS
 from tripdq.sources.scan import read_table
@@ -180,3 +180,15 @@ def test_approximate_quantiles_are_within_their_rank_bound(spark, tables):
             target = math.ceil(p * n)
             slack = n / 10000 + 1
             assert below - slack <= target <= at_most + slack
+
+
+def test_streaming_zone_estimates_within_five_percent(spark, tables):
+    exact = quality_queries.distinct_pickup_zones_by_day(spark, tables)
+    streamed = streaming_queries.streaming_daily_zones(spark, tables).select(
+        *DATE_KEYS, F.col("distinct_zones").alias("estimate"), "trips"
+    )
+    joined = exact.join(streamed, on=list(DATE_KEYS)).collect()
+    assert len(joined) == exact.count() == streamed.count()
+    for r in joined:
+        assert abs(r["estimate"] - r["distinct_zones"]) <= 0.05 * r["distinct_zones"]
+        assert r["trips"] == r["rows"]
