@@ -186,6 +186,11 @@ STRICT_SUITE: tuple[Check, ...] = suite_from_spec(STRICT_SPEC)
 MAX_CATALOG_RULES = 10000
 
 
+def _number(v) -> float | None:
+    """A catalog bound as a float; NULL and NaN mean no bound."""
+    return None if v is None or v != v else float(v)
+
+
 def suites_from_catalog(rules: DataFrame) -> dict[str, tuple[Check, ...]]:
     """Read a rule catalog table into one suite per ``ruleset``.
 
@@ -198,18 +203,14 @@ def suites_from_catalog(rules: DataFrame) -> dict[str, tuple[Check, ...]]:
         raise ValueError(f"rule catalog has more than {MAX_CATALOG_RULES} rules")
     suites: dict[str, list[Check]] = {}
     for r in sorted(rows, key=lambda r: r["rule_id"]):
-        def num(v):
-            return None if v is None or v != v else float(v)
-
-        comparator = r["comparator"]
         check = Check(
             kind=r["kind"],
             rule_type=r["rule_type"],
             column=r["column_name"],
-            comparator=comparator,
-            low=num(r["min_value"]),
-            high=num(r["max_value"]),
-            threshold=num(r["threshold"]),
+            comparator=r["comparator"],
+            low=_number(r["min_value"]),
+            high=_number(r["max_value"]),
+            threshold=_number(r["threshold"]),
             name=r["rule_name"],
             description=r["description"],
             ruleset=r["ruleset"],
@@ -246,13 +247,13 @@ class SuitePlan:
     suite: tuple[Check, ...]
     aggregates: dict[str, Column]
     counters: list[str]
-    _resolved: list[str | None]
+    resolved: list[str | None]
 
     def result_structs(self, width: int) -> list[Column]:
         n = F.col("__rows")
         structs = []
         for i, check in enumerate(self.suite):
-            column = self._resolved[i]
+            column = self.resolved[i]
             missing = check.column is not None and column is None and check.rule_type != ROW_COUNT
             value: Column
             verdict: Column | None = None
