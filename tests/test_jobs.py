@@ -102,3 +102,23 @@ def test_day_without_trips_publishes_nothing_and_fails_row_count(spark, tables,
     report = run_job(spark, batch_path(tables, "yellow"), root, db, day=dt.date(2024, 7, 4))
     assert report.rows_published == 0 and report.rules_failed == 1
     assert spark.table(report.table).count() == 0
+
+
+def test_a_dominant_day_is_written_by_several_tasks(spark, tables, workspace):
+    root, db = workspace
+    table = f"{db}.yellow_tripdata"
+    T.create_trip_table(spark, YELLOW, table, f"{root}/tables/yellow_tripdata")
+    day = clean_batch(spark, tables, "yellow", MAY1)
+    # The test repeats one day's rows so that it dominates the batch.
+    hot = day.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("copy")
+    batch = hot.unionByName(clean_batch(spark, tables, "yellow", MAY2)).repartition(16)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        T.write_partitioned(spark, batch, table)
+    finally:
+        spark.conf.set(key, before)
+    files = spark.table(table).where("day = 1").select(F.input_file_name()).distinct().count()
+    assert files > 1
+    assert spark.table(table).where("day = 1").count() == 40 * day.count()
