@@ -6,10 +6,10 @@
   stateless, so no watermark is needed; rows that arrive late for a day simply join its
   partition.
 * ``running_aggregates`` keeps per-day aggregates up to date. Each micro-batch emits only the
-  groups it changed (update mode); they are written to their own ``batch_id=N`` folder of an
-  update log, replacing any earlier attempt of the same micro-batch, and readers take the latest
-  version of every group. Replays are therefore harmless, and the final state equals the batch
-  computation whatever the file order or micro-batch boundaries.
+  groups it changed (update mode); every attempt writes them to its own folder under
+  ``batch_id=N`` of an update log, and readers take the latest version of every group. A replayed
+  micro-batch repeats the same rows, so replays are harmless, nothing is ever deleted, and the
+  final state equals the batch computation whatever the file order or micro-batch boundaries.
 * ``recompute_touched_days`` re-evaluates a quality suite, after an ingest, for exactly the
   pickup days that the new files touched, replacing those days' results.
 
@@ -18,6 +18,7 @@ Runs use ``trigger(availableNow=True)``: process everything available, then stop
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,7 +91,7 @@ def read_ingested(spark: SparkSession, sink: str, schema: StructType) -> DataFra
 def _log_updates(log: str, transform: Callable[[DataFrame], DataFrame] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        rows.write.parquet(f"{log}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -130,7 +131,7 @@ def latest_state(
     """
     if schema is not None and not exists(spark, log):
         return spark.createDataFrame([], schema).select(*keys, *values)
-    updates = spark.read.parquet(log)
+    updates = spark.read.parquet(log).drop("attempt")
     best = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("__best")
     return updates.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{v}").alias(v) for v in values])
 
