@@ -1,0 +1 @@
+"""Incremental ingest and running quality state with Structured Streaming."""
