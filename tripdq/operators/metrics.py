@@ -147,3 +147,43 @@ def column_quantiles(
         for i, c in enumerate(columns)
     ]
     return grouped.select(*by, F.inline(F.array(*rows)))
+
+
+# Zone codes: 1-263 name real zones, 264 and 265 mean unknown, 0 is what cleaning fills in.
+KNOWN_ZONES = (1, 263)
+UNKNOWN_ZONES = (264, 265)
+
+
+def zone_quality(df: DataFrame, zone_columns: dict[str, str], by: tuple[str, ...] | list[str] = DATE_KEYS) -> DataFrame:
+    """Per group and zone column: rows, missing (NULL or 0), unknown (264, 265), out of range, known share.
+
+    ``zone_columns`` maps a label (such as ``pickup``) to a column name, resolved ignoring case.
+    All columns are counted in one grouped aggregation.
+    """
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    labels = []
+    for i, (label, name) in enumerate(zone_columns.items()):
+        col = resolve_name(df.columns, name)
+        if col is None:
+            raise ValueError(f"zone column {name!r} is missing")
+        z = F.col(col)
+        aggs += [
+            F.count_if(z.isNull() | (z == 0)).alias(f"__missing{i}"),
+            F.count_if(z.isin(*UNKNOWN_ZONES)).alias(f"__unknown{i}"),
+            F.count_if((z < 0) | (z > UNKNOWN_ZONES[1])).alias(f"__outside{i}"),
+        ]
+        labels.append(label)
+    grouped = df.groupBy(*by).agg(*aggs)
+    rows = []
+    for i, label in enumerate(labels):
+        bad = F.col(f"__missing{i}") + F.col(f"__unknown{i}") + F.col(f"__outside{i}")
+        rows.append(
+            F.struct(
+                F.lit(label).alias("zone_column"),
+                F.col(f"__missing{i}").alias("missing"),
+                F.col(f"__unknown{i}").alias("unknown"),
+                F.col(f"__outside{i}").alias("out_of_range"),
+                F.try_divide((F.col("__rows") - bad).cast("double"), F.col("__rows").cast("double")).alias("known_share"),
+            )
+        )
+    return grouped.select(*by, F.col("__rows").alias("rows"), F.inline(F.array(*rows)))

@@ -21,6 +21,7 @@ from tripdq.operators.metrics import (
     daily_counts,
     daily_metrics_long,
     duplicate_rows,
+    zone_quality,
 )
 from tripdq.plans.common import (
     BATCH_MONTH,
@@ -314,3 +315,13 @@ def duplicate_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yellow_column_quantiles_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pickup day of cleaned yellow trips, approximate quartiles and 99th percentile of each numeric column."""
     return column_quantiles(clean_batch(spark, tables_dir, "yellow"), YELLOW_PROFILE_COLUMNS)
+
+
+def zone_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cleaned layout and pickup day, how many pickup and dropoff zones are missing, unknown or invalid."""
+    zones = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
+    parts = [
+        zone_quality(clean_batch(spark, tables_dir, name), zones).select(F.lit(name).alias("layout"), "*")
+        for name in LAYOUT_NAMES
+    ]
+    return reduce(DataFrame.unionByName, parts)
