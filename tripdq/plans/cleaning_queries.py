@@ -100,7 +100,7 @@ def yellow_conformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole yellow batch cleaned as the job does, without a day filter."""
+    """The whole yellow batch cleaned, without a day filter."""
     return clean_batch(spark, tables_dir, "yellow")
 
 
