@@ -113,7 +113,7 @@ def metric_row_count(**labels) -> Check:
     return Check(ANALYZER, ROW_COUNT, **labels)
 
 
-# The job's inline suite: four rules and two analyzers.
+# The default suite: four rules and two analyzers.
 DEFAULT_SUITE: tuple[Check, ...] = (
     rule_values_between("fare_amount", 0, 400000),
     rule_row_count(">", 100),
@@ -123,7 +123,7 @@ DEFAULT_SUITE: tuple[Check, ...] = (
     replace(metric_row_count(), comparator=">", threshold=1000.0),
 )
 
-# The project's second suite, as a rule document with names and descriptions.
+# A stricter suite, written as a rule document with names and descriptions.
 STRICT_SPEC = {
     "Rules": [
         {
