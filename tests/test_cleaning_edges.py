@@ -212,3 +212,15 @@ def test_rule_document_carries_names_and_descriptions(spark):
     assert (fare["rule_name"], fare["description"], fare["value"]) == ("FareAmountRule", "Fare amount between 1 and 100", 0.5)
     assert out["RowCountrule"]["rule_name"] == "RowCountRule" and out["RowCountrule"]["outcome"] == "Failed"
     assert out["RowCountanalyzer"]["rule_name"] is None
+
+
+def test_cleaning_does_not_depend_on_the_session_time_zone(spark, tables):
+    clean = clean_layout(raw_batch(spark, tables, "yellow"), YELLOW, day=(2024, 5, 1))
+    utc = sorted(map(tuple, clean.collect()), key=repr)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = sorted(map(tuple, clean_layout(raw_batch(spark, tables, "yellow"), YELLOW, day=(2024, 5, 1)).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert local == utc
