@@ -24,6 +24,7 @@ from collections import deque
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 VERDICT_COLUMNS = ("value", "n_history", "mean", "stddev", "is_anomaly")
 
@@ -98,9 +99,14 @@ def detect_anomalies_excluding_flagged(
     k: float = 4.0,
 ) -> DataFrame:
     """As ``detect_anomalies``, but values flagged anomalous stay out of later baselines."""
-    schema = (
-        series.schema.simpleString()[len("struct<") : -1]
-        + ",n_history:int,mean:double,stddev:double,is_anomaly:boolean"
+    schema = StructType(
+        series.schema.fields
+        + [
+            StructField("n_history", IntegerType()),
+            StructField("mean", DoubleType()),
+            StructField("stddev", DoubleType()),
+            StructField("is_anomaly", BooleanType()),
+        ]
     )
     return series.groupBy(*keys).applyInPandas(
         _walk_series(order_by, value, lookback, min_history, k), schema
