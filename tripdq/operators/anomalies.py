@@ -26,8 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
-VERDICT_COLUMNS = ("value", "n_history", "mean", "stddev", "is_anomaly")
-
 
 def _verdict(value: Column, n: Column, center: Column, spread: Column, min_history: int, k: float) -> Column:
     return F.when(value.isNull() | (n < F.lit(min_history)), F.lit(None).cast("boolean")).otherwise(
