@@ -150,7 +150,6 @@ def column_quantiles(
 
 
 # Zone codes: 1-263 name real zones, 264 and 265 mean unknown, 0 is what cleaning fills in.
-KNOWN_ZONES = (1, 263)
 UNKNOWN_ZONES = (264, 265)
 
 

@@ -52,8 +52,3 @@ def month_days(spark: SparkSession, year: int, month: int) -> DataFrame:
             "batch_date",
         )
     )
-
-
-def date_of_keys() -> F.Column:
-    """``batch_date`` built from the integer date keys."""
-    return F.make_date("year", "month", "day").alias("batch_date")
