@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripdq.operators import anomalies as A
 from tripdq.operators import history as H
+from tripdq.operators.metrics import share_drift
 from tripdq.plans import history_queries, quality_queries, streaming_queries
 from tripdq.plans.common import clean_batch
 from tripdq.sources.layouts import DATE_KEYS
@@ -192,3 +193,14 @@ def test_streaming_zone_estimates_within_five_percent(spark, tables):
     for r in joined:
         assert abs(r["estimate"] - r["distinct_zones"]) <= 0.05 * r["distinct_zones"]
         assert r["trips"] == r["rows"]
+
+
+def test_share_drift_flags_a_new_mix_of_categories(spark):
+    # Made-up reports: a steady 50/50 mix for a week, then one day where a third category dominates.
+    rows = [(dt.date(2024, 5, d), v) for d in range(1, 8) for v in ["a"] * 5 + ["b"] * 5]
+    rows += [(dt.date(2024, 5, 8), v) for v in ["a"] * 2 + ["b"] * 2 + [None] * 6]
+    df = spark.createDataFrame(rows, "batch_date DATE, reporter STRING")
+    out = {r["batch_date"]: r for r in share_drift(df, "reporter").collect()}
+    assert out[dt.date(2024, 5, 1)]["psi"] is None and out[dt.date(2024, 5, 1)]["drifted"] is None
+    assert out[dt.date(2024, 5, 7)]["psi"] == pytest.approx(0.0, abs=1e-12) and not out[dt.date(2024, 5, 7)]["drifted"]
+    assert out[dt.date(2024, 5, 8)]["drifted"] and out[dt.date(2024, 5, 8)]["categories"] == 3

@@ -186,3 +186,54 @@ def zone_quality(df: DataFrame, zone_columns: dict[str, str], by: tuple[str, ...
             )
         )
     return grouped.select(*by, F.col("__rows").alias("rows"), F.inline(F.array(*rows)))
+
+
+def share_drift(
+    df: DataFrame,
+    category: str,
+    day: str = "batch_date",
+    baseline_days: int = 7,
+    floor: float = 1e-4,
+    threshold: float = 0.25,
+) -> DataFrame:
+    """Per day: population stability index of ``category`` shares against the previous days.
+
+    The baseline of a day is the rows of the ``baseline_days`` calendar days before it. Shares
+    below ``floor`` are raised to it so that a category missing on one side counts, not divides
+    by zero. ``drifted`` is ``psi > threshold``; both are NULL for a day without baseline rows.
+
+    Counts are aggregated per day and category first; each day's counts are then copied into
+    the baselines of the following days (``explode`` of a short sequence, so the copies grow with
+    days and categories, not rows) and joined to the day's own counts, NULL categories included.
+    """
+    counts = df.groupBy(day, category).agg(F.count(F.lit(1)).alias("n"))
+    shifted = (
+        counts.withColumn("__lag", F.explode(F.sequence(F.lit(1), F.lit(baseline_days))))
+        .select(F.date_add(F.col(day), F.col("__lag")).alias(day), F.col(category), F.col("n"))
+        .groupBy(day, category)
+        .agg(F.sum("n").alias("base_n"))
+    )
+    current = counts.alias("c")
+    base = shifted.alias("b")
+    on = (F.col(f"c.{day}") == F.col(f"b.{day}")) & F.col(f"c.{category}").eqNullSafe(F.col(f"b.{category}"))
+    joined = current.join(base, on, "full_outer").select(
+        F.coalesce(F.col(f"c.{day}"), F.col(f"b.{day}")).alias(day),
+        F.coalesce(F.col("c.n"), F.lit(0)).alias("n"),
+        F.coalesce(F.col("b.base_n"), F.lit(0)).alias("base_n"),
+    )
+    days = counts.select(day).distinct()
+    joined = joined.join(days, on=day, how="left_semi")
+    totals = joined.groupBy(day).agg(
+        F.sum("n").alias("rows"), F.sum("base_n").alias("baseline_rows"), F.count_if(F.col("n") > 0).alias("categories")
+    )
+    s = F.greatest(F.col("n") / F.col("rows"), F.lit(floor))
+    b = F.greatest(F.col("base_n") / F.col("baseline_rows"), F.lit(floor))
+    terms = joined.join(totals, on=day).select(
+        day, "rows", "baseline_rows", "categories",
+        F.when(F.col("baseline_rows") > 0, (s - b) * F.log(s / b)).alias("term"),
+    )
+    psi = terms.groupBy(day, "rows", "baseline_rows", "categories").agg(F.sum("term").alias("psi"))
+    return psi.select(
+        day, "rows", "baseline_rows", "categories", "psi",
+        F.when(F.col("psi").isNotNull(), F.col("psi") > F.lit(threshold)).alias("drifted"),
+    )

@@ -21,6 +21,7 @@ from tripdq.operators.metrics import (
     daily_counts,
     daily_metrics_long,
     duplicate_rows,
+    share_drift,
     zone_quality,
 )
 from tripdq.plans.common import (
@@ -325,3 +326,19 @@ def zone_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name in LAYOUT_NAMES
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Column naming who reported each trip, per layout whose drift is watched.
+REPORTER_COLUMNS = {"yellow": "VendorID", "green": "VendorID", "fhvh": "hvfhs_license_num"}
+
+
+def reporter_share_drift(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
+    """Per layout and day of the batch month, drift of the vendors' or licensees' trip shares
+    against the previous seven days (population stability index)."""
+    year, month = year_month
+    parts = []
+    for name, column in REPORTER_COLUMNS.items():
+        clean = clean_batch(spark, tables_dir, name).where((F.col("year") == year) & (F.col("month") == month))
+        dated = clean.select(F.make_date("year", "month", "day").alias("batch_date"), F.col(column).cast("string").alias("reporter"))
+        parts.append(share_drift(dated, "reporter").select(F.lit(name).alias("layout"), "*"))
+    return reduce(DataFrame.unionByName, parts)
