@@ -87,19 +87,24 @@ def conform_to_table(df: DataFrame, schema: StructType) -> DataFrame:
 MAX_REGISTERED_DAYS = 100000
 
 
+def _key(v) -> str:
+    """A date key as written in a partition spec; NULL names the default partition."""
+    return "NULL" if v is None else str(int(v))
+
+
 def register_partitions(spark: SparkSession, table: str, days: list[tuple] | None) -> None:
     """Make written partitions visible to SQL readers of ``table``.
 
-    Known days are added one by one, which touches only those partitions. Without them, or when
-    a key is NULL (stored as the default partition, which cannot be named), the table's folders
-    are listed instead.
+    Known days are added one by one, which touches only those partitions; NULL keys name the
+    default partition. Without known days the table's partition folders are listed instead.
     """
-    if days is None or any(v is None for d in days for v in d):
+    if days is None:
         spark.catalog.recoverPartitions(table)
     else:
         for start in range(0, len(days), 500):
             specs = " ".join(
-                f"PARTITION (year={y}, month={m}, day={d})" for y, m, d in days[start : start + 500]
+                f"PARTITION (year={_key(y)}, month={_key(m)}, day={_key(d)})"
+                for y, m, d in days[start : start + 500]
             )
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
     spark.catalog.refreshTable(table)
