@@ -204,3 +204,18 @@ def test_share_drift_flags_a_new_mix_of_categories(spark):
     assert out[dt.date(2024, 5, 1)]["psi"] is None and out[dt.date(2024, 5, 1)]["drifted"] is None
     assert out[dt.date(2024, 5, 7)]["psi"] == pytest.approx(0.0, abs=1e-12) and not out[dt.date(2024, 5, 7)]["drifted"]
     assert out[dt.date(2024, 5, 8)]["drifted"] and out[dt.date(2024, 5, 8)]["categories"] == 3
+
+
+def test_trend_and_weekday_model_beats_the_training_mean_on_volume(spark, tables):
+    scored = history_queries.trend_season_anomalies(spark, tables).where(
+        (F.col("metric") == "row_count") & F.col("value").isNotNull() & F.col("predicted").isNotNull()
+    )
+    training = history_queries.latest_history(spark, tables).where(
+        (F.col("batch_date") < F.lit(dt.date(2024, 5, 1))) & F.col("value").isNotNull()
+    )
+    naive = training.groupBy("context", "metric").agg(F.avg("value").alias("naive"))
+    errors = scored.join(naive, ["context", "metric"]).agg(
+        F.avg(F.abs(F.col("value") - F.col("predicted"))).alias("model"),
+        F.avg(F.abs(F.col("value") - F.col("naive"))).alias("naive"),
+    ).first()
+    assert errors["model"] < errors["naive"]
