@@ -149,6 +149,25 @@ def seasonal_baseline(
     )
 
 
+# Model forms the trend-and-season model chooses from: (name, with trend, with weekday effects).
+MODEL_FORMS = (("trend", True, True), ("weekly", False, True), ("flat", False, False))
+
+
+def _fit(out: DataFrame, name: str, mask: Column, form: tuple, series_w, weekday_w) -> DataFrame:
+    """Add column ``name``: the prediction of one model form fitted on ``mask`` rows."""
+    _, with_trend, with_season = form
+    v, t = F.col("__v"), F.col("__t")
+    if with_trend:
+        base = F.regr_intercept(F.when(mask, v), t).over(series_w) + F.regr_slope(F.when(mask, v), t).over(series_w) * t
+    else:
+        base = F.avg(F.when(mask, v)).over(series_w)
+    out = out.withColumn(name, base)
+    if with_season:
+        season = F.avg(F.when(mask, v - F.col(name))).over(weekday_w)
+        out = out.withColumn(name, F.col(name) + F.coalesce(season, F.lit(0.0)))
+    return out
+
+
 def trend_season_model(
     series: DataFrame,
     keys: tuple[str, ...] | list[str],
@@ -158,43 +177,62 @@ def trend_season_model(
     value: str = "value",
     min_train: int = 14,
     k: float = 4.0,
+    validation_days: int = 28,
 ) -> DataFrame:
-    """Fit ``value ~ a + b * day + weekday effect`` on ``train`` rows of each series; flag ``score`` rows.
-
-    The trend comes from ``regr_slope``/``regr_intercept``, the weekday effect is the mean
-    training residual per weekday, and the band is ``k`` standard deviations of the remaining
-    training residuals around the prediction. Returns the ``score`` rows with ``weekday``,
-    ``value``, ``predicted``, ``lower``, ``upper``, ``n_train`` and ``is_anomaly``.
+    """Fit a level, optionally a linear trend and weekday effects, on ``train`` rows of each series;
+    flag ``score`` rows outside the predicted band.
+
+    Three forms are fitted with built-in aggregates: trend (``regr_slope``/``regr_intercept``)
+    plus weekday effects, mean plus weekday effects, and a flat mean. Each series keeps the form
+    with the smallest error on its last ``validation_days`` days of training when fitted on the
+    days before, then refits it on all training rows. The band is ``k`` standard deviations of
+    the training residuals around the prediction. Returns the ``score`` rows with ``weekday``,
+    ``value``, ``predicted``, ``lower``, ``upper``, ``n_train``, ``model`` and ``is_anomaly``.
+    All windows share the series partitioning, so the model costs one shuffle.
     """
-    v = F.col(value)
-    t = F.datediff(F.col(order_by), F.lit("2000-01-01").cast("date")).cast("double")
-    learn = train & v.isNotNull()
     series_w = Window.partitionBy(*keys)
     weekday_w = Window.partitionBy(*keys, "weekday")
-    out = series.withColumns({"weekday": _iso_weekday(order_by), "__t": t, "__learn": learn})
-    out = out.withColumns(
+    out = series.withColumns(
         {
-            "__slope": F.regr_slope(F.when(F.col("__learn"), v), F.col("__t")).over(series_w),
-            "__intercept": F.regr_intercept(F.when(F.col("__learn"), v), F.col("__t")).over(series_w),
-            "n_train": F.count(F.when(F.col("__learn"), v)).over(series_w).cast("int"),
+            "weekday": _iso_weekday(order_by),
+            "__t": F.datediff(F.col(order_by), F.lit("2000-01-01").cast("date")).cast("double"),
+            "__v": F.col(value),
+            "__learn": train & F.col(value).isNotNull(),
+            "__score": score,
         }
     )
-    out = out.withColumn("__trend", F.col("__intercept") + F.col("__slope") * F.col("__t"))
-    out = out.withColumn(
-        "__season", F.avg(F.when(F.col("__learn"), v - F.col("__trend"))).over(weekday_w)
-    )
-    out = out.withColumn("predicted", F.col("__trend") + F.coalesce(F.col("__season"), F.lit(0.0)))
-    out = out.withColumn(
-        "__spread", F.stddev_samp(F.when(F.col("__learn"), v - F.col("predicted"))).over(series_w)
+    out = out.withColumn("__train_end", F.max(F.when(F.col("__learn"), F.col("__t"))).over(series_w))
+    early = F.col("__learn") & (F.col("__t") <= F.col("__train_end") - F.lit(validation_days))
+    late = F.col("__learn") & (F.col("__t") > F.col("__train_end") - F.lit(validation_days))
+    for form in MODEL_FORMS:
+        out = _fit(out, f"__early_{form[0]}", early, form, series_w, weekday_w)
+        error = F.avg(F.when(late, F.abs(F.col("__v") - F.col(f"__early_{form[0]}")))).over(series_w)
+        out = out.withColumn(f"__error_{form[0]}", F.coalesce(error, F.lit(float("inf"))))
+    best = F.least(*[F.col(f"__error_{name}") for name, _, _ in MODEL_FORMS])
+    choice = F.lit(MODEL_FORMS[-1][0])
+    for name, _, _ in reversed(MODEL_FORMS):
+        choice = F.when(F.col(f"__error_{name}") == best, F.lit(name)).otherwise(choice)
+    out = out.withColumn("model", choice)
+    predicted = F.lit(None).cast("double")
+    for form in MODEL_FORMS:
+        out = _fit(out, f"__full_{form[0]}", F.col("__learn"), form, series_w, weekday_w)
+        predicted = F.when(F.col("model") == form[0], F.col(f"__full_{form[0]}")).otherwise(predicted)
+    out = out.withColumns(
+        {
+            "predicted": predicted,
+            "n_train": F.count(F.when(F.col("__learn"), F.col("__v"))).over(series_w).cast("int"),
+        }
     )
+    spread = F.stddev_samp(F.when(F.col("__learn"), F.col("__v") - F.col("predicted"))).over(series_w)
+    out = out.withColumn("__spread", spread)
     out = out.withColumns(
         {
             "lower": F.col("predicted") - F.lit(k) * F.col("__spread"),
             "upper": F.col("predicted") + F.lit(k) * F.col("__spread"),
-            "__score": score,
         }
     )
     out = out.where(F.col("__score"))
+    v = F.col(value)
     flag = F.when(v.isNull() | (F.col("n_train") < F.lit(min_train)), F.lit(None).cast("boolean")).otherwise(
         (v < F.col("lower")) | (v > F.col("upper"))
     )
