@@ -2,8 +2,9 @@
 
 Runs are stored in Parquet folders partitioned by the columns that identify a run, and written
 with dynamic partition overwrite, so a rerun replaces exactly its own partitions and nothing
-else. "Latest run wins" is an aggregation (``max`` of a struct ordered by run time, then run id),
-which Spark pre-aggregates map-side, so a key rerun many times never gathers its rows in one task.
+else. "Latest run wins" is a chain of ``max_by`` aggregations (greatest run id per run time,
+then greatest run time per key), which Spark hash-aggregates map-side, so a key rerun many times
+never gathers its rows in one task.
 """
 
 from __future__ import annotations
@@ -42,11 +43,22 @@ def latest_per_key(
 ) -> DataFrame:
     """Per ``keys``, the row with the greatest ``order`` values (compared left to right).
 
-    Returns ``keys``, then ``carry`` and ``order`` columns of the winning row.
+    Returns ``keys``, then the ``carry`` columns of the winning row. Order columns must not be
+    NULL. The comparison is done one order column at a time, innermost first, with ``max_by``
+    over primitive values, so every step is a hash aggregation combined map-side: a key repeated
+    a million times reaches each shuffle once per task.
     """
-    fields = list(order) + [c for c in carry if c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("__best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in carry])
+    keys, order = list(keys), list(order)
+    values = [c for c in carry if c not in order]
+    step = df.select(*keys, *order, *values)
+    for i in range(len(order) - 1, -1, -1):
+        by, last = keys + order[:i], order[i]
+        inner = order[i + 1 :]
+        step = step.groupBy(*by).agg(
+            F.max(last).alias(last),
+            *[F.max_by(c, last).alias(c) for c in inner + values],
+        )
+    return step.select(*keys, *carry)
 
 
 def latest_runs(history: DataFrame) -> DataFrame:

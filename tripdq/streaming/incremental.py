@@ -132,8 +132,8 @@ def latest_state(
     if schema is not None and not exists(spark, log):
         return spark.createDataFrame([], schema).select(*keys, *values)
     updates = spark.read.parquet(log).drop("attempt")
-    best = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("__best")
-    return updates.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{v}").alias(v) for v in values])
+    latest = updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+    return latest.select(*keys, *values)
 
 
 def suite_stream_plan(schema: StructType, suite) -> Q.SuitePlan:
