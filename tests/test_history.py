@@ -219,3 +219,21 @@ def test_trend_and_weekday_model_beats_the_training_mean_on_volume(spark, tables
         F.avg(F.abs(F.col("value") - F.col("naive"))).alias("naive"),
     ).first()
     assert errors["model"] < errors["naive"]
+
+
+def test_results_become_metric_history(spark):
+    # Made-up suite results of one day.
+    rows = [
+        ("ctx", "run-1", 2024, 5, 1, "analyzer", "RowCount", None, 120.0, None, None),
+        ("ctx", "run-1", 2024, 5, 1, "analyzer", "DistinctValuesCount", "PULocationID", 40.0, None, None),
+        ("ctx", "run-1", 2024, 5, 1, "rule", "IsComplete", "VendorID", 0.99, "Failed", "violated"),
+        ("ctx", "run-1", 2024, 5, 1, "rule", "ColumnValues", "fare_amount", 1.0, "Passed", None),
+        ("ctx", "run-1", 2024, 5, 1, "rule", "RowCount", None, 120.0, "Passed", None),
+    ]
+    schema = ("context STRING, run_id STRING, year INT, month INT, day INT, kind STRING, rule_type STRING, "
+              "column_name STRING, value DOUBLE, outcome STRING, reason STRING")
+    got = H.results_to_history(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r["metric"], r["value"]) for r in got) == [
+        ("distinct_pickup_zones", 40.0), ("fare_in_range_ratio", 1.0), ("row_count", 120.0), ("vendor_completeness", 0.99)
+    ]
+    assert {r["batch_date"] for r in got} == {dt.date(2024, 5, 1)}
