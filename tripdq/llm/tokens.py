@@ -8,6 +8,7 @@ turn, and each task encodes every distinct word of a batch only once.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,14 +22,17 @@ from tripdq.llm.arrays import ranges, texts, utf8
 
 #: Bytes of text that are encoded at a time.
 CHUNK = 8 << 20
+#: Words whose ids a worker process remembers before it starts afresh; about 200 bytes each.
+KNOWN_WORDS = 400_000
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
+    """The tokenizer, and the ids of words that this process has encoded with it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+    return Tokenizer.from_file(path), {}
 
 
 def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
@@ -39,10 +43,17 @@ def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.
     ends_word[starts] = True
     cuts = np.flatnonzero(ends_word)
     words = texts(data, cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.large_string()).to_pylist()
-    found = [e.ids for e in _tokenizer(tokenizer_file).encode_batch_fast(distinct, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+    distinct = words.dictionary.to_pylist()
+    tokenizer, known = _tokenizer(tokenizer_file)
+    fresh = [w for w in distinct if w not in known]
+    encoded = tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
+    new = {w: array("I", e.ids).tobytes() for w, e in zip(fresh, encoded)}
+    found = [known.get(w) or new.get(w, b"") for w in distinct]
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    known.update((w, ids) for w, ids in new.items() if len(w) <= 64)
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    flat = np.frombuffer(b"".join(found), np.uint32)
     codes = words.indices.to_numpy()
     counts = sizes[codes] if len(codes) else np.zeros(0, np.int64)
     ids = flat[ranges((np.cumsum(sizes) - sizes)[codes], counts)] if len(codes) else flat
