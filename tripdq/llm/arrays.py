@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripdq.session import fresh_folder
 
@@ -41,6 +42,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+#: Ids that may be sent to every task instead of shuffling texts to them; about 16 bytes each.
+MOST_SENT = 2_000_000
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str, keep: bool = True) -> DataFrame:
+    """The rows whose ``id_col`` is in the one column of ``ids``, or the other rows if not ``keep``.
+
+    Up to MOST_SENT ids go to the rows, so that the texts stay where they are; more are joined by
+    a shuffle.
+    """
+    wanted = ids.toDF(id_col).dropna().distinct()
+    return rows.join(F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted, id_col, "left_semi" if keep else "left_anti")
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, so that later steps neither
     recompute it nor depend on the executors that made it."""

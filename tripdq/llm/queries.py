@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdq.llm import exact_dedup, packing, token_files, tokens
+from tripdq.llm import exact_dedup, jaccard, packing, passages, pieces, quality, substrings, token_files, tokens, vectors
 from tripdq.llm.arrays import staged
 from tripdq.session import fresh_folder
 
@@ -15,6 +15,8 @@ from tripdq.session import fresh_folder
 END_ID = 2
 #: The word tokenizer's file inside the folder named by TOKENIZER_DIR.
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: The SentencePiece model's file in the same folder.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +49,42 @@ def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_folder(spark, "token-files")
     token_files.write_token_files(table(spark, tables_dir, "documents"), path, word_tokenizer(), END_ID)
     return token_files.token_checksums(spark, path)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the words that earlier passages cover and a digest of those that stay."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return passages.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the bytes that long repeats cover and a digest of those that stay."""
+    cut = substrings.remove_substrings(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of documents that people labelled good and harmless."""
+    return table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity, its language's threshold and whether it is kept."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    return quality.judge_quality(docs, trusted_ids(spark, tables_dir)).drop("text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding, how many others of its label it nearly equals, and its group."""
+    return vectors.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many others share most of its word five-grams, and its group."""
+    return jaccard.similar_texts(table(spark, tables_dir, "documents"))
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids."""
+    return pieces.encode_pieces(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
