@@ -77,7 +77,8 @@ class Windows:
         while 2 * span <= want:  # low[i] is the least of span values from i
             low[:-span] = np.minimum(low[:-span], low[span:])
             span *= 2
-        return np.minimum(low[self.at], low[self.at + want - span])
+        # Least values lie close together; spread them again, as they choose the bucket.
+        return mixed(np.minimum(low[self.at], low[self.at + want - span]))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 20, minimiser: int = 5) -> DataFrame:
