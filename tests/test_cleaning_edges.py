@@ -224,3 +224,21 @@ def test_cleaning_does_not_depend_on_the_session_time_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert local == utc
+
+
+def test_values_that_do_not_fit_are_never_replaced_by_defaults(spark):
+    rows = clean_layout(yellow(spark, trip(payment_type=3_000_000_000), trip(payment_type=None), trip(payment_type=2))).collect()
+    assert [r["payment_type"] for r in rows] == [None, YELLOW.defaults["payment_type"], 2]
+
+
+def test_column_names_match_ignoring_case(spark):
+    batch = yellow(spark, trip(Airport_fee=None)).withColumnRenamed("Airport_fee", "airport_fee")
+    row = clean_layout(batch).first()
+    assert row["airport_fee"] == YELLOW.defaults["Airport_fee"]
+
+
+def test_a_rule_set_without_a_layout_is_an_error():
+    from tripdq.plans.quality_queries import layout_of_ruleset
+
+    with pytest.raises(ValueError, match="bikes_basic"):
+        layout_of_ruleset("bikes_basic")

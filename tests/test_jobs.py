@@ -122,3 +122,27 @@ def test_a_dominant_day_is_written_by_several_tasks(spark, tables, workspace):
     files = spark.table(table).where("day = 1").select(F.input_file_name()).distinct().count()
     assert files > 1
     assert spark.table(table).where("day = 1").count() == 40 * day.count()
+
+
+def test_every_run_keeps_its_own_results(spark, tables, workspace):
+    root, db = workspace
+    for name in ("yellow", "green", "fhvh", "fhv"):
+        report = run_job(spark, batch_path(tables, name), root, db, day=MAY1)
+    runs = spark.read.parquet(report.results_path)
+    assert runs.groupBy("layout").count().count() == 4 and runs.count() == 24
+    # The same rows as another month's file.
+    spark.read.parquet(batch_path(tables, "fhv")).write.parquet(f"{root}/fhv-june.parquet")
+    for source in (batch_path(tables, "fhv"), f"{root}/fhv-june.parquet", f"{root}/fhv-june.parquet"):
+        run_job(spark, source, root, db, mode=T.REPLACE_DAYS)
+    assert spark.read.parquet(report.results_path).count() == 36
+
+
+def test_a_table_of_another_layout_is_never_written(spark, tables, workspace):
+    root, db = workspace
+    report = run_job(spark, batch_path(tables, "yellow"), root, db, table="trips", day=MAY1)
+    before = spark.table(report.table).count()
+    for table in ("trips", f"{db}.TRIPS", "YELLOW_TRIPDATA"):
+        with pytest.raises(ValueError, match="yellow"):
+            run_job(spark, batch_path(tables, "green"), root, db, table=table, day=MAY1)
+    assert spark.table(report.table).count() == before
+    assert spark.read.parquet(report.results_path).count() == 6

@@ -26,7 +26,7 @@ def test_stream_location_of_a_file_and_of_a_folder(spark, tables):
 def test_table_names_default_to_the_layout_and_reject_other_layouts():
     assert resolve_table(YELLOW, None) == "yellow_tripdata"
     assert resolve_table(FHVH, "") == "fhvh_tripdata"
-    assert resolve_table(GREEN, "db.my_green") == "my_green"
+    assert resolve_table(GREEN, "db.my_green", "trips") == "db.my_green"
     with pytest.raises(ValueError):
         resolve_table(FHV, "fhvh_tripdata")
 

@@ -83,15 +83,24 @@ def test_recompute_touches_only_days_of_new_files(spark, tables):
     sink, results = f"{root}/sink", f"{root}/results"
     early.write.parquet(f"{landing}/early")
 
+    def ingest():
+        return S.ingest_incremental(spark, f"{landing}/*", YELLOW, raw.schema, sink, f"{root}/ingest-ck")
+
     def run():
-        S.ingest_incremental(spark, f"{landing}/*", YELLOW, raw.schema, sink, f"{root}/ingest-ck")
-        S.recompute_touched_days(spark, f"{landing}/*", YELLOW, raw.schema, sink, results, f"{root}/recompute-ck")
+        S.recompute_touched_days(spark, ingest(), sink, results, f"{root}/recompute-ck")
+
+    def files():
+        rows = spark.read.parquet(results).where("month = 5 AND day <= 10").select(F.input_file_name())
+        return {r[0] for r in rows.collect()}
 
     run()
+    untouched = files()
     first = spark.read.parquet(results)
     first_days = {tuple(r) for r in first.select(*DATE_KEYS).distinct().collect()}
     late.write.parquet(f"{landing}/late")
+    ingest()  # arrives and is ingested before the next recompute starts
     run()
+    assert untouched and files() == untouched
     final = spark.read.parquet(results).select(*DATE_KEYS, *Q.CORE_COLUMNS)
     expected = Q.evaluate_suite(clean_batch(spark, tables, "yellow"), Q.DEFAULT_SUITE, DATE_KEYS)
     assert rows_of(final) == rows_of(expected.select(*final.columns))

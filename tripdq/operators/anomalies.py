@@ -212,7 +212,8 @@ def trend_season_model(
     choice = F.lit(MODEL_FORMS[-1][0])
     for name, _, _ in reversed(MODEL_FORMS):
         choice = F.when(F.col(f"__error_{name}") == best, F.lit(name)).otherwise(choice)
-    out = out.withColumn("model", choice)
+    # A series too short to validate gets the simplest form.
+    out = out.withColumn("model", F.when(best == float("inf"), MODEL_FORMS[-1][0]).otherwise(choice))
     predicted = F.lit(None).cast("double")
     for form in MODEL_FORMS:
         out = _fit(out, f"__full_{form[0]}", F.col("__learn"), form, series_w, weekday_w)

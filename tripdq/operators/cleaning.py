@@ -123,9 +123,11 @@ def cleaned_columns(df: DataFrame, layout: Layout, zone: str | None = None) -> t
     expression, so the whole chain is one projection and one filter for the optimizer.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    declared = {f.name: f.dataType for f in layout.declared_schema.fields}
-    defaults = layout.defaults or {}
-    missing = [c for c in defaults if c not in types]
+    # Names are matched ignoring case, as Spark does; the batch's own spelling is kept.
+    declared = {f.name.lower(): f.dataType for f in layout.declared_schema.fields}
+    defaults = {k.lower(): v for k, v in (layout.defaults or {}).items()}
+    floors = {c.lower() for c in layout.floor_columns}
+    missing = [c for c in defaults if c not in {n.lower() for n in types}]
     if missing:
         raise ValueError(f"columns to fill are missing from the batch: {missing}")
     exprs: dict[str, Column] = {}
@@ -133,12 +135,18 @@ def cleaned_columns(df: DataFrame, layout: Layout, zone: str | None = None) -> t
         if name in (layout.pickup, layout.dropoff):
             exprs[name] = as_wall_clock(name, types[name]).alias(name)
             continue
-        c, data_type = F.col(name), types[name]
-        if name in declared and declared[name] != data_type:
-            c, data_type = c.try_cast(declared[name]), declared[name]
-        if name in defaults:
-            c = _filled(c, defaults[name], data_type)
-        if name in layout.floor_columns:
+        c, data_type, key = F.col(name), types[name], name.lower()
+        target = declared.get(key, data_type)
+        misfit = F.lit(False)
+        if target != data_type:
+            # A value that does not fit stays NULL, so that rules see it; only missing ones are filled.
+            missing_value = c.isNull() | F.isnan(c) if isinstance(data_type, (DoubleType, FloatType)) else c.isNull()
+            misfit = c.try_cast(target).isNull() & ~missing_value
+            c, data_type = c.try_cast(target), target
+        if key in defaults:
+            filled = _filled(c, defaults[key], data_type)
+            c = filled if target == types[name] else F.when(~misfit, filled)
+        if key in floors:
             c = F.when(c < F.lit(0.0), F.lit(0.0)).otherwise(c)
         exprs[name] = c.alias(name)
     pickup = as_wall_clock(layout.pickup, types[layout.pickup])

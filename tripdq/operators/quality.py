@@ -182,10 +182,6 @@ def suite_from_spec(spec: dict) -> tuple[Check, ...]:
 
 STRICT_SUITE: tuple[Check, ...] = suite_from_spec(STRICT_SPEC)
 
-# Upper bound on the rows read from a rule catalog; a catalog is configuration, not data.
-MAX_CATALOG_RULES = 10000
-
-
 def _number(v) -> float | None:
     """A catalog bound as a float; NULL and NaN mean no bound."""
     return None if v is None or v != v else float(v)
@@ -196,13 +192,10 @@ def suites_from_catalog(rules: DataFrame) -> dict[str, tuple[Check, ...]]:
 
     Columns: ``rule_id, ruleset, kind, rule_type, column_name, comparator, min_value, max_value,
     threshold, rule_name, description``. The catalog describes the plan to build, so it is read
-    on the driver; its size is checked first.
+    on the driver.
     """
-    rows = rules.limit(MAX_CATALOG_RULES + 1).collect()
-    if len(rows) > MAX_CATALOG_RULES:
-        raise ValueError(f"rule catalog has more than {MAX_CATALOG_RULES} rules")
     suites: dict[str, list[Check]] = {}
-    for r in sorted(rows, key=lambda r: r["rule_id"]):
+    for r in sorted(rules.collect(), key=lambda r: r["rule_id"]):
         check = Check(
             kind=r["kind"],
             rule_type=r["rule_type"],

@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import argparse
+import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +50,37 @@ class JobReport:
     rules_failed: int
 
 
-def resolve_table(layout: Layout, table: str | None) -> str:
-    """The target table: the layout's default when empty; a table of another layout is rejected."""
-    if not table:
-        return layout.table
-    name = table.split(".")[-1]
+def resolve_table(layout: Layout, table: str | None, database: str | None = None) -> str:
+    """The target table: the layout's default when empty, in ``database`` unless it names its own.
+
+    The default table name of another layout is rejected, however it is written.
+    """
+    *own, name = (table or layout.table).split(".")
     for other in LAYOUTS:
-        if other.name != layout.name and name == other.table:
+        if other.name != layout.name and name.lower() == other.table.lower():
             raise ValueError(f"table {table!r} holds {other.name} trips, but the batch is {layout.name}")
-    return name
+    return ".".join([*(own or ([database] if database else [])), name])
+
+
+def check_table_layout(spark: SparkSession, table: str, layout: Layout) -> None:
+    """Reject an existing table whose columns are those of another layout."""
+    if spark.catalog.tableExists(table):
+        found = detect_layout(spark.table(table))
+        if found.name != layout.name:
+            raise ValueError(f"table {table!r} holds {found.name} trips, but the batch is {layout.name}")
+
+
+def default_run_id(table: str, layout: Layout, source: str, day: dt.date | None) -> str:
+    """A run id that only reruns of the same table, layout and batch share.
+
+    A one-day run is identified by its day, any other by its input location.
+    """
+    if day:
+        batch = f"{day:%Y%m%d}"
+    else:
+        path = source.rstrip("/")
+        batch = f"{path.rsplit('/', 1)[-1].removesuffix('.parquet')}-{hashlib.sha256(path.encode()).hexdigest()[:8]}"
+    return re.sub(r"[^A-Za-z0-9._-]", "_", f"run-{table}-{layout.name}-{batch}")
 
 
 def results_path(root: str) -> str:
@@ -89,7 +113,8 @@ def run_job(
         raise ValueError("an input location is required")
     raw = scan_parquet(spark, source)
     layout = detect_layout(raw)
-    table_name = resolve_table(layout, table)
+    qualified = resolve_table(layout, table, database)
+    check_table_layout(spark, qualified, layout)
     day = as_day(day)
     if mode is None:
         if day is None:
@@ -97,13 +122,16 @@ def run_job(
         mode = T.REPLACE_DAYS
     if mode not in T.WRITE_MODES:
         raise ValueError(f"write mode must be one of {T.WRITE_MODES}, got {mode!r}")
-    run_id = run_id or (f"run-{day:%Y%m%d}" if day else f"run-{layout.name}-batch")
+    owner, table_name = qualified.rsplit(".", 1)
+    run_id = run_id or default_run_id(qualified, layout, source, day)
 
     snapshot = T.write_snapshot(clean_layout(raw, layout, day), root, layout.name)
     batch = spark.read.parquet(snapshot)
     rows = batch.count()
 
     keys = [
+        F.lit(layout.name).alias("layout"),
+        F.lit(table_name).alias("table_name"),
         F.lit(day.year if day else None).cast("int").alias("year"),
         F.lit(day.month if day else None).cast("int").alias("month"),
         F.lit(day.day if day else None).cast("int").alias("day"),
@@ -112,8 +140,8 @@ def run_job(
     path = results_path(root)
     H.publish_run(results, path, context, run_id)
 
-    qualified = f"{database}.{table_name}"
-    T.create_trip_table(spark, layout, qualified, table_folder(root, table_name))
+    folder = table_name if owner == database else qualified
+    T.create_trip_table(spark, layout, qualified, table_folder(root, folder))
     written_days = None if day is None else ([(day.year, day.month, day.day)] if rows else [])
     T.write_partitioned(spark, batch, qualified, mode, written_days)
 
@@ -150,8 +178,8 @@ def main(argv: list[str] | None = None) -> JobReport:
     for name in ARGUMENTS:
         parser.add_argument(f"--{name}", default="")
     args = vars(parser.parse_args(argv))
-    if not args["ROOT"] or not args["DATABASE"]:
-        parser.error("--ROOT (shared output folder) and --DATABASE are required")
+    if not args["PREFIX"].strip() or not args["ROOT"] or not args["DATABASE"]:
+        parser.error("--PREFIX (input location), --ROOT (shared output folder) and --DATABASE are required")
     spark = SparkSession.builder.appName("tripdq-job").getOrCreate()
     root = args["ROOT"].rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {args['DATABASE']} LOCATION '{root}/{args['DATABASE']}.db'")

@@ -81,28 +81,31 @@ def strict_suite_by_day_yellow(spark: SparkSession, tables_dir: str) -> DataFram
 RULESET_PREFIXES = (("fhvhv_", "fhvh"), ("yellow_", "yellow"), ("green_", "green"), ("fhv_", "fhv"))
 
 
-def layout_of_ruleset(ruleset: str) -> str | None:
+# Checks evaluated in one aggregation; a larger catalog takes more scans, not a wider plan.
+CHECKS_PER_SCAN = 300
+
+
+def layout_of_ruleset(ruleset: str) -> str:
+    """The layout a rule set watches; a name that fits none is an error, not an empty result."""
     for prefix, layout in RULESET_PREFIXES:
         if ruleset.startswith(prefix):
             return layout
-    return None
+    raise ValueError(f"rule set {ruleset!r} names no trip layout: expected a prefix of {[p for p, _ in RULESET_PREFIXES]}")
 
 
 def catalog_suites_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rule set of the rule catalog on its layout's cleaned trips, per pickup day.
 
-    All rule sets of one layout are evaluated in a single aggregation, so each batch is scanned
-    once however many rule sets watch it.
+    The rule sets of one layout are evaluated together, CHECKS_PER_SCAN checks in each scan.
     """
     suites = Q.suites_from_catalog(read_table(spark, tables_dir, "dq_rules"))
     per_layout: dict[str, list[Q.Check]] = {}
     for ruleset, checks in sorted(suites.items()):
-        layout = layout_of_ruleset(ruleset)
-        if layout is not None:
-            per_layout.setdefault(layout, []).extend(checks)
+        per_layout.setdefault(layout_of_ruleset(ruleset), []).extend(checks)
     parts = [
-        Q.evaluate_suite(clean_batch(spark, tables_dir, layout), checks, DATE_KEYS, details=True, ids=True)
+        Q.evaluate_suite(clean_batch(spark, tables_dir, layout), checks[i : i + CHECKS_PER_SCAN], DATE_KEYS, details=True, ids=True)
         for layout, checks in per_layout.items()
+        for i in range(0, len(checks), CHECKS_PER_SCAN)
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -84,7 +84,6 @@ def touched_day_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "touched-days")
     layout = layout_named("yellow")
     sink, results = f"{root}/sink", f"{root}/results"
-    S.ingest_incremental(spark, folder, layout, schema, sink, f"{root}/ingest-checkpoint", glob)
-    S.recompute_touched_days(spark, folder, layout, schema, sink, results, f"{root}/recompute-checkpoint",
-                             file_glob=glob)
+    ingested = S.ingest_incremental(spark, folder, layout, schema, sink, f"{root}/ingest-checkpoint", glob)
+    S.recompute_touched_days(spark, ingested, sink, results, f"{root}/recompute-checkpoint")
     return spark.read.parquet(results).select(*DATE_KEYS, *Q.CORE_COLUMNS)

@@ -15,6 +15,9 @@ of the batch across several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -83,8 +86,8 @@ def conform_to_table(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols, *[F.col(k).cast("int").alias(k) for k in DATE_KEYS])
 
 
-# Upper bound on the distinct days one write may register one by one; days are calendar dates.
-MAX_REGISTERED_DAYS = 100000
+# Partitions added to the catalog by one statement.
+DAYS_PER_STATEMENT = 500
 
 
 def _key(v) -> str:
@@ -92,7 +95,7 @@ def _key(v) -> str:
     return "NULL" if v is None else str(int(v))
 
 
-def register_partitions(spark: SparkSession, table: str, days: list[tuple] | None) -> None:
+def register_partitions(spark: SparkSession, table: str, days: Iterable[tuple] | None) -> None:
     """Make written partitions visible to SQL readers of ``table``.
 
     Known days are added one by one, which touches only those partitions; NULL keys name the
@@ -101,19 +104,16 @@ def register_partitions(spark: SparkSession, table: str, days: list[tuple] | Non
     if days is None:
         spark.catalog.recoverPartitions(table)
     else:
-        for start in range(0, len(days), 500):
-            specs = " ".join(
-                f"PARTITION (year={_key(y)}, month={_key(m)}, day={_key(d)})"
-                for y, m, d in days[start : start + 500]
-            )
+        days = iter(days)
+        while chunk := list(islice(days, DAYS_PER_STATEMENT)):
+            specs = " ".join(f"PARTITION (year={_key(y)}, month={_key(m)}, day={_key(d)})" for y, m, d in chunk)
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
     spark.catalog.refreshTable(table)
 
 
-def days_in(df: DataFrame) -> list[tuple] | None:
-    """The distinct date keys of ``df``, or None if there are more than the registration bound."""
-    keys = df.select(*DATE_KEYS).distinct().limit(MAX_REGISTERED_DAYS + 1).collect()
-    return None if len(keys) > MAX_REGISTERED_DAYS else [tuple(k) for k in keys]
+def days_in(df: DataFrame) -> Iterator[tuple]:
+    """The distinct date keys of ``df``, fetched one partition at a time."""
+    return map(tuple, df.select(*DATE_KEYS).distinct().toLocalIterator())
 
 
 def write_partitioned(

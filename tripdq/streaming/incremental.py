@@ -18,6 +18,8 @@ Runs use ``trigger(availableNow=True)``: process everything available, then stop
 
 from __future__ import annotations
 
+from itertools import islice
+
 import uuid
 from collections.abc import Callable
 
@@ -30,9 +32,8 @@ from tripdq.operators.cleaning import clean_layout
 from tripdq.sources.layouts import DATE_KEYS, Layout
 from tripdq.sources.scan import exists
 
-# Upper bound on the distinct pickup days one micro-batch may touch before its days are
-# turned into a partition filter; days are calendar dates, so real batches stay far below it.
-MAX_TOUCHED_DAYS = 100000
+# Touched days whose quality is recomputed together; their partitions alone are read.
+DAYS_PER_RECOMPUTE = 200
 
 
 def read_stream(
@@ -166,44 +167,35 @@ def _days_filter(days: list[tuple]) -> Column:
 
 def recompute_touched_days(
     spark: SparkSession,
-    folder: str,
-    layout: Layout,
     schema: StructType,
     sink: str,
     results: str,
     checkpoint: str,
     suite=Q.DEFAULT_SUITE,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """For the files new since the last run, re-evaluate ``suite`` over the ingested ``sink`` rows
-    of every pickup day those files touched, replacing the results of just those days.
+    """For the rows that ``ingest_incremental`` added to ``sink`` since the last run, re-evaluate
+    ``suite`` over every pickup day they touched, replacing the results of just those days.
 
-    Run it after ``ingest_incremental`` over the same files, with its own checkpoint.
+    ``schema`` is what the ingest returned. New rows are found in the sink itself, so whatever was
+    ingested gets its results on the next run, however the two jobs are scheduled.
     """
-    ingested_schema = None
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
-        nonlocal ingested_schema
-        touched = batch.select(*DATE_KEYS).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()
-        if not touched:
-            return
-        if len(touched) > MAX_TOUCHED_DAYS:
-            raise ValueError(f"a micro-batch touched more than {MAX_TOUCHED_DAYS} days")
-        ingested = spark.read.schema(ingested_schema).parquet(sink).where(_days_filter([tuple(r) for r in touched]))
-        evaluated = Q.evaluate_suite(ingested, suite, DATE_KEYS)
-        (
-            evaluated.select(*Q.CORE_COLUMNS, *DATE_KEYS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*DATE_KEYS)
-            .parquet(results)
-        )
+        touched = map(tuple, batch.select(*DATE_KEYS).distinct().toLocalIterator())
+        while days := list(islice(touched, DAYS_PER_RECOMPUTE)):
+            ingested = spark.read.schema(schema).parquet(sink).where(_days_filter(days))
+            evaluated = Q.evaluate_suite(ingested, suite, DATE_KEYS)
+            (
+                evaluated.select(*Q.CORE_COLUMNS, *DATE_KEYS)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*DATE_KEYS)
+                .parquet(results)
+            )
 
-    cleaned = clean_stream(read_stream(spark, folder, schema, file_glob, max_files_per_trigger), layout)
-    ingested_schema = cleaned.schema
     query = (
-        cleaned.select(*DATE_KEYS)
+        read_stream(spark, sink, schema, max_files_per_trigger=max_files_per_trigger).select(*DATE_KEYS)
         .writeStream.foreachBatch(recompute)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
