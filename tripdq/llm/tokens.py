@@ -22,7 +22,7 @@ from tripdq.llm.arrays import ranges, texts, utf8
 
 #: Bytes of text that are encoded at a time.
 CHUNK = 8 << 20
-#: Words whose ids a worker process remembers before it starts afresh; about 200 bytes each.
+#: Words whose ids a worker process gathers before it forgets older ones; about 200 bytes each.
 KNOWN_WORDS = 400_000
 
 
@@ -32,7 +32,7 @@ def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    return Tokenizer.from_file(path), [{}, {}]
 
 
 def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
@@ -44,14 +44,16 @@ def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.
     cuts = np.flatnonzero(ends_word)
     words = texts(data, cuts).dictionary_encode()
     distinct = words.dictionary.to_pylist()
-    tokenizer, known = _tokenizer(tokenizer_file)
+    tokenizer, memory = _tokenizer(tokenizer_file)
+    recent, older = memory
+    known = {w: ids for w in distinct if (ids := recent.get(w) or older.get(w))}
     fresh = [w for w in distinct if w not in known]
     encoded = tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-    new = {w: array("I", e.ids).tobytes() for w, e in zip(fresh, encoded)}
-    found = [known.get(w) or new.get(w, b"") for w in distinct]
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    known.update((w, ids) for w, ids in new.items() if len(w) <= 64)
+    known.update((w, array("I", e.ids).tobytes()) for w, e in zip(fresh, encoded))
+    found = [known[w] for w in distinct]
+    recent.update((w, ids) for w, ids in known.items() if len(w) <= 64)
+    if len(recent) > KNOWN_WORDS:  # words not met again until the next turn are forgotten
+        memory[:] = {}, recent
     sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     flat = np.frombuffer(b"".join(found), np.uint32)
     codes = words.indices.to_numpy()
