@@ -4,6 +4,9 @@ Every distinct word of the corpus is encoded once: its substrings are joined to
 pieces, which gives a lattice of edges; edges are grouped by word; and a higher-order ``aggregate``
 folds the lattice into the word's pieces. A BPE vocabulary defines the right path by the order of
 its merges, not by the best sum of scores, so the fold applies the best merge at each step.
+
+Texts are never shuffled. They are stored in blocks, as places in their block's list of distinct
+words, and only these lists meet the encoded words.
 """
 
 from __future__ import annotations
@@ -11,12 +14,17 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdq.llm.arrays import staged
-from tripdq.llm.fingerprints import ask_blocks, blocks_of
+from tripdq.llm.arrays import ranges, staged
+from tripdq.llm.fingerprints import MOST_BUCKETS
+from tripdq.llm.tokens import CHUNK, pieces_of
+from tripdq.session import fresh_folder
 
 #: What a space becomes inside pieces.
 SPACE = "▁"
@@ -57,8 +65,10 @@ def encode_words(words: DataFrame, model_file: str) -> DataFrame:
         .select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("n"), F.col("start") + longest))).alias("stop"))
         .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
     )
-    # The vocabulary has a fixed size of some ten thousand rows.
-    edges = spans.join(F.broadcast(pieces), "piece").groupBy("word").agg(
+    # The vocabulary has a fixed size of some ten thousand rows. A word's first character stays
+    # even if it is no piece, so that every word has a row.
+    found = spans.join(F.broadcast(pieces), "piece", "left").filter("id IS NOT NULL OR (start = 0 AND stop = 1)")
+    lattice = found.groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.struct((F.col("start") * 64 + F.col("stop")).alias("span"), F.struct("score", "id").alias("edge")))).alias("edges"))
     edge = lambda start, stop: F.try_element_at("edges", start * 64 + stop)
 
@@ -77,45 +87,77 @@ def encode_words(words: DataFrame, model_file: str) -> DataFrame:
         found = edge(start, stop)["id"]
         return F.when(found.isNotNull(), F.array(found)).otherwise(spelled)
 
-    return (
-        words.join(edges, "word", "left").withColumn("edges", F.coalesce("edges", F.expr("map()").cast("map<int, struct<score: double, id: int>>")))
-        .withColumn("cuts", cuts)
-        .select("word", F.flatten(F.transform(F.slice("cuts", 2, F.size("cuts")), lambda stop, i: ids_of(F.get("cuts", i), stop))).alias("ids"))
-    )
+    return lattice.withColumn("cuts", cuts).select(
+        "word", F.flatten(F.transform(F.slice("cuts", 2, F.size("cuts")), lambda stop, i: ids_of(F.get("cuts", i), stop))).alias("ids"))
 
 
-def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The piece ids of every text: ``doc_id`` and ``ids``, as the tokenizer library gives them.
+def encode_long_words(words: DataFrame, model_file: str) -> DataFrame:
+    """The piece ids of each ``word`` from the library."""
 
-    NULL and empty texts have no ids; rows that share an id are encoded each; an empty table gives
-    no rows. ``model_file`` must be readable on every executor.
-    """
-    docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    blocks, _ = blocks_of(docs, "doc_id", "text")
+    def encode(batches):
+        for batch in batches:
+            # The library puts a space before every text, as ``split_words`` has done.
+            texts = [w[1:].replace(SPACE, " ") for w in batch.column("word").to_pylist()]
+            ids = _model(model_file).encode(texts, num_threads=1)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
 
-    def distinct(key, table: pa.Table, _) -> pa.Table:
-        words = {w for text in table["text"].to_pylist() for w in split_words(text) if len(w) <= LONGEST_WORD}
-        return pa.table({"block": pa.array([key[0].as_py()] * len(words), pa.int64()), "word": pa.array(list(words), pa.string())})
+    return words.mapInArrow(encode, "word string, ids array<int>")
 
-    pairs = ask_blocks(blocks, None, distinct, "block long, word string")
-    known = staged(encode_words(pairs.select("word").distinct(), model_file), "word-pieces")
 
-    def assemble(key, table: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = dict(zip(answers["word"].to_pylist(), answers["ids"].to_pylist()))
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """Store texts as blocks of about CHUNK bytes, each one row: its ``doc_ids``, its distinct
+    ``words``, the place in them of every word of its texts (``codes``), and where texts end.
+
+    The rows are bucketed by ``block`` as they are written, without a shuffle.
+    """
 
-        out = [[i for w in split_words(text) for i in (ids[w] if len(w) <= LONGEST_WORD else encode_long(w, model_file))] for text in table["text"].to_pylist()]
-        return pa.table({"doc_id": table["doc_id"], "ids": pa.array(out, pa.list_(pa.int32()))})
+    def pack(batches):
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in pieces_of(batch, "text"):
+                index, codes, ends = {}, [], [0]
+                for text in part.column("text"):
+                    found = [index.setdefault(w, len(index)) for w in split_words(text.as_py())]
+                    codes.append(np.array(found, np.uint32))
+                    ends.append(ends[-1] + len(found))
+                yield pa.RecordBatch.from_pylist([{
+                    "block": block, "doc_ids": part.column("doc_id").to_pylist(), "ends": ends,
+                    "codes": np.concatenate(codes).tobytes(), "words": list(index),
+                }], schema=schema)
+                block += 1
+
+    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("codes", pa.binary()), ("words", pa.list_(pa.string()))])
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    folder = fresh_folder(docs.sparkSession, "word-blocks")
+    name = "word_blocks_" + folder[-12:]
+    packed = docs.mapInArrow(pack, "block long, doc_ids array<long>, ends array<long>, codes binary, words array<string>")
+    packed.write.bucketBy(min(size // CHUNK + 1, MOST_BUCKETS), "block").option("path", folder).option("compression", "zstd").saveAsTable(name)
+    return docs.sparkSession.table(name)
 
-    return ask_blocks(blocks, pairs.join(known, "word"), assemble, "doc_id long, ids array<int>")
 
+def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The piece ids of every text: ``doc_id`` and ``ids``, as the tokenizer library gives them.
 
-def encode_long(word: str, model_file: str) -> list[int]:
-    """A long word's ids from the library, which puts a space before every text."""
-    model = _model(model_file)
-    if word.startswith(SPACE):
-        return model.encode(word[1:].replace(SPACE, " "))
-    # Only a text's first word lacks a space, and ``split_words`` has put one there.
-    raise ValueError("a word starts with a space")
+    NULL and empty texts have no ids; rows that share an id are encoded each; an empty table gives
+    no rows. ``model_file`` must be readable on every executor.
+    """
+    blocks = word_blocks(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")))
+    words = staged(blocks.select(F.explode("words").alias("word")).distinct(), "words")
+    short = F.length("word") <= LONGEST_WORD
+    known = encode_words(words.filter(short).repartition("word"), model_file).unionByName(encode_long_words(words.filter(~short), model_file))
+    answers = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word")).join(staged(known, "word-pieces"), "word").select("asker", "place", "ids")
+
+    def assemble(key, table: pa.Table, answers: pa.Table) -> pa.Table:
+        lists = answers.sort_by("place")["ids"].combine_chunks()
+        sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+        codes = np.frombuffer(table["codes"][0].as_py(), np.uint32)
+        counts = sizes[codes]
+        ids = lists.flatten().to_numpy()[ranges((np.cumsum(sizes) - sizes)[codes], counts)]
+        ends = np.concatenate([[0], np.cumsum(counts)])[table["ends"][0].values.to_numpy()]
+        return pa.table({"doc_id": table["doc_ids"][0].values, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
+
+    texts = blocks.select("block", "doc_ids", "ends", "codes").groupBy("block")
+    return texts.cogroup(answers.groupBy("asker")).applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
