@@ -7,7 +7,8 @@ import os
 from tripdq.llm.pieces import decode_pieces, encode_pieces
 
 TEXTS = [None, "", " ", "  two  spaces ", "The quick brown fox, isn't it?", "tab\tand\nline\n\n feed", "naïve façade über Größe", "你好 \U0001f600 \u0001",
-         "x" * 30, "abc" * 500, "international " * 3_000, "12345 67,89.0", "aaaaaaaa bbbbbbb", "Thntblere of thendndre edtioner"]
+         "x" * 30, "abc" * 500, "international " * 3_000, "12345 67,89.0", "aaaaaaaa bbbbbbb", "Thntblere of thendndre edtioner",
+         "1" + "e" * 90 + "7", "(" + "ab" * 40 + " " * 70 + "end", "a▁b \x01c"]
 
 
 def test_ids_are_those_of_the_library(spark):
@@ -21,5 +22,5 @@ def test_ids_are_those_of_the_library(spark):
     assert got == {i: model.encode(t or "") for i, t in enumerate(TEXTS) if i != 1}
     assert encoded.count() == len(TEXTS) + 2
     back = {r["doc_id"]: r["text"] for r in decode_pieces(encoded, path).filter("doc_id > 1").collect()}
-    assert back == {i: t for i, t in enumerate(TEXTS) if i > 1}
+    assert back == {i: t.replace("▁", " ") for i, t in enumerate(TEXTS) if i > 1}
     assert encode_pieces(docs.limit(0), path).count() == 0

@@ -1,6 +1,7 @@
 """Encode texts with a SentencePiece vocabulary by joins, and decode ids back.
 
-Every distinct word of the corpus is encoded once: its substrings are joined to the table of
+Texts are cut between any two characters that stand side by side in no piece, as nothing merges
+across such a place. Every distinct part, here called a word, is encoded once: its substrings are joined to the table of
 pieces, which gives a lattice of edges; edges are grouped by word; and a higher-order ``aggregate``
 folds the lattice into the word's pieces. A BPE vocabulary defines the right path by the order of
 its merges, not by the best sum of scores, so the fold applies the best merge at each step.
@@ -11,7 +12,6 @@ words, and only these lists meet the encoded words.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,17 +21,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdq.llm.arrays import ranges, staged
+from tripdq.llm.arrays import ranges, staged, texts
 from tripdq.llm.fingerprints import MOST_BUCKETS
 from tripdq.llm.tokens import CHUNK, pieces_of
 from tripdq.session import fresh_folder
 
 #: What a space becomes inside pieces.
 SPACE = "▁"
-#: A word with the spaces before it; no piece has a space after another character.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Longer words are rare; the tokenizer library encodes them, as folding takes cubic time.
 LONGEST_WORD = 40
+#: Words whose lattices one task folds: some hundred thousand edges, which fit in memory.
+TASK_WORDS = 20_000
+#: A character that is in no piece, so nothing merges with it.
+APART = "\x01"
 
 
 @lru_cache(maxsize=2)
@@ -48,9 +50,40 @@ def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"piece": [model.id_to_piece(i) for i in ids], "id": pa.array(ids, pa.int32()), "score": [model.get_score(i) for i in ids]}))
 
 
-def split_words(text: str | None) -> list[str]:
-    """The words of a text as pieces see them: a space in front, spaces replaced."""
-    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+@lru_cache(maxsize=2)
+def _neighbours(model_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every character (0: in no piece), and which of these follow each other in a piece."""
+    model = _model(model_file)
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    known = sorted({ord(c) for piece in pieces for c in piece})
+    number = np.zeros(0x110000, np.uint16)
+    number[known] = np.arange(1, len(known) + 1)
+    follow = np.zeros((len(known) + 1, len(known) + 1), bool)
+    for piece in pieces:
+        own = number[[ord(c) for c in piece]]
+        follow[own[:-1], own[1:]] = True
+    return number, follow
+
+
+def split_words(column: pa.Array, model_file: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts end to end, and where each text starts (one more at the end).
+
+    As pieces see them, texts that are not empty have a space in front, and spaces are replaced.
+    """
+    number, follow = _neighbours(model_file)
+    spaced = [SPACE + text.replace(" ", SPACE) if text else "" for text in column.to_pylist()]
+    starts = np.concatenate([[0], np.cumsum([len(text) for text in spaced])]).astype(np.int64)
+    whole = "".join(spaced)
+    points = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+    numbers = number[points]
+    cut = np.ones(len(points) + 1, bool)
+    cut[1:-1] = ~follow[numbers[:-1], numbers[1:]]
+    cut[starts] = True
+    cuts = np.flatnonzero(cut) if len(points) else np.zeros(1, np.int64)
+    width = 1 + (points > 0x7F).astype(np.int8) + (points > 0x7FF) + (points > 0xFFFF)
+    place = np.concatenate([[0], np.cumsum(width, dtype=np.int64)])
+    words = texts(np.frombuffer(whole.encode(), np.uint8), place[cuts]).dictionary_encode()
+    return words, np.searchsorted(cuts, starts)
 
 
 def encode_words(words: DataFrame, model_file: str) -> DataFrame:
@@ -95,18 +128,18 @@ def encode_long_words(words: DataFrame, model_file: str) -> DataFrame:
     """The piece ids of each ``word`` from the library."""
 
     def encode(batches):
+        model = _model(model_file)
+        before = len(model.encode(APART))
         for batch in batches:
-            # The library puts a space before every text, as ``split_words`` has done.
-            texts = [w[1:].replace(SPACE, " ") for w in batch.column("word").to_pylist()]
-            ids = _model(model_file).encode(texts, num_threads=1)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
+            found = model.encode([APART + w.replace(SPACE, " ") for w in batch.column("word").to_pylist()], num_threads=1)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array([ids[before:] for ids in found], pa.list_(pa.int32()))], names=["word", "ids"])
 
     return words.mapInArrow(encode, "word string, ids array<int>")
 
 
-def word_blocks(docs: DataFrame) -> DataFrame:
+def word_blocks(docs: DataFrame, model_file: str) -> DataFrame:
     """Store texts as blocks of about CHUNK bytes, each one row: its ``doc_ids``, its distinct
-    ``words``, the place in them of every word of its texts (``codes``), and where texts end.
+    ``words``, the place in them of every word of its texts (``codes``), and where texts start.
 
     The rows are bucketed by ``block`` as they are written, without a shuffle.
     """
@@ -115,22 +148,18 @@ def word_blocks(docs: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in pieces_of(batch, "text"):
-                index, codes, ends = {}, [], [0]
-                for text in part.column("text"):
-                    found = [index.setdefault(w, len(index)) for w in split_words(text.as_py())]
-                    codes.append(np.array(found, np.uint32))
-                    ends.append(ends[-1] + len(found))
+                words, starts = split_words(part.column("text"), model_file)
                 yield pa.RecordBatch.from_pylist([{
-                    "block": block, "doc_ids": part.column("doc_id").to_pylist(), "ends": ends,
-                    "codes": np.concatenate(codes).tobytes(), "words": list(index),
+                    "block": block, "doc_ids": part.column("doc_id").to_pylist(), "starts": starts.tolist(),
+                    "codes": words.indices.to_numpy().astype(np.uint32).tobytes(), "words": words.dictionary.cast(pa.large_string()).to_pylist(),
                 }], schema=schema)
                 block += 1
 
-    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("codes", pa.binary()), ("words", pa.list_(pa.string()))])
+    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("codes", pa.binary()), ("words", pa.list_(pa.string()))])
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     folder = fresh_folder(docs.sparkSession, "word-blocks")
     name = "word_blocks_" + folder[-12:]
-    packed = docs.mapInArrow(pack, "block long, doc_ids array<long>, ends array<long>, codes binary, words array<string>")
+    packed = docs.mapInArrow(pack, "block long, doc_ids array<long>, starts array<long>, codes binary, words array<string>")
     packed.write.bucketBy(min(size // CHUNK + 1, MOST_BUCKETS), "block").option("path", folder).option("compression", "zstd").saveAsTable(name)
     return docs.sparkSession.table(name)
 
@@ -141,10 +170,11 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     NULL and empty texts have no ids; rows that share an id are encoded each; an empty table gives
     no rows. ``model_file`` must be readable on every executor.
     """
-    blocks = word_blocks(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")))
+    blocks = word_blocks(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")), model_file)
     words = staged(blocks.select(F.explode("words").alias("word")).distinct(), "words")
     short = F.length("word") <= LONGEST_WORD
-    known = encode_words(words.filter(short).repartition("word"), model_file).unionByName(encode_long_words(words.filter(~short), model_file))
+    tasks = words.count() // TASK_WORDS + 1
+    known = encode_words(words.filter(short).repartition(tasks, "word"), model_file).unionByName(encode_long_words(words.filter(~short), model_file))
     answers = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word")).join(staged(known, "word-pieces"), "word").select("asker", "place", "ids")
 
     def assemble(key, table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -153,11 +183,11 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         codes = np.frombuffer(table["codes"][0].as_py(), np.uint32)
         counts = sizes[codes]
         ids = lists.flatten().to_numpy()[ranges((np.cumsum(sizes) - sizes)[codes], counts)]
-        ends = np.concatenate([[0], np.cumsum(counts)])[table["ends"][0].values.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(counts)])[table["starts"][0].values.to_numpy()]
         return pa.table({"doc_id": table["doc_ids"][0].values, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
 
-    texts = blocks.select("block", "doc_ids", "ends", "codes").groupBy("block")
-    return texts.cogroup(answers.groupBy("asker")).applyInArrow(assemble, "doc_id long, ids array<int>")
+    stored = blocks.select("block", "doc_ids", "starts", "codes").groupBy("block")
+    return stored.cogroup(answers.groupBy("asker")).applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
