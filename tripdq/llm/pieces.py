@@ -107,9 +107,10 @@ def encode_words(words: DataFrame, model_file: str) -> DataFrame:
 
     def merge(cuts: Column, _: Column) -> Column:
         """Remove the cut whose two sides form the best piece, the leftmost of equals."""
-        scores = F.transform(F.sequence(F.lit(2), F.size(cuts) - 1), lambda i: F.struct(edge(F.get(cuts, i - 2), F.get(cuts, i))["score"].alias("score"), (-i).alias("at")))
+        scores = F.transform(F.sequence(F.lit(2), F.size(cuts) - 1), lambda i: F.struct(edge(F.get(cuts, i - 2), F.get(cuts, i))["score"].alias("score"), (-F.get(cuts, i - 1)).alias("at")))
         best = F.array_max(F.filter(scores, lambda x: x["score"].isNotNull()))
-        return F.when(F.size(cuts) < 3, cuts).otherwise(F.filter(cuts, lambda _, i: F.coalesce(i != -best["at"] - 1, F.lit(True))))
+        # ``best`` stands outside any lambda over the cuts, which would compute it for each of them.
+        return F.when(F.size(cuts) < 3, cuts).otherwise(F.array_remove(cuts, F.coalesce(-best["at"], F.lit(-1))))
 
     steps = F.sequence(F.lit(0), F.length("word"))
     cuts = F.aggregate(steps, steps, merge)
