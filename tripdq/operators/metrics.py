@@ -237,3 +237,56 @@ def share_drift(
         day, "rows", "baseline_rows", "categories", "psi",
         F.when(F.col("psi").isNotNull(), F.col("psi") > F.lit(threshold)).alias("drifted"),
     )
+
+
+def fare_consistency(
+    df: DataFrame,
+    fare: Column,
+    minutes: Column,
+    miles: Column,
+    per_minute: tuple[float, float] = (0.5, 10.0),
+    per_mile: tuple[float, float] = (1.0, 50.0),
+    by: tuple[str, ...] | list[str] = DATE_KEYS,
+) -> DataFrame:
+    """Per group, trips whose fare per minute or per mile lies outside its inclusive bounds.
+
+    A ratio is unknown, and never outside, without a fare or a positive divisor; ``unknown_rows``
+    counts the trips with at least one unknown ratio.
+    """
+    number = lambda c: F.nanvl(c.cast("double"), F.lit(None).cast("double"))
+
+    def ratio(divisor: Column) -> Column:
+        divisor = number(divisor)
+        return F.when(divisor > 0, number(fare) / divisor)
+
+    ratios = df.select(*by, ratio(minutes).alias("per_minute"), ratio(miles).alias("per_mile"))
+    outside = lambda name, bounds: F.coalesce(~F.col(name).between(*bounds), F.lit(False))
+    slow, far = outside("per_minute", per_minute), outside("per_mile", per_mile)
+    return ratios.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(slow).alias("outside_per_minute"),
+        F.count_if(far).alias("outside_per_mile"),
+        F.count_if(slow | far).alias("outside_any"),
+        F.count_if(F.col("per_minute").isNull() | F.col("per_mile").isNull()).alias("unknown_rows"),
+    )
+
+
+def late_arrivals(df: DataFrame, sender: str, files: DataFrame) -> DataFrame:
+    """Per pickup day, trips that arrived in a later run than the day's first trips.
+
+    ``files`` logs the files received: ``pickup_date``, ``sender`` and ``received_at``. A trip came
+    with the earliest file of its day and sender; one run takes in all files of a calendar day.
+    Trips without a file are ``unlogged_rows`` and never late. Trips are counted per day and sender
+    before they meet the log, so the join handles counts, not trips.
+    """
+    runs = files.dropna(subset=["pickup_date", "sender"]).groupBy("pickup_date", "sender").agg(F.to_date(F.min("received_at")).alias("run"))
+    counts = df.groupBy(*DATE_KEYS, F.col(sender).alias("sender")).agg(F.count(F.lit(1)).alias("n"))
+    dated = counts.withColumn("pickup_date", F.make_date("year", "month", "day"))
+    by_run = dated.join(runs, ["pickup_date", "sender"], "left").groupBy(*DATE_KEYS, "run").agg(F.sum("n").alias("n"))
+    logged = F.sum(F.when(F.col("run").isNotNull(), F.col("n")))
+    return by_run.groupBy(*DATE_KEYS).agg(
+        F.sum("n").alias("total_rows"),
+        F.coalesce(logged - F.min_by("n", "run"), F.lit(0)).alias("late_rows"),
+        F.coalesce(F.sum(F.when(F.col("run").isNull(), F.col("n"))), F.lit(0)).alias("unlogged_rows"),
+        F.min("run").alias("first_run"),
+    )

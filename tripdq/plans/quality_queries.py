@@ -21,6 +21,8 @@ from tripdq.operators.metrics import (
     daily_counts,
     daily_metrics_long,
     duplicate_rows,
+    fare_consistency,
+    late_arrivals,
     share_drift,
     zone_quality,
 )
@@ -345,3 +347,36 @@ def reporter_share_drift(spark: SparkSession, tables_dir: str, year_month=BATCH_
         dated = clean.select(F.make_date("year", "month", "day").alias("batch_date"), F.col(column).cast("string").alias("reporter"))
         parts.append(share_drift(dated, "reporter").select(F.lit(name).alias("layout"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def fare_consistency_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per layout and pickup day, cleaned trips with an implausible fare per minute or per mile.
+
+    For-hire trips carry no fare, so their rule fails for the missing column, with no counts.
+    """
+    taxi = (F.col("fare_amount"), F.col("trip_duration"), F.col("trip_distance"))
+    inputs = {"yellow": taxi, "green": taxi, "fhvh": (F.col("base_passenger_fare"), F.col("trip_time") / 60, F.col("trip_miles"))}
+    failed = F.col("outside_any") > 0
+    parts = [
+        fare_consistency(clean_batch(spark, tables_dir, name), *columns).select(
+            F.lit(name).alias("layout"), "*",
+            F.when(failed, Q.FAILED).otherwise(Q.PASSED).alias("outcome"), F.when(failed, "violated").alias("reason"))
+        for name, columns in inputs.items()
+    ]
+    without_fare = daily_counts(clean_batch(spark, tables_dir, "fhv"), "total_rows").select(
+        F.lit("fhv").alias("layout"), *DATE_KEYS, "total_rows",
+        *[F.lit(None).cast("long").alias(c) for c in ("outside_per_minute", "outside_per_mile", "outside_any", "unknown_rows")],
+        F.lit(Q.FAILED).alias("outcome"), F.lit("missing_column").alias("reason"))
+    return reduce(DataFrame.unionByName, [*parts, without_fare])
+
+
+def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per layout and pickup day, cleaned trips that came in a later run than the day's first ones."""
+    senders = {"yellow": ("VendorID", "vendor_id"), "green": ("VendorID", "vendor_id"),
+               "fhvh": ("dispatching_base_num", "base_num"), "fhv": ("dispatching_base_num", "base_num")}
+    files = read_table(spark, tables_dir, "trip_files")
+    parts = []
+    for name, (column, logged) in senders.items():
+        own = files.where(F.col("layout") == name).select("pickup_date", F.col(logged).alias("sender"), "received_at")
+        parts.append(late_arrivals(clean_batch(spark, tables_dir, name), column, own).select(F.lit(name).alias("layout"), "*"))
+    return reduce(DataFrame.unionByName, parts)
