@@ -28,7 +28,7 @@ def test_files_hold_what_the_tokenizer_gives(spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = ["", None, " ", "\n\n", "It's  the\nTHE the,", "é ́x", "a b\tc d \x1c e", "ΣΑΣ ς", "<|endoftext|> <|ENDOFTEXT|>",
-           "naïve İ ǅ", "x" * 3_000, "the word " * 60_000, "ends with space ", "\U0001f600 ok"]
+           "naïve İ ǅ", "a.Σ a:Σ. It.s (so), é.!", "x<|endoftext|>y.", "x" * 3_000, "the word " * 60_000, "ends with space ", "\U0001f600 ok"]
     rows = [(50 - i, t, 1) for i, t in enumerate(odd)] + [(None, "no id", 1), (50, "", 1)]
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string, start long"), str(tmp_path / "t"), path, 2)
     got = token_checksums(spark, str(tmp_path / "t")).collect()

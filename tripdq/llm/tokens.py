@@ -1,13 +1,14 @@
 """Encode whole texts with a tokenizer file, many times faster than text by text.
 
-The tokenizer must never join characters across a space or line feed, as tokenizers with a
-word-splitting step that drops white space do. Then the ids of a text are those of its words in
+The tokenizer must never join characters across a space or line feed, nor a letter with one
+of MARKS after it, as tokenizers with a word-splitting step that drops white space do. Then the ids of a text are those of its words in
 turn, and each task encodes every distinct word of a batch only once.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +23,9 @@ from tripdq.llm.arrays import ranges, texts, utf8
 
 #: Bytes of text that are encoded at a time.
 CHUNK = 8 << 20
+#: ASCII letters, and the marks that end a word after one; no special token has them there.
+LETTERS = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), np.uint8))
+MARKS = np.isin(np.arange(256), np.frombuffer(b'.,;:!?)"', np.uint8))
 #: Words whose ids a worker process gathers before it forgets older ones; about 200 bytes each.
 KNOWN_WORDS = 400_000
 
@@ -40,6 +44,7 @@ def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.
     data, starts = utf8(column)
     ends_word = np.zeros(len(data) + 1, bool)
     ends_word[1:] = (data == 32) | (data == 10)
+    ends_word[1:-1] |= LETTERS[data[:-1]] & MARKS[data[1:]]
     ends_word[starts] = True
     cuts = np.flatnonzero(ends_word)
     words = texts(data, cuts).dictionary_encode()
