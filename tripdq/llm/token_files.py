@@ -96,7 +96,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     text. ``path`` must not exist. An empty table writes no segments.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
+    # Spark samples the range keys to the driver, so they hold only the beginnings of texts.
+    rows = rows.repartitionByRange("doc_id", F.substring("text", 1, 64)).sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
 
     def segments(batches):
         place, part, ids, sizes, tokens = 0, 0, [], [], []
