@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
+
 from tripdq.operators import quality as Q
 from tripdq.plans.common import clean_batch
-from tripdq.plans import job_queries
+from tripdq.plans import history_queries, job_queries, quality_queries
 
 
 def plan_of(df) -> str:
@@ -42,3 +44,25 @@ def test_published_day_read_prunes_partitions(spark, tables):
     plan = plan_of(df)
     filters = plan.split("PartitionFilters: ")[1].split("\n")[0]
     assert "year" in filters and "= 2024" in filters and "= 14" in filters
+
+
+MONTH_QUERIES = [
+    quality_queries.default_suite_for_month,
+    quality_queries.yellow_daily_metrics,
+    quality_queries.reporter_share_drift,
+    history_queries.yellow_daily_anomalies,
+    history_queries.all_layout_daily_anomalies,
+]
+
+
+@pytest.mark.parametrize("query", MONTH_QUERIES, ids=lambda q: q.__name__)
+def test_month_bounds_reach_every_scan(spark, tables, query):
+    scans = [line for line in plan_of(query(spark, tables)).split("\n") if line.startswith("PushedFilters")]
+    assert scans
+    for filters in scans:
+        assert re.search(r"GreaterThanOrEqual\(\w*pickup_datetime,2024-05-01", filters, re.I), filters
+        assert re.search(r"LessThan\(\w*pickup_datetime,2024-06-01", filters, re.I), filters
+
+
+def test_column_counts_need_no_data(spark, tables):
+    assert "Scan parquet" not in plan_of(quality_queries.column_count_by_layout(spark, tables))

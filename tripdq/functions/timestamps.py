@@ -2,6 +2,7 @@
 
 All of them are built-in Spark expressions, so they stay inside whole-stage code generation,
 and trip times are kept as wall-clock ``TIMESTAMP_NTZ`` values, so no session time zone leaks in.
+Only batches that store zoned timestamps or epoch seconds are read in the session's time zone.
 """
 
 from __future__ import annotations
@@ -65,14 +66,14 @@ def ntz_literal(value: dt.date | dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def day_range(ts: str, day: dt.date) -> Column:
-    """``ts`` lies in ``[day 00:00, next day 00:00)``; NULL never qualifies.
+def day_range(ts: str, day: dt.date, last: dt.date | None = None) -> Column:
+    """``ts`` lies on ``day``, or between ``day`` and ``last``, both included; NULL never qualifies.
 
     A range on the raw column is pushed to the scan as two bounds, unlike a test on derived
     year, month and day parts.
     """
     c = F.col(ts)
-    return (c >= ntz_literal(day)) & (c < ntz_literal(day + dt.timedelta(days=1)))
+    return (c >= ntz_literal(day)) & (c < ntz_literal((last or day) + dt.timedelta(days=1)))
 
 
 def whole_seconds(ts: str | Column, zone: str | None = None) -> Column:

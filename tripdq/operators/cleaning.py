@@ -166,11 +166,14 @@ def cleaned_columns(df: DataFrame, layout: Layout, zone: str | None = None) -> t
     return columns, keep
 
 
-def clean_layout(df: DataFrame, layout: Layout | None = None, day=None, zone: str | None = None) -> DataFrame:
+def clean_layout(
+    df: DataFrame, layout: Layout | None = None, day=None, zone: str | None = None, last: dt.date | None = None
+) -> DataFrame:
     """Clean a batch of ``layout`` (detected from the columns when not given).
 
     ``day`` keeps one pickup day: a date, or ``(year, month, day)`` parts where any empty part
-    means no filter. ``zone`` reads wall-clock times as local time for the duration only.
+    means no filter. With ``last`` too, all pickup days from ``day`` to ``last`` are kept.
+    ``zone`` reads wall-clock times as local time for the duration only.
 
     The result equals applying the steps above in order, but is built as one day filter on the
     raw pickup column (pushed to the scan), one projection and one row filter.
@@ -182,7 +185,7 @@ def clean_layout(df: DataFrame, layout: Layout | None = None, day=None, zone: st
     if day is not None:
         if not isinstance(types[layout.pickup], TimestampNTZType):
             source = normalize_timestamps(df, (layout.pickup,))
-        source = source.where(day_range(layout.pickup, day))
+        source = source.where(day_range(layout.pickup, day, last))
     columns, keep = cleaned_columns(source, layout, zone)
     out = source.select(*columns)
     for predicate in keep:

@@ -78,6 +78,7 @@ def merge_latest(spark: SparkSession, table: str, location: str, updates: DataFr
     replaying rows already applied changes nothing. Only the contexts present in ``updates`` are
     read and rewritten (the table is partitioned by context). The merged rows are checkpointed
     to the shared checkpoint folder first, which cuts the lineage back to the table they replace.
+    Rows are dealt by context before the write, so a context gets files by its size, not by tasks.
     """
     keys = ("context", "batch_date", "metric")
     carry = ("value", "run_id", "run_ts")
@@ -88,7 +89,7 @@ def merge_latest(spark: SparkSession, table: str, location: str, updates: DataFr
     merged = latest_per_key(current.unionByName(incoming), keys, ("run_ts", "run_id"), carry)
     merged = merged.select("batch_date", "metric", *carry, "context").checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "context").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("context")
         .parquet(location)

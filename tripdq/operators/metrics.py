@@ -9,6 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from tripdq.functions.values import resolve_name
 from tripdq.sources.layouts import DATE_KEYS, Layout
@@ -108,14 +118,27 @@ def column_profile(df: DataFrame, columns: list[str], by: tuple[str, ...] | list
     return grouped.select(*by, F.col("__rows").alias("rows"), F.inline(F.array(*rows)))
 
 
+def _tagged_text(field: StructField) -> Column:
+    """A value as text that starts with its length, so that joined values stay apart; NULL is ``-``."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        c = c + F.lit(0).cast(field.dataType)  # turns -0.0 into 0.0, its equal
+    text = F.hex(c) if isinstance(field.dataType, BinaryType) else c.cast("string")
+    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+
 def duplicate_rows(df: DataFrame, by: tuple[str, ...] | list[str] = DATE_KEYS) -> DataFrame:
     """Per group: rows, distinct rows and exact duplicate rows (copies beyond the first).
 
     Rows are compared on every column, NULLs equal. Identical rows are first counted together,
     which Spark combines map-side, so even a row repeated millions of times reaches the shuffle
-    once per task.
+    once per task. Only the group and a 256-bit digest of the row are shuffled, not the row;
+    columns of nested types are compared as they are.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType, VariantType))]
+    flat = [f for f in df.schema.fields if f.name not in nested]
+    row = df.select(*by, *[c for c in nested if c not in by], F.unhex(F.sha2(F.concat(*map(_tagged_text, flat)), 256)).alias("__digest"))
+    copies = row.groupBy(*row.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per_group = copies.groupBy(*by).agg(
         F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -221,11 +244,9 @@ def share_drift(
         F.coalesce(F.col("c.n"), F.lit(0)).alias("n"),
         F.coalesce(F.col("b.base_n"), F.lit(0)).alias("base_n"),
     )
-    days = counts.select(day).distinct()
-    joined = joined.join(days, on=day, how="left_semi")
     totals = joined.groupBy(day).agg(
         F.sum("n").alias("rows"), F.sum("base_n").alias("baseline_rows"), F.count_if(F.col("n") > 0).alias("categories")
-    )
+    ).where(F.col("rows") > 0)
     s = F.greatest(F.col("n") / F.col("rows"), F.lit(floor))
     b = F.greatest(F.col("base_n") / F.col("baseline_rows"), F.lit(floor))
     terms = joined.join(totals, on=day).select(

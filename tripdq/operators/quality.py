@@ -363,7 +363,11 @@ def evaluate_suite(
     """
     by = list(by)
     plan = plan_suite(df.schema, suite)
-    aggregated = df.groupBy(*by).agg(*[c.alias(n) for n, c in plan.aggregates.items()])
+    if not by and all(check.rule_type == COLUMN_COUNT for check in plan.suite):
+        # The schema alone answers these checks, so no row is read.
+        aggregated = df.sparkSession.range(1).select()
+    else:
+        aggregated = df.groupBy(*by).agg(*[c.alias(n) for n, c in plan.aggregates.items()])
     if expected is not None:
         aggregated = expected.select(*by).join(aggregated, on=by, how="left")
         aggregated = aggregated.fillna(0, subset=plan.counters)

@@ -38,12 +38,23 @@ def clean_batch(spark: SparkSession, tables_dir: str, layout: str, day=None) ->
     return clean_layout(raw_batch(spark, tables_dir, layout), layout_named(layout), day)
 
 
+def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
+    """The first and last day of a month."""
+    following = dt.date(year + month // 12, month % 12 + 1, 1)
+    return dt.date(year, month, 1), following - dt.timedelta(days=1)
+
+
+def clean_month(spark: SparkSession, tables_dir: str, layout: str, year_month: tuple[int, int]) -> DataFrame:
+    """The cleaned trips of ``layout`` picked up in one month; the scan skips other months."""
+    first, last = month_bounds(*year_month)
+    return clean_layout(raw_batch(spark, tables_dir, layout), layout_named(layout), first, last=last)
+
+
 def month_days(spark: SparkSession, year: int, month: int) -> DataFrame:
     """One row per calendar day of a month: ``year, month, day`` as INT and ``batch_date``."""
-    first = dt.date(year, month, 1)
-    following = dt.date(year + month // 12, month % 12 + 1, 1)
+    first, last = month_bounds(year, month)
     return (
-        spark.range((following - first).days)
+        spark.range((last - first).days + 1)
         .select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("batch_date"))
         .select(
             F.year("batch_date").cast("int").alias("year"),

@@ -31,6 +31,7 @@ from tripdq.plans.common import (
     DEFAULT_DAY,
     LAYOUT_NAMES,
     clean_batch,
+    clean_month,
     month_days,
     raw_batch,
 )
@@ -123,7 +124,7 @@ def default_suite_all_layouts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def default_suite_for_month(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
     """The default suite for every day of the batch month; a day without trips still fails."""
-    clean = clean_batch(spark, tables_dir, "yellow")
+    clean = clean_month(spark, tables_dir, "yellow", year_month)
     days = month_days(spark, *year_month).select(*DATE_KEYS)
     return Q.evaluate_suite(clean, Q.DEFAULT_SUITE, DATE_KEYS, expected=days)
 
@@ -243,7 +244,7 @@ def row_count_by_layout_and_day(spark: SparkSession, tables_dir: str) -> DataFra
 
 def yellow_daily_metrics(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
     """The four monitored metrics of cleaned yellow trips per day of the batch month, long layout."""
-    clean = clean_batch(spark, tables_dir, "yellow")
+    clean = clean_month(spark, tables_dir, "yellow", year_month)
     days = month_days(spark, *year_month)
     return daily_metrics_long(clean, days, LAYOUTS_BY_NAME["yellow"]).select(
         F.lit("yellow_tripdata").alias("context"), F.lit("yellow").alias("layout"), "batch_date", "metric", "value"
@@ -340,10 +341,9 @@ REPORTER_COLUMNS = {"yellow": "VendorID", "green": "VendorID", "fhvh": "hvfhs_li
 def reporter_share_drift(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
     """Per layout and day of the batch month, drift of the vendors' or licensees' trip shares
     against the previous seven days (population stability index)."""
-    year, month = year_month
     parts = []
     for name, column in REPORTER_COLUMNS.items():
-        clean = clean_batch(spark, tables_dir, name).where((F.col("year") == year) & (F.col("month") == month))
+        clean = clean_month(spark, tables_dir, name, year_month)
         dated = clean.select(F.make_date("year", "month", "day").alias("batch_date"), F.col(column).cast("string").alias("reporter"))
         parts.append(share_drift(dated, "reporter").select(F.lit(name).alias("layout"), "*"))
     return reduce(DataFrame.unionByName, parts)
