@@ -123,3 +123,12 @@ def test_running_counts_of_an_empty_landing_folder_are_empty(spark, tables):
     logged = S.running_aggregates(stream, list(DATE_KEYS), {"trips": F.count(F.lit(1))}, f"{root}/log", f"{root}/ck")
     got = S.latest_state(spark, f"{root}/log", list(DATE_KEYS), ["trips"], logged)
     assert got.count() == 0 and got.columns == [*DATE_KEYS, "trips"]
+
+
+def test_files_of_a_day_do_not_grow_with_tasks(spark, tables):
+    landing, root = fresh_folder(spark, "many-files"), fresh_folder(spark, "few-files")
+    raw = raw_batch(spark, tables, "yellow").where(F.dayofmonth(YELLOW.pickup) <= 3)
+    raw.repartition(12).write.parquet(f"{landing}/batch")
+    schema = S.ingest_incremental(spark, f"{landing}/*", YELLOW, raw.schema, f"{root}/sink", f"{root}/ck")
+    files = S.read_ingested(spark, f"{root}/sink", schema).select(*DATE_KEYS, F.input_file_name()).distinct()
+    assert files.count() == files.select(*DATE_KEYS).distinct().count()

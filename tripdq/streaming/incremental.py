@@ -69,11 +69,13 @@ def ingest_incremental(
 ) -> StructType:
     """Clean the new files of ``folder`` and append them to ``sink``, partitioned by date keys.
 
+    Rows are dealt by day before the write, large days over several tasks, so that the number of
+    files follows the size of a day and not the number of tasks.
     Returns the schema of the cleaned rows.
     """
     cleaned = clean_stream(read_stream(spark, folder, schema, file_glob, max_files_per_trigger), layout)
     query = (
-        cleaned.writeStream.format("parquet")
+        cleaned.hint("rebalance", *DATE_KEYS).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(*DATE_KEYS)
         .outputMode("append")
@@ -89,10 +91,10 @@ def read_ingested(spark: SparkSession, sink: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
 
 
-def _log_updates(log: str, transform: Callable[[DataFrame], DataFrame] | None):
+def _log_updates(log: str, transform: Callable[[DataFrame], DataFrame] | None, files: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        rows.write.parquet(f"{log}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        rows.repartition(files).write.parquet(f"{log}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -104,17 +106,18 @@ def running_aggregates(
     log: str,
     checkpoint: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    files_per_batch: int = 2,
 ) -> StructType:
     """Maintain ``aggregates`` per ``keys`` over ``stream``, logging each micro-batch's updates.
 
-    ``transform`` reshapes the updated groups before they are logged. Returns the schema of the
-    logged rows.
+    ``transform`` reshapes the updated groups before they are logged, in ``files_per_batch`` files
+    for each micro-batch. Returns the schema of the logged rows.
     """
     agg = stream.groupBy(*keys).agg(*[c.alias(n) for n, c in aggregates.items()])
     logged = transform(agg) if transform else agg
     query = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_log_updates(log, transform))
+        .foreachBatch(_log_updates(log, transform, files_per_batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
