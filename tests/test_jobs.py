@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdq.plans.common import batch_path, clean_batch
-from tripdq.plans.job import run_from_arguments, run_job
+from tripdq.plans.common import batch_path, clean_batch, raw_batch
+from tripdq.plans.job import anomalies_of_runs, run_from_arguments, run_job
 from tripdq.session import fresh_database, fresh_folder
 from tripdq.sources import tables as T
-from tripdq.sources.layouts import YELLOW
+from tripdq.sources.layouts import GREEN, YELLOW
 
 MAY1, MAY2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
 
@@ -146,3 +148,38 @@ def test_a_table_of_another_layout_is_never_written(spark, tables, workspace):
             run_job(spark, batch_path(tables, "green"), root, db, table=table, day=MAY1)
     assert spark.table(report.table).count() == before
     assert spark.read.parquet(report.results_path).count() == 6
+
+
+def shifted(df, layout, days):
+    """The trips of ``df`` moved by ``days`` days."""
+    later = {c: F.col(c) + F.expr(f"INTERVAL '{days}' DAY") for c in (layout.pickup, layout.dropoff)}
+    return df.withColumns(later)
+
+
+def test_month_run_leaves_days_that_it_lacks(spark, tables, workspace):
+    root, db = workspace
+    source = batch_path(tables, "yellow")
+    # Trips made up for this test: those of May 1, moved to a year that the batch lacks.
+    moved = shifted(raw_batch(spark, tables, "yellow").where(F.to_date(YELLOW.pickup) == MAY1), YELLOW, 366)
+    moved.write.parquet(f"{root}/moved")
+    other = dt.date(2025, 5, 2)
+    run_job(spark, f"{root}/moved", root, db, day=other)
+    report = run_job(spark, source, root, db, day=None, mode=T.REPLACE_DAYS)
+    kept = T.read_published(spark, report.table, other).count()
+    assert kept == clean_batch(spark, tables, "yellow", MAY1).count() > 0
+    assert spark.table(report.table).count() == kept + clean_batch(spark, tables, "yellow").count()
+
+
+def test_a_planted_day_is_the_only_anomaly_of_the_job_runs(spark, tables, workspace):
+    root, db = workspace
+    # Made up for this test: four equal days of trips, but yellow's last day comes three times.
+    for layout, last_copies in ((YELLOW, 3), (GREEN, 1)):
+        day = raw_batch(spark, tables, layout.name).where(F.to_date(layout.pickup) == MAY1)
+        moved = [shifted(day, layout, i) for i in (0, 1, 2, *[3] * last_copies)]
+        reduce(DataFrame.unionByName, moved).write.parquet(f"{root}/{layout.name}")
+        for i in range(4):
+            run_job(spark, f"{root}/{layout.name}", root, db, day=MAY1 + dt.timedelta(days=i))
+    judged = anomalies_of_runs(spark, root, min_history=3).cache()
+    flagged = judged.where("is_anomaly").select("layout", "metric", "batch_date").collect()
+    assert [tuple(r) for r in flagged] == [("yellow", "row_count", dt.date(2024, 5, 4))]
+    assert judged.where("layout = 'green' AND is_anomaly = false").count() > 0

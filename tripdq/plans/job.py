@@ -24,7 +24,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tripdq.operators import anomalies as A
 from tripdq.operators import history as H
 from tripdq.operators import quality as Q
 from tripdq.operators.cleaning import as_day, clean_layout
@@ -34,6 +36,14 @@ from tripdq.sources.scan import scan_parquet
 
 DEFAULT_CONTEXT = "default_context"
 
+# What each run stores of its quality results, besides its context and run id.
+RESULTS_SCHEMA = StructType()
+for _name, _type in {
+    "layout": "string", "table_name": "string", "year": "integer", "month": "integer", "day": "integer", "kind": "string",
+    "rule_type": "string", "column_name": "string", "value": "double", "outcome": "string", "reason": "string",
+}.items():
+    RESULTS_SCHEMA.add(_name, _type)
+
 
 @dataclass(frozen=True)
 class JobReport:
@@ -145,13 +155,27 @@ def run_job(
     written_days = None if day is None else ([(day.year, day.month, day.day)] if rows else [])
     T.write_partitioned(spark, batch, qualified, mode, written_days)
 
-    published = H.read_runs(spark, path, results.schema).where(
+    published = H.read_runs(spark, path, RESULTS_SCHEMA).where(
         (F.col("context") == context) & (F.col("run_id") == run_id)
     )
     failed = published.where((F.col("kind") == Q.RULE) & (F.col("outcome") == Q.FAILED)).count()
     return JobReport(layout.name, qualified, day, mode, run_id, snapshot, path, rows, failed)
 
 
+def anomalies_of_runs(spark: SparkSession, root: str, min_history: int = 7) -> DataFrame:
+    """Days whose metrics, as stored by one-day runs of the job under ``root``, depart from earlier days.
+
+    Each layout, table and metric of a context is a series of its own. Of several runs for the same
+    day, the one with the greatest run id counts. Whole-batch runs have no day and are left out.
+    A day is judged once ``min_history`` earlier ones are known.
+    """
+    runs = H.read_runs(spark, results_path(root), RESULTS_SCHEMA)
+    history = H.results_to_history(runs).where(F.col("batch_date").isNotNull())
+    keys = ("context", "layout", "table_name", "metric")
+    latest = H.latest_per_key(history, (*keys, "batch_date"), ("run_id",), ("value",))
+    return A.detect_anomalies(latest, keys, min_history=min_history)
+
+
 def run_from_arguments(spark: SparkSession, args: dict, root: str, database: str, mode: str | None = None) -> JobReport:
     """Run the job from command-line style arguments ``PREFIX``, ``TABLE_NAME``, ``YEAR``,
     ``MONTH``, ``DAY`` and optionally ``MODE``.

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tripdq.functions.timestamps import ntz_literal
 from tripdq.operators import cleaning as C
-from tripdq.plans.common import DEFAULT_DAY, batch_path, clean_batch, raw_batch
-from tripdq.plans.job import JobReport, report_frame, run_from_arguments, run_job
+from tripdq.plans.common import DEFAULT_DAY, batch_path, clean_batch, month_bounds, raw_batch
+from tripdq.plans.job import JobReport, anomalies_of_runs, report_frame, run_from_arguments, run_job
 from tripdq.session import fresh_database, fresh_folder
 from tripdq.sources import tables as T
 from tripdq.sources.layouts import DATE_KEYS, YELLOW, layout_named
@@ -97,18 +97,30 @@ def all_layouts_day_report(spark: SparkSession, tables_dir: str, day: dt.date =
     return report_frame(spark, reports).select("layout", "table_name", "rows_published", "rules_failed")
 
 
+def _days_of_month(year: int, month: int) -> list[dt.date]:
+    first, last = month_bounds(year, month)
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 def backfill_month(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 5, rerun_day: int = 14) -> DataFrame:
     """Backfill a month one day per run, then rerun one day; returns the whole table."""
     root, db = _workspace(spark, "backfill")
     source = batch_path(tables_dir, "yellow")
-    first = dt.date(year, month, 1)
-    days = [first + dt.timedelta(days=i) for i in range(31) if (first + dt.timedelta(days=i)).month == month]
     report = None
-    for day in days + [dt.date(year, month, rerun_day)]:
+    for day in _days_of_month(year, month) + [dt.date(year, month, rerun_day)]:
         report = run_job(spark, source, root, db, day=day)
     return spark.table(report.table)
 
 
+def anomalies_from_job_runs(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 5) -> DataFrame:
+    """Run the job on green trips for each day of a month, then judge every day's stored quality
+    metrics against those of the days before it."""
+    root, db = _workspace(spark, "job-anomalies")
+    for day in _days_of_month(year, month):
+        run_job(spark, batch_path(tables_dir, "green"), root, db, day=day)
+    return anomalies_of_runs(spark, root)
+
+
 # Command-line style arguments of one job run: input, empty table name (the layout's default) and day.
 ENTRY_ARGUMENTS = {"TABLE_NAME": "", "YEAR": "2024", "MONTH": "05", "DAY": "9"}
 
