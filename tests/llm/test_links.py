@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tripdq.llm import jaccard
+from tripdq.llm import jaccard, vectors
 from tripdq.llm.components import connected_components
 from tripdq.llm.jaccard import least_agreements, similar_texts
 from tripdq.llm.vectors import near_duplicate_vectors
@@ -58,6 +58,29 @@ def test_vectors_match_brute_force(spark, window):
     assert {k: r["n_links"] for k, r in got.items()} == {k: sum(k in link for link in links) for k in want}
 
 
+def test_large_groups_of_distinct_near_copies_have_all_links(spark):
+    random_ = np.random.default_rng(5)
+    near = random_.standard_normal(16) + 0.01 * random_.standard_normal((6000, 16))
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(near)], "vec_id long, embedding array<double>, label int")
+    got = near_duplicate_vectors(docs).select("n_links", "component_id").distinct().collect()
+    assert [tuple(r) for r in got] == [(5999, 0)]
+
+
+def test_hashed_words_find_pairs_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "MOVE", 100)  # makes several hash bits the cheapest choice for few vectors
+    random_ = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first = unit(random_.standard_normal((2000, 64)))
+    across = random_.standard_normal((2000, 64))
+    across = unit(across - (across * first).sum(axis=1, keepdims=True) * first)
+    both = np.concatenate([first, 0.931 * first + np.sqrt(1 - 0.931**2) * across])
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(both)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r for r in near_duplicate_vectors(docs).collect()}
+    pairs = [got[i]["component_id"] == got[i + 2000]["component_id"] for i in range(2000)]
+    assert sum(pairs) >= 0.995 * len(pairs)
+    assert all(r["n_links"] <= 1 for r in got.values())
+
+
 def test_few_agreements_end_a_pair():
     least = least_agreements(0.8, 1e-4)
     assert least == sorted(least) and least[0] < 0.8 * jaccard.STEP and len(least) == 6

@@ -1,23 +1,30 @@
-"""Find near-duplicate embeddings by sorting them along random projections.
+"""Find near-duplicate embeddings by comparing those that fall on the same side of random planes.
 
-In every pass each vector gets a word of random hash bits (on which side of random planes it
-lies), vectors are put in the order of these words, and each is compared with its neighbours in
-that order. Close vectors share long prefixes, so they are neighbours in most passes; pairs found
-in any pass count.
+In every pass each vector gets a word of hash bits (on which side of random planes it lies), and all
+vectors of one label and word are compared with each other, however many they are. Two vectors at an
+angle t share a bit with probability 1 - t / pi, so the number of passes follows from the number of
+bits and the share of pairs that may be missed. Small labels need no bits and one pass: every pair is
+compared.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tripdq.llm.arrays import staged
 from tripdq.llm.components import connected_components
 
-BITS = 62
+#: Hash bits of a word at most.
+BITS = 30
+#: Moving a vector to a comparison takes about as long as this many comparisons.
+MOVE = 2_000
+#: Vectors compared with a whole tile at a time.
+STRIP = 256
 FOUND = "id long, root long, partners array<struct<id: long, size: long>>"
 FOUND_SCHEMA = pa.schema([("id", pa.int64()), ("root", pa.int64()), ("partners", pa.list_(pa.struct([("id", pa.int64()), ("size", pa.int64())])))])
 
@@ -54,14 +61,38 @@ def link_summary(classes: DataFrame, found: DataFrame) -> DataFrame:
         "id", (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, passes: int = 12, window: int = 1024, seed: int = 7,
+def passes_for(threshold: float, missed: float) -> dict[int, int]:
+    """How many passes each useful number of hash bits needs, so that a pair whose cosine is
+    ``threshold`` shares no word with probability ``missed`` at most."""
+    agree = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    shares = {bits: min(agree**bits, 1 - 1e-9) for bits in range(2, BITS + 1, 2)}
+    return {0: 1} | {bits: math.ceil(math.log(missed) / math.log1p(-share)) for bits, share in shares.items() if share > 0.02}
+
+
+def hash_words(matrix: np.ndarray, seed: int, number: int, bits: int) -> np.ndarray:
+    """The word of each row in one pass: its first bit is the highest."""
+    planes = np.random.default_rng([seed, number, matrix.shape[1]]).standard_normal((BITS, matrix.shape[1]))[:bits]
+    return ((matrix @ planes.T > 0) @ (1 << np.arange(bits)[::-1])).astype(np.int32)
+
+
+def by_length(table: pa.Table):
+    """Split a table by the length of its vectors ``v``: rows, and their vectors as a matrix."""
+    vectors = table["v"].combine_chunks()
+    lengths = vectors.value_lengths().to_numpy()
+    for n in np.unique(lengths):
+        at = pa.array(np.flatnonzero(lengths == n))
+        yield table.take(at), vectors.take(at).flatten().to_numpy().reshape(len(at), n)
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, missed: float = 0.001, window: int = 4096, seed: int = 7,
                            id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Link vectors of one label whose cosine, in double precision, is at least ``threshold``.
 
     Returns for every row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id reachable over links, its own included) and ``kept`` (whether that is its own).
-    In each pass a vector meets at least its ``window`` next neighbours. A group with more members
-    than that is still one component, but ``n_links`` counts only the links found.
+    A pair just at the threshold is missed with probability ``missed`` at most, a closer one less
+    often, whatever the sizes of the table and of its groups. Vectors that share a word are compared
+    in tiles of about ``window`` by ``window``, so the work for a group grows with its square.
 
     Rows without a label, and vectors that are NULL, empty, all zero or hold a NULL, NaN or infinite
     component, link with nothing; so do vectors of different length. Equal vectors are compared
@@ -72,56 +103,77 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, passes:
     # NaN compares greater than infinity.
     sound = (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = rows.filter(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
-    classes = staged(usable.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("size")), "vector-classes")
+    classes = staged(usable.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("size"))
+                     .withColumns({"key": F.monotonically_increasing_id(), "length": F.size("v")}), "vector-classes")
 
-    def project(batches):
+    def first_words(batches):
         for batch in batches:
-            table = pa.table(batch)
-            lengths = np.diff(table["v"].combine_chunks().offsets.to_numpy())
-            flat = table["v"].combine_chunks().flatten().to_numpy()
-            ends = np.cumsum(lengths)
-            for n in np.unique(lengths):
-                at = np.flatnonzero(lengths == n)
-                matrix = flat[(ends[at] - n)[:, None] + np.arange(n)]
-                own = table.take(pa.array(at))
-                for number in range(passes):
-                    planes = np.random.default_rng([seed, number, int(n)]).standard_normal((n, BITS))
-                    words = (matrix @ planes > 0) @ (1 << np.arange(BITS)[::-1])
-                    yield from own.append_column("run", pa.array(np.full(len(at), number, np.int32))).append_column("length", pa.array(np.full(len(at), n, np.int32))).append_column("word", pa.array(words)).to_batches()
-
-    words = classes.mapInArrow(project, "label string, v array<double>, id long, size long, run int, length int, word long")
-    keys = ["run", "label", "length", "word", "id"]
-    ordered = staged(words.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                     .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}), "projections")
-    # One row for each task that sorted: a few thousand at most.
-    counts = ordered.groupBy("part").agg(F.count("*").alias("n"))
-    before = counts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    chunk = F.floor((F.col("before") + F.col("place")) / window)
-    dealt = ordered.join(F.broadcast(before), "part").withColumn("own", chunk).withColumn("chunk", F.explode(F.array(F.col("own"), F.col("own") + 1)))
+            for own, matrix in by_length(pa.table(batch)):
+                yield from own.drop_columns("v").append_column("word", pa.array(hash_words(matrix, seed, 0, BITS))).to_batches()
+
+    # The words of the first pass tell how evenly planes divide a label, and so how many bits cost least.
+    passes = passes_for(threshold, missed)
+    choices = F.array(*[F.struct(F.lit(b).alias("bits"), F.lit(n).alias("passes")) for b, n in passes.items()])
+    crowds = (classes.select("label", "length", "v").mapInArrow(first_words, "label string, length int, word int")
+              .groupBy("label", "length", "word").agg(F.count("*").alias("n"))
+              .select("label", "length", "word", "n", F.inline(choices))
+              .groupBy("label", "length", "bits", "passes", F.floor(F.col("word") / F.pow(F.lit(2), BITS - F.col("bits"))).alias("word")).agg(F.sum("n").cast("double").alias("n")))
+    work = F.sum(F.col("n") * (F.col("n") / 2 + MOVE * F.ceil(F.col("n") / window))) * F.col("passes")
+    plans = (crowds.groupBy("label", "length", "bits", "passes").agg(work.alias("work"))
+             .groupBy("label", "length").agg(F.min_by("bits", "work").alias("bits")))
+
+    def all_words(batches):
+        for batch in batches:
+            for same, _ in by_length(pa.table(batch)):
+                plan = same["bits"].to_numpy()
+                for bits in np.unique(plan):
+                    own = same.take(pa.array(np.flatnonzero(plan == bits)))
+                    matrix = own["v"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
+                    words = np.stack([hash_words(matrix, seed, number, int(bits)) for number in range(passes[int(bits)])], axis=1)
+                    offsets = pa.array(np.arange(len(own) + 1, dtype=np.int32) * words.shape[1])
+                    yield from own.drop_columns("bits").append_column("words", pa.ListArray.from_arrays(offsets, pa.array(words.ravel()))).to_batches()
+
+    hashed = staged(classes.join(plans, ["label", "length"]).select("label", "length", "v", "key", "id", "size", "bits")
+                    .mapInArrow(all_words, "label string, length int, v array<double>, key long, id long, size long, words array<int>"), "vector-words")
+    place = ["label", "length", "run", "word"]
+    # At most one row for every ``window`` vectors of a pass.
+    crowded = (hashed.select("label", "length", F.posexplode("words").alias("run", "word")).groupBy(*place).agg(F.count("*").alias("n"))
+               .filter(F.col("n") > window).select(*place, F.ceil(F.col("n") / window).cast("int").alias("blocks")))
+    dealt = (hashed.select("*", F.posexplode("words").alias("run", "word")).join(F.broadcast(crowded), place, "left")
+             .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
 
     def compare(table: pa.Table) -> pa.Table:
-        found = []
-        groups = table.select(["run", "label", "length"]).append_column("i", pa.array(np.arange(len(table)))).group_by(["run", "label", "length"]).aggregate([("i", "list")])
-        ids, sizes, own = table["id"].to_numpy(), table["size"].to_numpy(), table["own"].to_numpy() == table["chunk"].to_numpy()
-        vectors = table["v"].combine_chunks()
-        for at in groups["i_list"]:
-            at = at.values.to_numpy()
-            if len(at) > 1 and own[at].any():
-                matrix = vectors.take(pa.array(at)).flatten().to_numpy().reshape(len(at), -1)
-                matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-                matrix /= np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
-                new = np.flatnonzero(own[at])
-                a, b = np.nonzero(matrix[new] @ matrix.T >= threshold)
-                a = new[a]
-                once = (a < b) | ~own[at][b]
-                once &= a != b
-                if once.any():
-                    found.append(partner_rows(ids[at], sizes[at], a[once], b[once]))
-        return pa.concat_tables(found) if found else FOUND_SCHEMA.empty_table()
-
-    found = staged(dealt.groupBy("chunk").applyInArrow(compare, FOUND), "vector-links")
-    linked = link_summary(classes.select("id", "size"), found)
-    linked = classes.select("id", F.col("label").alias("l"), F.col("v").alias("w")).join(linked, "id")
+        run, low, high = (table[c][0].as_py() for c in ("run", "low", "high"))
+        block, ids, sizes = (table[c].to_numpy() for c in ("block", "id", "size"))
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        matrix = table["v"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+        matrix /= np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
+        words = table["words"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        links, group = np.zeros(len(table), np.int64), np.arange(len(table))
+        for start in range(0, len(left), STRIP):
+            own, others = left[start : start + STRIP], right[start:] if low == high else right
+            a, b = np.nonzero(matrix[own] @ matrix[others].T >= threshold)
+            a, b = own[a], others[b]
+            if low == high:
+                a, b = a[a < b], b[a < b]
+            for earlier in range(run):  # a pair counts in the first pass that compares it
+                new = words[a, earlier] != words[b, earlier]
+                a, b = a[new], b[new]
+            links += np.bincount(a, sizes[b], len(links)).astype(np.int64) + np.bincount(b, sizes[a], len(links)).astype(np.int64)
+            a, b = group[a], group[b]
+            if (a != b).any():
+                group = smallest_reachable(np.arange(len(group)), a[a != b], b[a != b])[group]
+        linked = np.flatnonzero(links)
+        return pa.table({"key": table["key"].to_numpy()[linked], "id": ids[linked], "root": ids[group[linked]], "links": links[linked]})
+
+    found = staged(dealt.groupBy(*place, "low", "high").applyInArrow(compare, "key long, id long, root long, links long"), "vector-links")
+    roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    linked = classes.select("key", "id", "size", F.col("label").alias("l"), F.col("v").alias("w")).join(
+        found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left").join(roots, "id", "left")
     return rows.join(linked, (rows.label == linked.l) & (rows.v == linked.w), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))
+        "vec_id", F.coalesce(F.coalesce("links", F.lit(0)) + F.col("size") - 1, F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "id", "vec_id").alias("component_id"),
+        F.coalesce(F.coalesce("component_id", "id") == F.col("vec_id"), F.lit(True)).alias("kept"))
