@@ -69,10 +69,15 @@ def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def toxic_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of documents that people labelled toxic."""
+    return table(spark, tables_dir, "labels").filter("toxic = 1").select("doc_id")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's perplexity, its language's threshold and whether it is kept."""
+    """Every document's perplexity and toxicity, its language's thresholds and whether it is kept."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
-    return quality.judge_quality(docs, trusted_ids(spark, tables_dir)).drop("text")
+    return quality.judge_quality(docs, trusted_ids(spark, tables_dir), toxic_ids(spark, tables_dir)).drop("text")
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
