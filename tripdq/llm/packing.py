@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Lengths up to this are told apart exactly; longer ones in steps of under 1 / this.
+#: Lengths up to this are told apart exactly; longer ones in steps of at most 2 / this of the length.
 FINE = 256
 #: Rows that one task numbers; larger buckets are dealt over several tasks.
 SHARD_ROWS = 50_000
@@ -57,7 +57,8 @@ def pack(docs: DataFrame, length_col: str, id_col: str = "doc_id", buckets: int
 
     ``padded_length`` times the rows of a batch stays within ``token_budget``; a longer document
     forms a batch of its own. NULL and negative lengths count as 0. Each bucket leaves at most one
-    unfilled batch for every SHARD_ROWS rows. An empty table gives no rows. Columns of the added
+    unfilled batch for every SHARD_ROWS rows. Boundaries above FINE lie on a grid, so all rows padded to
+    their bucket's length take at most 2 / FINE (0.8 %) more tokens than with the best boundaries. An empty table gives no rows. Columns of the added
     names are replaced.
     """
     added = ["bucket", "padded_length", "batch_id", "batch_slot"]
