@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdq.llm import exact_dedup, jaccard, packing, passages, pieces, quality, substrings, token_files, tokens, vectors
+from tripdq.llm import alignment, exact_dedup, jaccard, packing, passages, pieces, quality, substrings, token_files, tokens, vectors, warc
 from tripdq.llm.arrays import staged
 from tripdq.session import fresh_folder
 
@@ -17,6 +17,8 @@ END_ID = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: The SentencePiece model's file in the same folder.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: The byte-level tokenizer's file in the same folder.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +95,18 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids."""
     return pieces.encode_pieces(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how its byte-level tokens and its SentencePiece pieces go together."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.alignment_report(table(spark, tables_dir, "documents"), os.path.join(folder, BYTE_TOKENIZER), os.path.join(folder, PIECE_MODEL))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and tell what record each page got."""
+    path = fresh_folder(spark, "archives")
+    warc.write_warc(table(spark, tables_dir, "pages"), path)
+    page = lambda urn: F.regexp_extract(urn, r"(-?\d+)>$", 1).try_cast("long")
+    return warc.read_warc(spark, path, payloads=False).filter("problem IS NULL").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
