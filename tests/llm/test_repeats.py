@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tripdq.llm import fingerprints
@@ -76,6 +77,17 @@ def test_substrings_match_brute_force(spark, seed, width):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got.collect()} == cut_bytes(rows, width)
 
 
+def test_answers_match_a_plain_count_over_many_blocks(spark):
+    pick = np.random.default_rng(3)
+    lists = [np.unique(pick.integers(0, 4_000, pick.integers(0, 60), np.uint64)) for _ in range(120)]
+    asked = spark.createDataFrame([(0, i, x.tobytes()) for i, x in enumerate(lists)], fingerprints.QUERIES)
+    found = lambda answers: {r["block"]: np.unpackbits(np.frombuffer(r["found"], np.uint8), count=len(lists[r["block"]])).tolist() for r in answers.collect()}
+    counts = Counter(v for x in lists for v in x.tolist())
+    assert found(fingerprints.in_several_blocks(asked, exact=True)) == {i: [counts[v] > 1 for v in x.tolist()] for i, x in enumerate(lists)}
+    marked = {v >> 1 for v in counts if v & 1}
+    assert found(fingerprints.marked_anywhere(asked)) == {i: [v >> 1 in marked for v in x.tolist()] for i, x in enumerate(lists)}
+
+
 def test_cover_has_every_difference():
     assert {(int(a) - int(b)) % COVER_PERIOD for a in COVER for b in COVER} == set(range(COVER_PERIOD))
 

@@ -104,12 +104,17 @@ def questions(block: int, values: np.ndarray, shards: int, exact: bool) -> pa.Ta
     return pa.table([[s for s, _ in pieces], [block] * len(pieces), [p for _, p in pieces]], schema=QUERY_SCHEMA)
 
 
+def _split_like(lists: list[np.ndarray], answers: np.ndarray) -> list[np.ndarray]:
+    """Answers to all values of ``lists`` end to end, cut where each list ends."""
+    return np.split(answers, np.cumsum([len(x) for x in lists])[:-1])
+
+
 def in_several_blocks(asked: DataFrame, exact: bool) -> DataFrame:
     """Answer every question with a bit for each value: does another block have it too?"""
 
     def repeated(lists: list[np.ndarray]) -> list[np.ndarray]:
-        values, counts = np.unique(np.concatenate(lists), return_counts=True)
-        return [np.isin(x, values[counts > 1]) for x in lists]
+        _, which, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+        return _split_like(lists, (counts > 1)[which])
 
     return _answers(asked, np.uint64 if exact else np.uint32, repeated)
 
@@ -118,9 +123,11 @@ def marked_anywhere(asked: DataFrame) -> DataFrame:
     """Answer with a bit for each value: has any block sent it with its lowest bit set?"""
 
     def marked(lists: list[np.ndarray]) -> list[np.ndarray]:
-        values = np.concatenate(lists)
-        values = np.unique(values[values & np.uint64(1) == 1] >> np.uint64(1))
-        return [np.isin(x >> np.uint64(1), values) for x in lists]
+        sent = np.concatenate(lists)
+        values, which = np.unique(sent >> np.uint64(1), return_inverse=True)
+        found = np.zeros(len(values), bool)
+        found[which[sent & np.uint64(1) == 1]] = True
+        return _split_like(lists, found[which])
 
     return _answers(asked, np.uint64, marked)
 
