@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from tripdq.llm.arrays import staged, texts, utf8
 from tripdq.llm.tokens import pieces_of
 
-#: Stretches whose ids a worker process gathers before it forgets older ones; about 250 bytes each.
-KNOWN_STRETCHES = 300_000
+#: Bytes of text that are aligned together, and stretches that are encoded at a time.
+CHUNK, AT_ONCE = 3 << 20, 5_000
+#: Stretches whose ids a worker process gathers before it forgets older ones; about 300 bytes each.
+KNOWN_STRETCHES = 100_000
 #: Bytes of visible ASCII characters.
 VISIBLE = (np.arange(256) > 32) & (np.arange(256) < 127)
 #: The first byte of the letters U+00C0 to U+00FF in UTF-8.
@@ -73,11 +75,13 @@ class TokenizerPair:
         recent, older = self.recent, self.older
         known = [recent.get(s) or older.get(s) for s in stretches]
         places = [i for i, ids in enumerate(known) if ids is None]
-        words = [stretches[i].decode(errors="replace") for i in places]
-        found_a = self.a.encode_batch_fast(words, add_special_tokens=False)
-        found_b = self.b.encode([w[1:] for w in words], num_threads=1)  # B puts the space back
-        for i, a, b in zip(places, found_a, found_b):
-            known[i] = array("I", a.ids).tobytes(), array("I", b).tobytes()
+        for start in range(0, len(places), AT_ONCE):
+            fresh = places[start : start + AT_ONCE]
+            words = [stretches[i].decode(errors="replace") for i in fresh]
+            found_a = self.a.encode_batch_fast(words, add_special_tokens=False)
+            found_b = self.b.encode([w[1:] for w in words], num_threads=1)  # B puts the space back
+            for i, a, b in zip(fresh, found_a, found_b):
+                known[i] = array("I", a.ids).tobytes(), array("I", b).tobytes()
         recent.update((s, ids) for s, ids in zip(stretches, known) if len(s) <= 64)
         if len(recent) > KNOWN_STRETCHES:  # stretches not met again until the next turn are forgotten
             self.recent, self.older = {}, recent
@@ -199,7 +203,7 @@ def summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _chunks(batches, tokenizer_file: str, piece_file: str):
     """The rows of ``batches`` in parts of a few megabytes, each with its aligned texts."""
     for batch in batches:
-        for part in pieces_of(batch, "text"):
+        for part in pieces_of(batch, "text", CHUNK):
             yield part, AlignedTexts(part.column("text"), tokenizer_pair(tokenizer_file, piece_file))
 
 

@@ -68,10 +68,10 @@ def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.
     return ids, before[np.searchsorted(cuts, starts)]
 
 
-def pieces_of(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch of rows so that each part holds about CHUNK bytes of text, or one longer row."""
+def pieces_of(batch: pa.RecordBatch, text_col: str, chunk: int = CHUNK) -> Iterator[pa.RecordBatch]:
+    """Cut a batch of rows so that each part holds about ``chunk`` bytes of text, or one longer row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // CHUNK
+    part = np.cumsum(sizes) // chunk
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
