@@ -242,3 +242,16 @@ def test_a_rule_set_without_a_layout_is_an_error():
 
     with pytest.raises(ValueError, match="bikes_basic"):
         layout_of_ruleset("bikes_basic")
+
+
+def test_steps_and_whole_cleaning_treat_odd_values_alike(spark, odd_tables):
+    # Values made up for this test: too large for INT, missing, and NaN.
+    changed = {"payment_type": "IF(VendorID = 1, 3000000000, payment_type)", "RatecodeID": "IF(VendorID = 2, NULL, -5000000000)", "fare_amount": "IF(VendorID = 1, DOUBLE('NaN'), fare_amount)"}
+    batch = raw_batch(spark, odd_tables, "yellow").withColumns({c: F.expr(e) for c, e in changed.items()}).withColumnRenamed("Airport_fee", "AIRPORT_FEE")
+    steps = C.floor_values(C.prepare(batch, YELLOW, fill=True), YELLOW.floor_columns)
+    steps = C.filter_positive(C.add_duration(C.filter_range(steps, "fare_amount", *YELLOW.fare_range), YELLOW.pickup, YELLOW.dropoff))
+    whole = C.clean_layout(batch, YELLOW)
+    assert steps.schema.simpleString() == whole.schema.simpleString()
+    assert steps.exceptAll(whole).isEmpty() and whole.exceptAll(steps).isEmpty()
+    assert whole.where("VendorID = 1").select("payment_type", "fare_amount").distinct().collect() == [(None, 0.0)]
+    assert whole.where("VendorID = 2").select("RatecodeID").distinct().collect() == [(1,)]

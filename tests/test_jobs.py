@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdq.plans.common import batch_path, clean_batch, raw_batch
-from tripdq.plans.job import anomalies_of_runs, run_from_arguments, run_job
+from tripdq.plans.job import anomalies_of_runs, main, run_from_arguments, run_job
 from tripdq.session import fresh_database, fresh_folder
 from tripdq.sources import tables as T
 from tripdq.sources.layouts import GREEN, YELLOW
@@ -65,6 +65,18 @@ def test_rejected_arguments_write_nothing(spark, tables, workspace):
     assert spark.sql(f"SHOW TABLES IN {db}").count() == 0
 
 
+def test_command_line_creates_its_database_only_for_accepted_arguments(spark, tables, tmp_path):
+    root, database = tmp_path / "out", f"trips_{tmp_path.name.replace('-', '_')}"
+    given = ["--PREFIX", batch_path(tables, "green"), "--ROOT", str(root), "--DATABASE", database, "--YEAR", "2024", "--MONTH", "05"]
+    with pytest.raises(ValueError, match="yellow"):
+        main([*given, "--DAY", "1", "--TABLE_NAME", "yellow_tripdata"])
+    with pytest.raises(ValueError, match="write mode"):
+        main(given)
+    assert not root.exists() and not spark.catalog.databaseExists(database)
+    report = main([*given, "--DAY", "1"])
+    assert spark.table(report.table).count() == report.rows_published > 0
+
+
 def test_empty_batch_replaces_nothing(spark, tables, workspace):
     root, db = workspace
     table = f"{db}.yellow_tripdata"

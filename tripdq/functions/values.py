@@ -24,7 +24,7 @@ def conformed_columns(df: DataFrame, schema: StructType, keep_extra: bool) -> li
     Values that do not fit the declared type become NULL rather than failing the job.
     """
     current = {f.name: f.dataType for f in df.schema.fields}
-    declared = {f.name: f.dataType for f in schema.fields}
+    declared = {f.name.lower(): f.dataType for f in schema.fields}
 
     def cast_to(name: str, target) -> Column:
         if current[name] == target:
@@ -32,7 +32,7 @@ def conformed_columns(df: DataFrame, schema: StructType, keep_extra: bool) -> li
         return F.col(name).try_cast(target).alias(name)
 
     if keep_extra:
-        return [cast_to(n, declared[n]) if n in declared else F.col(n) for n in df.columns]
+        return [cast_to(n, declared[n.lower()]) if n.lower() in declared else F.col(n) for n in df.columns]
     cols = []
     for f in schema.fields:
         src = resolve_name(df.columns, f.name)

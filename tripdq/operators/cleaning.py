@@ -4,8 +4,8 @@ Every step is a narrow ``DataFrame -> DataFrame`` transformation (projections an
 only), so a whole cleaning chain runs in one stage without a shuffle, and the day filter and
 column pruning reach the Parquet scan.
 
-The taxi layouts (yellow, green) run: normalise times, conform types, add date keys, keep one
-day if asked, fill defaults, floor negative fare and total, keep fares in range, add the trip
+The taxi layouts (yellow, green) run: normalise times, keep one day if asked, fill defaults,
+conform types, add date keys, floor negative fare and total, keep fares in range, add the trip
 duration and drop trips whose duration is not positive. The order is part of the meaning:
 filling and flooring come before the range filter, so NULL and negative fares survive as 0.
 The for-hire layouts only get normalised times, date keys and the optional day filter.
@@ -63,9 +63,29 @@ def filter_day(df: DataFrame, ts: str, day) -> DataFrame:
     return df.where(day_range(ts, day))
 
 
+def _filled(c: Column, value, data_type) -> Column:
+    """NULL, and NaN in floating columns, become ``value``."""
+    if isinstance(data_type, (DoubleType, FloatType)):
+        c = F.nanvl(c, F.lit(None).cast(data_type))
+    return F.coalesce(c, F.lit(value).cast(data_type))
+
+
+def filled_columns(df: DataFrame, defaults: dict) -> dict[str, Column]:
+    """The columns named in ``defaults``, ignoring case, with missing values replaced."""
+    wanted = {name.lower(): value for name, value in defaults.items()}
+    absent = wanted.keys() - {name.lower() for name in df.columns}
+    if absent:
+        raise ValueError(f"columns to fill are missing from the batch: {sorted(absent)}")
+    return {f.name: _filled(F.col(f.name), wanted[f.name.lower()], f.dataType) for f in df.schema.fields if f.name.lower() in wanted}
+
+
 def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
-    """Replace NULL, and NaN in doubles, with a constant per column. Other columns are untouched."""
-    return df.fillna(defaults)
+    """Replace NULL, and NaN in doubles, with a constant per column. Other columns are untouched.
+
+    Fill before ``conform_types``: a value that does not fit its published type then stays NULL, so
+    that rules see it, and is not taken for a missing one.
+    """
+    return df.withColumns(filled_columns(df, defaults))
 
 
 def floor_values(df: DataFrame, cols: tuple[str, ...] | list[str], floor: float = 0.0) -> DataFrame:
@@ -94,58 +114,37 @@ def filter_positive(df: DataFrame, col: str = DURATION) -> DataFrame:
     return df.where(F.col(col) > F.lit(0))
 
 
-def prepare(df: DataFrame, layout: Layout, day=None) -> DataFrame:
-    """Normalise times, conform types, add date keys and apply the optional day filter."""
+def prepare(df: DataFrame, layout: Layout, day=None, fill: bool = False) -> DataFrame:
+    """Normalise times, apply the optional day filter, fill the layout's defaults if asked, conform
+    types and add date keys."""
     out = normalize_timestamps(df, (layout.pickup, layout.dropoff))
     out = filter_day(out, layout.pickup, day)
+    if fill:
+        out = fill_defaults(out, layout.defaults or {})
     out = conform_types(out, layout)
     return add_date_keys(out, layout.pickup)
 
 
-def fill_and_floor(df: DataFrame, layout: Layout) -> DataFrame:
-    """Fill the layout's defaults, then floor its money columns at zero."""
-    if layout.defaults is None:
-        return df
-    return floor_values(fill_defaults(df, layout.defaults), layout.floor_columns)
-
-
-def _filled(c: Column, value, data_type) -> Column:
-    """``fillna`` for one column: NULL, and NaN in floating columns, become ``value``."""
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return F.coalesce(F.nanvl(c, F.lit(None).cast(data_type)), F.lit(value).cast(data_type))
-    return F.coalesce(c, F.lit(value).cast(data_type))
-
-
 def cleaned_columns(df: DataFrame, layout: Layout, zone: str | None = None) -> tuple[list[Column], list[Column]]:
     """The cleaning chain as expressions: the output columns, and the predicates rows must pass.
 
-    Each column is normalised, cast to its published type, filled and floored in one
+    Each column is normalised, filled, cast to its published type and floored in one
     expression, so the whole chain is one projection and one filter for the optimizer.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     # Names are matched ignoring case, as Spark does; the batch's own spelling is kept.
     declared = {f.name.lower(): f.dataType for f in layout.declared_schema.fields}
-    defaults = {k.lower(): v for k, v in (layout.defaults or {}).items()}
+    filled = filled_columns(df, layout.defaults or {})
     floors = {c.lower() for c in layout.floor_columns}
-    missing = [c for c in defaults if c not in {n.lower() for n in types}]
-    if missing:
-        raise ValueError(f"columns to fill are missing from the batch: {missing}")
     exprs: dict[str, Column] = {}
     for name in df.columns:
         if name in (layout.pickup, layout.dropoff):
             exprs[name] = as_wall_clock(name, types[name]).alias(name)
             continue
-        c, data_type, key = F.col(name), types[name], name.lower()
-        target = declared.get(key, data_type)
-        misfit = F.lit(False)
-        if target != data_type:
-            # A value that does not fit stays NULL, so that rules see it; only missing ones are filled.
-            missing_value = c.isNull() | F.isnan(c) if isinstance(data_type, (DoubleType, FloatType)) else c.isNull()
-            misfit = c.try_cast(target).isNull() & ~missing_value
-            c, data_type = c.try_cast(target), target
-        if key in defaults:
-            filled = _filled(c, defaults[key], data_type)
-            c = filled if target == types[name] else F.when(~misfit, filled)
+        c, key = filled.get(name, F.col(name)), name.lower()
+        target = declared.get(key, types[name])
+        if target != types[name]:
+            c = c.try_cast(target)  # a value that does not fit becomes NULL, so that rules see it
         if key in floors:
             c = F.when(c < F.lit(0.0), F.lit(0.0)).otherwise(c)
         exprs[name] = c.alias(name)

@@ -53,7 +53,7 @@ def fhvh_trips_on_day(spark: SparkSession, tables_dir: str, day=("2024", "5", "2
 
 def _filled(spark: SparkSession, tables_dir: str, layout) -> DataFrame:
     df = C.normalize_timestamps(raw_batch(spark, tables_dir, layout.name), (layout.pickup, layout.dropoff))
-    return C.fill_defaults(C.conform_types(df, layout), layout.defaults)
+    return C.conform_types(C.fill_defaults(df, layout.defaults), layout)
 
 
 def yellow_filled(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,12 +112,14 @@ def run_job(
     context: str = DEFAULT_CONTEXT,
     run_id: str | None = None,
     suite=Q.DEFAULT_SUITE,
+    database_location: str | None = None,
 ) -> JobReport:
     """Run the job on the batch at ``source``, writing under the shared folder ``root``.
 
     ``day`` is a date or ``(year, month, day)`` parts (any empty part: the whole batch).
     ``mode`` is ``replace_days`` or ``append``; it defaults to ``replace_days`` only for a
-    one-day run. Tables are created in ``database`` if missing.
+    one-day run. Tables are created in ``database`` if missing, and with ``database_location`` the
+    database too. Nothing is created or written before all arguments have been checked.
     """
     if not source:
         raise ValueError("an input location is required")
@@ -134,6 +136,8 @@ def run_job(
         raise ValueError(f"write mode must be one of {T.WRITE_MODES}, got {mode!r}")
     owner, table_name = qualified.rsplit(".", 1)
     run_id = run_id or default_run_id(qualified, layout, source, day)
+    if database_location:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{database_location}'")
 
     snapshot = T.write_snapshot(clean_layout(raw, layout, day), root, layout.name)
     batch = spark.read.parquet(snapshot)
@@ -176,7 +180,9 @@ def anomalies_of_runs(spark: SparkSession, root: str, min_history: int = 7) -> D
     return A.detect_anomalies(latest, keys, min_history=min_history)
 
 
-def run_from_arguments(spark: SparkSession, args: dict, root: str, database: str, mode: str | None = None) -> JobReport:
+def run_from_arguments(
+    spark: SparkSession, args: dict, root: str, database: str, mode: str | None = None, database_location: str | None = None
+) -> JobReport:
     """Run the job from command-line style arguments ``PREFIX``, ``TABLE_NAME``, ``YEAR``,
     ``MONTH``, ``DAY`` and optionally ``MODE``.
 
@@ -189,7 +195,7 @@ def run_from_arguments(spark: SparkSession, args: dict, root: str, database: str
     day = as_day((args.get("YEAR"), args.get("MONTH"), args.get("DAY")))
     mode = mode or (args.get("MODE") or None)
     context = args.get("CONTEXT") or DEFAULT_CONTEXT
-    return run_job(spark, source, root, database, args.get("TABLE_NAME") or None, day, mode, context)
+    return run_job(spark, source, root, database, args.get("TABLE_NAME") or None, day, mode, context, database_location=database_location)
 
 
 ARGUMENTS = ("PREFIX", "TABLE_NAME", "YEAR", "MONTH", "DAY", "MODE", "ROOT", "DATABASE", "CONTEXT")
@@ -205,9 +211,8 @@ def main(argv: list[str] | None = None) -> JobReport:
     if not args["PREFIX"].strip() or not args["ROOT"] or not args["DATABASE"]:
         parser.error("--PREFIX (input location), --ROOT (shared output folder) and --DATABASE are required")
     spark = SparkSession.builder.appName("tripdq-job").getOrCreate()
-    root = args["ROOT"].rstrip("/")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {args['DATABASE']} LOCATION '{root}/{args['DATABASE']}.db'")
-    report = run_from_arguments(spark, args, args["ROOT"], args["DATABASE"])
+    location = f"{args['ROOT'].rstrip('/')}/{args['DATABASE']}.db"
+    report = run_from_arguments(spark, args, args["ROOT"], args["DATABASE"], database_location=location)
     print(report)
     return report
 

@@ -178,7 +178,7 @@ def evolve_with_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = _fresh_yellow_table(spark, "evolve")
     layout = layout_named("yellow")
     next_day = DEFAULT_DAY + dt.timedelta(days=1)
-    filled = C.fill_defaults(C.prepare(raw_batch(spark, tables_dir, "yellow"), layout, next_day), layout.defaults)
+    filled = C.prepare(raw_batch(spark, tables_dir, "yellow"), layout, next_day, fill=True)
     T.write_partitioned(spark, filled, table, T.REPLACE_DAYS)
     T.write_partitioned(spark, clean_batch(spark, tables_dir, "yellow", DEFAULT_DAY), table, T.REPLACE_DAYS)
     return spark.table(table)

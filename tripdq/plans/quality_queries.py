@@ -274,7 +274,7 @@ def cleaning_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for name in ("yellow", "green"):
         layout = LAYOUTS_BY_NAME[name]
-        staged = C.fill_and_floor(C.prepare(raw_batch(spark, tables_dir, name), layout), layout)
+        staged = C.floor_values(C.prepare(raw_batch(spark, tables_dir, name), layout, fill=True), layout.floor_columns)
         staged = C.add_duration(staged, layout.pickup, layout.dropoff)
         low, high = layout.fare_range
         fare_ok = F.coalesce(F.col(layout.fare_column).between(low, high), F.lit(False))
