@@ -12,6 +12,8 @@ one task over one series; a series grows by one row per batch day, never with th
   earlier ones, which a window cannot express, so each series is walked in order with
   ``applyInPandas``.
 * ``seasonal_baseline``: a per-weekday mean and deviation learned from a training period.
+* ``explain_deviations``: which part of the rows made a flagged day depart from its history.
+* ``lasting_shifts``: when a metric's level changed for good, which judging single days misses.
 * ``trend_season_model``: a linear trend plus weekday effects, fitted per series with built-in
   regression aggregates, with bounds from the spread of the training residuals.
 """
@@ -19,6 +21,7 @@ one task over one series; a series grows by one row per batch day, never with th
 from __future__ import annotations
 
 import math
+import statistics
 from collections import deque
 
 import pandas as pd
@@ -238,3 +241,71 @@ def trend_season_model(
         (v < F.col("lower")) | (v > F.col("upper"))
     )
     return out.withColumn("is_anomaly", flag).drop(*[c for c in out.columns if c.startswith("__")])
+
+
+def explain_deviations(rows: DataFrame, flagged: DataFrame, dimensions: dict[str, Column], day: str = "batch_date", lookback: int = 14) -> DataFrame:
+    """Split the deviation of flagged daily row counts by each of ``dimensions``.
+
+    ``flagged`` has ``day``, ``value``, ``mean`` and ``n_history`` as ``detect_anomalies`` gives them for counts of
+    ``rows`` per ``day``. Returns a row for each flagged day, dimension and member with rows on the day or
+    in its history: ``trips``, the ``expected`` mean of the history days, the ``difference`` and its
+    ``share`` of the whole deviation; a dimension's shares add up to 1. NULL is a member.
+
+    Rows are counted by day and member first, so only counts meet the flagged days.
+    """
+    members = F.inline(F.array(*[F.struct(F.lit(name).alias("dimension"), c.cast("string").alias("member")) for name, c in dimensions.items()]))
+    counts = rows.select(F.col(day).alias("__day"), members).groupBy("__day", "dimension", "member").agg(F.count(F.lit(1)).alias("n"))
+    days = flagged.select(day, "value", "mean", "n_history", F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("__back"))
+    days = days.withColumn("__day", F.date_sub(day, F.col("__back")))
+    own = F.coalesce(F.sum(F.when(F.col("__back") == 0, F.col("n"))), F.lit(0))
+    past = F.coalesce(F.sum(F.when(F.col("__back") > 0, F.col("n"))), F.lit(0))
+    parts = days.join(counts, "__day").groupBy(day, "dimension", "member", "value", "mean", "n_history").agg(own.alias("trips"), past.alias("past"))
+    parts = parts.withColumn("expected", F.col("past") / F.col("n_history")).withColumn("difference", F.col("trips") - F.col("expected"))
+    return parts.select(day, "dimension", "member", "trips", "expected", "difference", (F.col("difference") / (F.col("value") - F.col("mean"))).alias("share"))
+
+
+SHIFT_COLUMNS = "level double, spread double, rise double, fall double, shift string, shift_start date"
+
+
+def _walk_levels(order_by: str, value: str, learn: int, slack: float, limit: float, most: float):
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order_by, kind="stable").reset_index(drop=True)
+        learned, out, level = [], [], None
+        for date, v in zip(pdf[order_by], pdf[value].astype(float)):
+            if len(learned) < learn:
+                learned.append(v)
+                out.append((None,) * 6)
+                if len(learned) == learn:
+                    level = statistics.median(learned)
+                    spread = 1.4826 * statistics.median(abs(x - level) for x in learned)
+                    rise, fall, since = 0.0, 0.0, {}
+                continue
+            away = v - level
+            score = max(-most, min(most, away / spread)) if spread else math.copysign(most, away) if away else 0.0
+            rise, fall = max(0.0, rise + score - slack), max(0.0, fall - score - slack)
+            for name, total in (("up", rise), ("down", fall)):
+                since[name] = since.get(name) or date if total else None
+            shift = "up" if rise > limit else "down" if fall > limit else None
+            out.append((level, spread, rise, fall, shift, since[shift] if shift else None))
+            if shift:
+                learned = []
+        names = [c.split()[0] for c in SHIFT_COLUMNS.split(", ")]
+        return pd.concat([pdf, pd.DataFrame(out, columns=names, dtype=object)], axis=1)
+
+    return walk
+
+
+def lasting_shifts(
+    series: DataFrame, keys: tuple[str, ...] | list[str], order_by: str = "batch_date", value: str = "value",
+    learn: int = 28, slack: float = 1.0, limit: float = 5.0, most: float = 3.0,
+) -> DataFrame:
+    """Find and date lasting changes of each series' level with two cumulative sums.
+
+    The first ``learn`` values give ``level``, their median, and ``spread``, their scaled median deviation. Each later
+    value's distance from the level in spreads, held within ``most``, less ``slack`` is added to ``rise`` or ``fall``. When a sum exceeds ``limit``,
+    ``shift`` says ``up`` or ``down``, ``shift_start`` when the sum last left 0, and learning begins anew. One
+    outlier cannot exceed the limit. NULL and NaN values are left out.
+    """
+    known = series.where(F.col(value).isNotNull() & ~F.isnan(value))
+    schema = StructType([*known.schema.fields, *StructType.fromDDL(SHIFT_COLUMNS).fields])
+    return known.groupBy(*keys).applyInPandas(_walk_levels(order_by, value, learn, slack, limit, most), schema)

@@ -14,7 +14,7 @@ and ``description``.
 
 Semantics:
 
-* Column names resolve ignoring case. A column the batch lacks gives value NULL and reason
+* Column names resolve ignoring case. A column the batch lacks, or no column, gives value NULL and reason
   ``missing_column``; a rule on it fails, the other checks still run.
 * ``ColumnValues``: NULL and NaN violate. ``IsComplete``: only NULL violates. Both pass with a
   NULL value on a group without rows. Verdicts compare counts, never ratios.
@@ -247,7 +247,7 @@ class SuitePlan:
         structs = []
         for i, check in enumerate(self.suite):
             column = self.resolved[i]
-            missing = check.column is not None and column is None and check.rule_type != ROW_COUNT
+            missing = column is None and check.rule_type not in (ROW_COUNT, COLUMN_COUNT)
             value: Column
             verdict: Column | None = None
             if missing:
@@ -374,6 +374,32 @@ def evaluate_suite(
     return suite_rows(aggregated, plan, len(df.columns), by, details, ids)
 
 
+def rows_breaking(df: DataFrame, suite: tuple[Check, ...] | list[Check], keep: list[Column]) -> DataFrame:
+    """The rows of ``df`` that break row-level rules: one row for each rule and row that breaks it.
+
+    Returns ``ruleset``, ``rule_id`` and ``rule_name``, then the ``keep`` columns and ``value``, the offending number, NULL if
+    missing. All rules share one scan without a shuffle. Analyzers, rules on whole groups, rules
+    on columns that ``df`` lacks and ranges without both bounds list nothing.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    # The NULL keeps the type when no rule applies.
+    found = [F.lit(None).cast("struct<ruleset: string, rule_id: bigint, rule_name: string, value: double>")]
+    for check in suite:
+        column = resolve_name(df.columns, check.column) if check.column else None
+        ranged = check.rule_type == COLUMN_VALUES and check.low is not None and check.high is not None
+        if check.kind != RULE or column is None or not (ranged or check.rule_type == IS_COMPLETE):
+            continue
+        c = F.col(column)
+        broken = ~_in_range(c, check, isinstance(types[column], (DoubleType, FloatType))) if ranged else c.isNull()
+        labels = [F.lit(check.ruleset).cast("string").alias("ruleset"), F.lit(check.rule_id).cast("bigint").alias("rule_id"), F.lit(check.name).cast("string").alias("rule_name")]
+        found.append(F.when(broken, F.struct(*labels, (c if ranged else F.lit(None)).cast("double").alias("value"))))
+    broken_rules = F.explode(F.array_compact(F.array(*found))).alias("__rule")
+    names = [f"__keep{i}" for i in range(len(keep))]
+    rows = df.select(*[c.alias(n) for c, n in zip(keep, names)], broken_rules)
+    kept = df.select(*keep).columns
+    return rows.select("__rule.ruleset", "__rule.rule_id", "__rule.rule_name", *[F.col(n).alias(k) for n, k in zip(names, kept)], "__rule.value")
+
+
 def evaluate_named_suite(df: DataFrame, spec: dict, by: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Evaluate a suite given as a rule document, carrying each check's name and description."""
     return evaluate_suite(df, suite_from_spec(spec), by, details=True)

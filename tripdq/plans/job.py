@@ -180,6 +180,18 @@ def anomalies_of_runs(spark: SparkSession, root: str, min_history: int = 7) -> D
     return A.detect_anomalies(latest, keys, min_history=min_history)
 
 
+def judge_runs(spark: SparkSession, root: str, min_history: int = 7) -> DataFrame:
+    """Every check's stored result of each one-day run under ``root``, judged by the same layout's earlier days.
+
+    Like ``anomalies_of_runs``, but for all checks and with their outcomes.
+    """
+    runs = H.read_runs(spark, results_path(root), RESULTS_SCHEMA).where(F.col("day").isNotNull())
+    dated = runs.withColumn("batch_date", F.make_date("year", "month", "day"))
+    keys = ("context", "layout", "table_name", "kind", "rule_type", "column_name")
+    latest = H.latest_per_key(dated, (*keys, "batch_date"), ("run_id",), ("value", "outcome"))
+    return A.detect_anomalies(latest, keys, min_history=min_history)
+
+
 def run_from_arguments(
     spark: SparkSession, args: dict, root: str, database: str, mode: str | None = None, database_location: str | None = None
 ) -> JobReport:
