@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 from tripdq.llm.exact_dedup import dedup_batch, drop_copies, open_index
 
@@ -33,6 +34,33 @@ def test_later_batches_only_add_new_texts(spark, tmp_path):
     assert sorted(r["keep_id"] for r in spark.table(ix).collect()) == [1, 2, 9]
 
 
+def test_a_batch_that_is_run_again_decides_as_before(spark, tmp_path):
+    ix = index(spark, tmp_path, "ix5")
+    frame = lambda *rows: spark.createDataFrame(rows, "doc_id long, text string")
+    decisions = lambda rows, **name: sorted(map(tuple, dedup_batch(frame(*rows), ix, **name).collect()), key=repr)
+    dedup_batch(frame((1, "a")), ix)  # a batch whose result nobody takes
+    first, second = [(1, "a")], [(5, "a"), (6, "b"), (7, "b"), (None, "n"), (None, None), (None, None)]
+    kept = decisions(second)
+    assert [r[0] for r in kept if r[3]] == [7, None, None, None]
+    assert decisions(second[::-1]) == kept and spark.table(ix).count() == 4
+    assert [r[3] for r in decisions(first)] == [True]
+    assert not any(r[3] for r in decisions(second[:3], batch="new data")) and decisions(second) == kept
+
+
+def test_decisions_match_brute_force(spark, tmp_path):
+    pick = random.Random(2)
+    ix, seen = index(spark, tmp_path, "ix6"), {}
+    for size in (80, 120):  # made-up texts, many of them equal
+        rows = [(pick.randrange(1_000), pick.choice(["", None, "A", "a", "a ", "é", *map(str, range(40))])) for _ in range(size)]
+        groups = {}
+        for key, text in rows:
+            groups.setdefault(text or "", []).append(key)
+        want = [(key, seen.get(text or "", max(groups[text or ""])), len(groups[text or ""]), (text or "") not in seen and key == max(groups[text or ""])) for key, text in rows]
+        got = dedup_batch(spark.createDataFrame(rows, "doc_id long, text string"), ix).drop("text_sha256").collect()
+        assert sorted(map(tuple, got)) == sorted(want)
+        seen = {text: max(keys) for text, keys in groups.items()} | seen
+
+
 def test_index_scan_needs_no_shuffle(spark, tmp_path):
     ix = index(spark, tmp_path, "ix3")
     assert "Bucketed: true" in spark.table(ix).groupBy("text_sha256").count()._jdf.queryExecution().toString()
