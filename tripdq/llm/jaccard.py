@@ -6,7 +6,9 @@ pair is dropped as soon as the probability that its similarity reaches the thres
 agreements so far, falls below a tolerance. What remains is verified on the sets themselves.
 
 A bucket with many classes is dealt over tiles of bounded size, one for each pair of its parts, so
-no task holds a whole group, and only lists of partners leave a tile, never a row for each pair.
+no task holds a whole group. No pair is ever stored: a first look at a tile keeps the classes that
+have a candidate, a second one, which has their sets, counts the links. Each pair belongs to one
+tile of the first band that it shares, so the counts of all tiles add up.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdq.llm.arrays import rows_with_ids, staged
+from tripdq.llm.arrays import ranges, rows_with_ids, staged
+from tripdq.llm.components import connected_components
 from tripdq.llm.fingerprints import mixed
 from tripdq.llm.passages import Windows
 from tripdq.llm.tokens import pieces_of
-from tripdq.llm.vectors import FOUND, FOUND_SCHEMA, link_summary, partner_rows
+from tripdq.llm.vectors import smallest_reachable
 
 #: MinHash values: BANDS bands of ROWS; a pair at similarity 0.8 misses all bands once in 300,000.
 BANDS, ROWS = 24, 4
@@ -30,6 +33,8 @@ BANDS, ROWS = 24, 4
 STEP = 16
 #: Classes that a part of a bucket holds on average.
 PART = 1_000
+#: Shingles looked up at a time when one set is compared with others.
+LOOKED_UP = 1_000_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +73,49 @@ def least_agreements(threshold: float, tolerance: float) -> list[int]:
     return [next(m for m in range(n + 1) if reaches(m, n) >= tolerance) for n in range(STEP, BANDS * ROWS + 1, STEP)]
 
 
+def candidate_pairs(tile: pa.Table, enough: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions a < b of the pairs in a tile that pass every look at their MinHash values, by a.
+
+    Left out are pairs that met in an earlier band and, where a tile joins two parts of a bucket,
+    pairs inside one part, which has a tile of its own.
+    """
+    own, band, split = tile["own"].to_numpy(), tile["band"][0].as_py(), tile["low"][0] != tile["high"][0]
+    values = np.frombuffer(b"".join(tile["minhashes"].to_pylist()), np.uint32).reshape(len(own), -1)
+    earlier = band_keys(values.reshape(-1, BANDS, ROWS))[:, :band]
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in range(len(own) - 1):
+        j = np.arange(i + 1, len(own))
+        if split:
+            j = j[own[j] != own[i]]
+        agree = np.zeros(len(j), np.int32)
+        for step, least in enumerate(enough):
+            part = slice(step * STEP, (step + 1) * STEP)
+            agree += (values[j, part] == values[i, part]).sum(axis=1)
+            j, agree = j[agree >= least], agree[agree >= least]
+        j = j[~(earlier[j] == earlier[i]).any(axis=1)]
+        left.append(np.full(len(j), i))
+        right.append(j)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def similar_pairs(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the pairs (a, b), ordered by a, have a Jaccard similarity of at least ``threshold``."""
+    sizes = np.array([len(x) for x in sets])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    seen, both = np.zeros(len(values), bool), np.zeros(len(a), np.int64)
+    firsts, heads = np.unique(a, return_index=True)
+    for i, at in zip(firsts.tolist(), np.split(np.arange(len(a)), heads[1:])):
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        seen[own] = True
+        for part in np.split(at, np.flatnonzero(np.diff(np.cumsum(sizes[b[at]]) // LOOKED_UP)) + 1):
+            others = b[part]
+            hits = seen[codes[ranges(starts[others], sizes[others])]]
+            both[part] = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        seen[own] = False
+    return both >= threshold * (sizes[a] + sizes[b] - both)
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, width: int = 5, tolerance: float = 1e-4,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link texts whose Jaccard similarity on ``width``-word shingles is at least ``threshold``.
@@ -116,33 +164,12 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, width: int = 5, toler
         .select("id", "band", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .join(classes.select("id", "size", "minhashes"), "id")
     )
-    enough = least_agreements(threshold, tolerance)
-
-    def candidates(table: pa.Table) -> pa.Table:
-        ids, own, band = table["id"].to_numpy(), table["own"].to_numpy(), table["band"][0].as_py()
-        values = np.frombuffer(b"".join(table["minhashes"].to_pylist()), np.uint32).reshape(len(ids), -1)
-        earlier = band_keys(values.reshape(-1, BANDS, ROWS))[:, :band]
-        split = table["low"][0] != table["high"][0]
-        left, right = [], []
-        for i in range(len(ids) - 1):
-            j = np.arange(i + 1, len(ids))
-            if split:  # pairs inside a part belong to the tile of that part alone
-                j = j[own[j] != own[i]]
-            agree = np.zeros(len(j), np.int32)
-            for step, least in enumerate(enough):
-                part = slice(step * STEP, (step + 1) * STEP)
-                agree += (values[j, part] == values[i, part]).sum(axis=1)
-                j, agree = j[agree >= least], agree[agree >= least]
-            j = j[~(earlier[j] == earlier[i]).any(axis=1)]  # met in an earlier band
-            left.append(np.full(len(j), i))
-            right.append(j)
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
-        used = np.unique(np.concatenate([a, b]))
-        later = np.split(ids[b], np.searchsorted(a, used[1:])) if len(used) else []
-        tile = f"{band}:{table['bucket'][0]}:{table['low'][0]}:{table['high'][0]}"
-        return pa.table({"tile": pa.array([tile] * len(used), pa.string()), "id": ids[used], "size": table["size"].to_numpy()[used], "others": pa.array([x.tolist() for x in later], pa.list_(pa.int64()))})
-
-    asked = staged(tiles.groupBy("band", "bucket", "low", "high").applyInArrow(candidates, "tile string, id long, size long, others array<long>"), "candidates")
+    place, enough = ["band", "bucket", "low", "high"], least_agreements(threshold, tolerance)
+
+    def with_candidates(tile: pa.Table) -> pa.Table:
+        return tile.take(pa.array(np.unique(np.concatenate(candidate_pairs(tile, enough)))))
+
+    asked = staged(tiles.groupBy(*place).applyInArrow(with_candidates, tiles.schema), "candidates")
 
     def sets(batches):
         for batch in batches:
@@ -153,28 +180,18 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, width: int = 5, toler
 
     wanted = rows_with_ids(rows, asked.select("id"), "doc_id").mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"])
 
-    def verify(table: pa.Table) -> pa.Table:
-        ids, lists = table["id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        sizes = np.array([len(x) for x in lists])
-        _, codes = np.unique(np.concatenate(lists), return_inverse=True)
-        ends = np.cumsum(sizes)
-        order = np.argsort(ids)
-        seen, a, b = np.zeros(codes.max() + 1, bool), [], []
-        for i, others in enumerate(table["others"].to_pylist()):
-            if others:
-                own = codes[ends[i] - sizes[i] : ends[i]]
-                seen[own] = True
-                for j in order[np.searchsorted(ids[order], others)].tolist():
-                    both = int(np.count_nonzero(seen[codes[ends[j] - sizes[j] : ends[j]]]))
-                    if both >= threshold * (sizes[i] + sizes[j] - both):
-                        a.append(i)
-                        b.append(j)
-                seen[own] = False
-        return partner_rows(ids, table["size"].to_numpy(), np.array(a), np.array(b)) if a else FOUND_SCHEMA.empty_table()
-
-    found = staged(asked.join(wanted, "id").groupBy("tile").applyInArrow(verify, FOUND), "text-links")
-    linked = link_summary(classes.select("id", "size"), found)
-    members = classes.select("key", "id").join(linked, "id").select("key", F.col("id").alias("class_id"), "n_links", "component_id")
+    def count_links(tile: pa.Table) -> pa.Table:
+        a, b = candidate_pairs(tile, enough)
+        similar = similar_pairs([np.frombuffer(x, np.uint64) for x in tile["shingles"].to_pylist()], a, b, threshold)
+        a, b, ids, sizes = a[similar], b[similar], tile["id"].to_numpy(), tile["size"].to_numpy()
+        links = (np.bincount(a, sizes[b], len(ids)) + np.bincount(b, sizes[a], len(ids))).astype(np.int64)
+        linked = np.flatnonzero(links)
+        return pa.table({"id": ids[linked], "root": smallest_reachable(ids, a, b)[linked], "links": links[linked]})
+
+    found = staged(asked.join(wanted, "id").groupBy(*place).applyInArrow(count_links, "id long, root long, links long"), "text-links")
+    roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    members = classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(roots, "id", "left").select(
+        "key", F.col("id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     known = F.when(F.col("doc_id").isNotNull(), F.col("key"))
     return sketches.select("doc_id", known.alias("key")).join(members, "key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),

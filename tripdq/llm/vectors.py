@@ -25,8 +25,6 @@ BITS = 30
 MOVE = 2_000
 #: Vectors compared with a whole tile at a time.
 STRIP = 256
-FOUND = "id long, root long, partners array<struct<id: long, size: long>>"
-FOUND_SCHEMA = pa.schema([("id", pa.int64()), ("root", pa.int64()), ("partners", pa.list_(pa.struct([("id", pa.int64()), ("size", pa.int64())])))])
 
 
 def smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -40,27 +38,6 @@ def smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
             return roots
 
 
-def partner_rows(ids: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
-    """A row for each position that occurs in the links (a, b), with all its partners."""
-    left, right = np.concatenate([a, b]), np.concatenate([b, a])
-    order = np.argsort(left, kind="stable")
-    left, right = left[order], right[order]
-    used, starts = np.unique(left, return_index=True)
-    pairs = pa.StructArray.from_arrays([pa.array(ids[right]), pa.array(sizes[right])], ["id", "size"])
-    partners = pa.ListArray.from_arrays(pa.array(np.append(starts, len(left)), pa.int32()), pairs)
-    return pa.table([pa.array(ids[used]), pa.array(smallest_reachable(ids, a, b)[used]), partners], schema=FOUND_SCHEMA)
-
-
-def link_summary(classes: DataFrame, found: DataFrame) -> DataFrame:
-    """Unite what several comparisons found: for each class (``id``, ``size``) its number of linked
-    rows, copies included, and the smallest id it can reach."""
-    partners = found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
-    linked = partners.select("id", F.aggregate("partners", F.lit(0).cast("long"), lambda total, p: total + p["size"]).alias("links"))
-    roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    return classes.join(linked, "id", "left").join(roots, "id", "left").select(
-        "id", (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
-
-
 def passes_for(threshold: float, missed: float) -> dict[int, int]:
     """How many passes each useful number of hash bits needs, so that a pair whose cosine is
     ``threshold`` shares no word with probability ``missed`` at most."""
