@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 from tripdq.llm.url_filter import filter_urls
@@ -33,6 +34,21 @@ def test_odd_urls_match_nothing(spark):
     assert [r["host"] for r in got if r["blocked"]] == ["dot.example"]
 
 
+def test_verdicts_match_a_replay_of_the_list(spark):
+    pick = random.Random(4)
+    domains = ["a.example", "b.a.example", "c.b.a.example", "d.example", "example"]
+    entries = sorted({(pick.choice(domains), pick.choice(["ads", "spam"]), DAY(pick.randrange(1, 28))): pick.random() < 0.6 for _ in range(60)}.items())
+    hosts = [*domains, "x.c.b.a.example", "xa.example"]
+    rows = [(f"http://{pick.choice(hosts)}/{i}", DAY(pick.randrange(1, 29)), None) for i in range(400)]
+    got = judge(spark, rows, [(*key, active) for key, active in entries]).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        state = {(domain, category): active for (domain, category, at), active in entries if at <= r["fetched_at"]}
+        met = {key for key, active in state.items() if active and f".{r['host']}".endswith(f".{key[0]}")}
+        domain = max((d for d, _ in met), key=len, default=None)
+        assert (r["blocked"], r["blocked_by"], r["categories"]) == (bool(met), domain, sorted({c for _, c in met}))
+
+
 def test_empty_tables(spark):
     assert judge(spark, []).count() == 0
     assert not judge(spark, [("http://bad.example", DAY(6), None)], []).first()["blocked"]

@@ -47,7 +47,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url", t
     row is returned, repeated ones too; columns of those four names are replaced.
 
     Verdicts depend on host and fetch time alone, so distinct pairs are judged once and joined
-    back; both joins are equi-joins whose frequent keys adaptive execution can split.
+    back. The pairs of a frequent host are dealt anew after they met its list entries, which lets
+    adaptive execution split both joins.
     """
     added = ["host", "blocked", "blocked_by", "categories"]
     own = [c for c in captures.columns if c not in added]
@@ -61,6 +62,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url", t
     verdicts = (
         pairs.join(rules, "host")
         .filter("__at >= valid_from AND (valid_to IS NULL OR __at < valid_to)")
+        .repartition("host", "__at")
         .groupBy("host", "__at")
         .agg(F.max_by("domain", F.length("domain")).alias("blocked_by"), F.sort_array(F.collect_set("category")).alias("categories"))
     )
