@@ -58,6 +58,24 @@ def test_running_counts_equal_the_batch_counts(spark, tables, arriving):
     assert rows_of(got) == rows_of(expected)
 
 
+def test_merged_updates_replace_older_micro_batches(spark):
+    root = fresh_folder(spark, "merged")
+    landing, log = f"{root}/landing", f"{root}/updates"
+    days = [("a", 1), ("b", 1), (None, 1), ("a", 2), ("a", 3), (None, 2), ("c", 1)]
+    for i, row in enumerate(days):
+        spark.createDataFrame([row], "day string, n int").write.parquet(f"{landing}/{i}")
+        stream = S.read_stream(spark, f"{landing}/*", "day string, n int", max_files_per_trigger=1)
+        S.running_aggregates(stream, ["day"], {"total": F.sum("n")}, log, f"{root}/checkpoint", merge_after=2)
+        if i == 3:  # a replay of a merged micro-batch and a merge that was cut off change nothing
+            spark.createDataFrame([("b", 1)], "day string, total long").write.parquet(f"{log}/batch_id=1/attempt=replay")
+            cut_off = spark.createDataFrame([("a", 99, 99, "x")], "day string, total long, batch_id long, attempt string")
+            cut_off.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/_states/{99:012d}-x")
+    got = S.latest_state(spark, log, ["day"], ["total"])
+    assert rows_of(got) == rows_of(spark.createDataFrame([("a", 6), ("b", 1), (None, 3), ("c", 1)], got.schema))
+    folders = {f.split("/updates/")[1].split("/")[0] for f in got.inputFiles()}
+    assert "_states" in folders and len(folders) <= 3
+
+
 def test_running_suite_equals_batch_suite_without_distinct(spark, tables, arriving):
     landing, schema, land = arriving
     root = fresh_folder(spark, "suite")

@@ -42,6 +42,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path``; none where it does not exist."""
+    fs, hadoop_path = _status(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
+
+
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder and file-name filter under which a file stream finds the table at ``path``.
 

@@ -10,6 +10,8 @@
   ``batch_id=N`` of an update log, and readers take the latest version of every group. A replayed
   micro-batch repeats the same rows, so replays are harmless, nothing is ever deleted, and the
   final state equals the batch computation whatever the file order or micro-batch boundaries.
+  Once enough micro-batches have gathered they are merged into one state, and from then on readers
+  take that state and the micro-batches after it. Folders of merged ones are no longer needed.
 * ``recompute_touched_days`` re-evaluates a quality suite, after an ingest, for exactly the
   pickup days that the new files touched, replacing those days' results.
 
@@ -26,14 +28,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from tripdq.operators import quality as Q
 from tripdq.operators.cleaning import clean_layout
 from tripdq.sources.layouts import DATE_KEYS, Layout
-from tripdq.sources.scan import exists
+from tripdq.sources.scan import exists, subfolders
 
 # Touched days whose quality is recomputed together; their partitions alone are read.
 DAYS_PER_RECOMPUTE = 200
+# Micro-batches of an update log that readers combine at most before a run merges them.
+MERGE_AFTER = 50
 
 
 def read_stream(
@@ -107,11 +112,13 @@ def running_aggregates(
     checkpoint: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     files_per_batch: int = 2,
+    merge_after: int = MERGE_AFTER,
 ) -> StructType:
     """Maintain ``aggregates`` per ``keys`` over ``stream``, logging each micro-batch's updates.
 
     ``transform`` reshapes the updated groups before they are logged, in ``files_per_batch`` files
-    for each micro-batch. Returns the schema of the logged rows.
+    for each micro-batch. A run that leaves more than ``merge_after`` micro-batches unmerged merges
+    them. Returns the schema of the logged rows.
     """
     agg = stream.groupBy(*keys).agg(*[c.alias(n) for n, c in aggregates.items()])
     logged = transform(agg) if transform else agg
@@ -123,9 +130,44 @@ def running_aggregates(
         .start()
     )
     query.awaitTermination()
+    merge_updates(stream.sparkSession, log, keys, merge_after)
     return logged.schema
 
 
+def _log_parts(spark: SparkSession, log: str) -> tuple[str | None, dict[int, str]]:
+    """The last complete merged state of an update log, and the later micro-batches by their number."""
+    states = f"{log}/_states"
+    complete = (s for s in sorted(subfolders(spark, states), reverse=True) if exists(spark, f"{states}/{s}/_SUCCESS"))
+    last = next(complete, None)
+    merged = int(last.partition("-")[0]) if last else -1
+    numbers = (int(name.partition("=")[2]) for name in subfolders(spark, log) if name.startswith("batch_id="))
+    return last and f"{states}/{last}", {n: f"{log}/batch_id={n}" for n in numbers if n > merged}
+
+
+def _read_log(spark: SparkSession, log: str, state: str | None, batches: dict[int, str]) -> DataFrame:
+    parts = [spark.read.parquet(state)] if state else []
+    if batches:
+        parts.append(spark.read.option("basePath", log).parquet(*batches.values()))
+    typed = [p.withColumns({"batch_id": F.col("batch_id").cast("long"), "attempt": F.col("attempt").cast("string")}) for p in parts]
+    return typed[0] if len(typed) == 1 else typed[0].unionByName(typed[1])
+
+
+def merge_updates(spark: SparkSession, log: str, keys: list[str], merge_after: int = MERGE_AFTER) -> None:
+    """Merge the last state of an update log and all later micro-batches into a new state, if there
+    are more than ``merge_after`` of these.
+
+    Of every group in ``keys`` the rows of its latest micro-batch stay, and of one that was replayed
+    those of a single attempt. A merge that is cut off leaves no complete state and is ignored.
+    """
+    state, batches = _log_parts(spark, log)
+    if len(batches) <= merge_after:
+        return
+    version = F.struct("batch_id", "attempt")
+    rows = _read_log(spark, log, state, batches).withColumn("__latest", F.max(version).over(Window.partitionBy(*keys)))
+    latest = rows.where(F.col("__latest") == version).drop("__latest")
+    latest.write.parquet(f"{log}/_states/{max(batches):012d}-{uuid.uuid4().hex}")
+
+
 def latest_state(
     spark: SparkSession, log: str, keys: list[str], values: list[str], schema: StructType | None = None
 ) -> DataFrame:
@@ -135,7 +177,7 @@ def latest_state(
     """
     if schema is not None and not exists(spark, log):
         return spark.createDataFrame([], schema).select(*keys, *values)
-    updates = spark.read.parquet(log).drop("attempt")
+    updates = _read_log(spark, log, *_log_parts(spark, log))
     latest = updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
     return latest.select(*keys, *values)
 
