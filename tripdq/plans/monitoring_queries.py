@@ -16,18 +16,17 @@ from tripdq.operators import anomalies as A
 from tripdq.operators import quality as Q
 from tripdq.operators import states as S
 from tripdq.operators.cleaning import clean_layout
+from tripdq.operators.drift import value_drift
 from tripdq.operators.metrics import ROW_COUNT, daily_metrics_long
 from tripdq.operators.recommendation import recommend_suite, suite_record
 from tripdq.plans.common import BATCH_MONTH, LAYOUT_NAMES, batch_path, clean_batch, clean_month, month_bounds, month_days, raw_batch
 from tripdq.plans.history_queries import latest_history
 from tripdq.plans.job import judge_runs, run_job
-from tripdq.plans.quality_queries import CHECKS_PER_SCAN, layout_of_ruleset
+from tripdq.plans.quality_queries import CHECKS_PER_SCAN, REPORTER_COLUMNS, layout_of_ruleset
 from tripdq.session import fresh_database, fresh_folder
 from tripdq.sources.layouts import DATE_KEYS, LAYOUTS_BY_NAME
 from tripdq.sources.scan import read_table
 
-# The column that says who sent a trip.
-SENDER_COLUMNS = {"yellow": "VendorID", "green": "VendorID", "fhvh": "hvfhs_license_num", "fhv": "dispatching_base_num"}
 # The last day that rules are learned from.
 LEARN_UNTIL = dt.date(2024, 5, 15)
 
@@ -55,7 +54,7 @@ def volume_explanations(spark: SparkSession, tables_dir: str, year_month=BATCH_M
     for name in LAYOUT_NAMES:
         layout, clean = LAYOUTS_BY_NAME[name], clean_month(spark, tables_dir, name, year_month)
         volumes = A.detect_anomalies(daily_metrics_long(clean, month_days(spark, *year_month), layout, (ROW_COUNT,)), ["metric"])
-        trips = clean.select(F.to_date(layout.pickup).alias("batch_date"), F.col(SENDER_COLUMNS[name]).alias("sender"), F.hour(layout.pickup).alias("hour"),
+        trips = clean.select(F.to_date(layout.pickup).alias("batch_date"), F.col(REPORTER_COLUMNS[name]).alias("sender"), F.hour(layout.pickup).alias("hour"),
                              F.col(resolve_name(clean.columns, "PULocationID")).alias("zone")).join(boroughs, F.col("zone") == F.col("__zone"), "left")
         dimensions = {"borough": F.col("__borough"), "sender": F.col("sender"), "hour": F.col("hour")}
         parts.append((name, A.explain_deviations(trips, volumes.where("is_anomaly"), dimensions)))
@@ -100,6 +99,17 @@ def lasting_metric_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.lasting_shifts(series, ["context", "metric"])
 
 
+def value_drift_by_day(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
+    """Per layout, day and amount, how far the distribution of fares, distances and durations lies from that of the week before."""
+    amounts = {"yellow": ("fare_amount", "trip_distance"), "green": ("fare_amount", "trip_distance"), "fhvh": ("base_passenger_fare", "trip_miles"), "fhv": ()}
+    parts = []
+    for name, columns in amounts.items():
+        layout, clean = LAYOUTS_BY_NAME[name], clean_month(spark, tables_dir, name, year_month)
+        watched = {c: F.col(c) for c in columns} | {"duration_minutes": duration_minutes(layout.pickup, layout.dropoff)}
+        parts.append((name, value_drift(clean.withColumn("batch_date", F.to_date(layout.pickup)), watched)))
+    return _by_layout(parts)
+
+
 def metrics_of_periods(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
     """Store each layout's days as states, then report the trailing week and the month to date at every day."""
     path = fresh_folder(spark, "day-states")

@@ -334,12 +334,12 @@ def zone_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Column naming who reported each trip, per layout whose drift is watched.
-REPORTER_COLUMNS = {"yellow": "VendorID", "green": "VendorID", "fhvh": "hvfhs_license_num"}
+# Column naming who reported each trip, per layout.
+REPORTER_COLUMNS = {"yellow": "VendorID", "green": "VendorID", "fhvh": "hvfhs_license_num", "fhv": "dispatching_base_num"}
 
 
 def reporter_share_drift(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
-    """Per layout and day of the batch month, drift of the vendors' or licensees' trip shares
+    """Per layout and day of the batch month, drift of the vendors', licensees' or bases' trip shares
     against the previous seven days (population stability index)."""
     parts = []
     for name, column in REPORTER_COLUMNS.items():

@@ -45,31 +45,6 @@ timed_yellow AS (
 clean_yellow AS (
   SELECT * FROM timed_yellow WHERE trip_duration > 0
 ),
-cnt_yellow AS (
-  SELECT make_date(year, month, day) AS batch_date, CAST(VendorID AS VARCHAR) AS reporter, count(*) AS n
-  FROM clean_yellow WHERE year = 2024 AND month = 5 GROUP BY ALL
-),
-base_yellow AS (
-  SELECT CAST(batch_date + INTERVAL (k) DAY AS DATE) AS batch_date, reporter, sum(n) AS base_n
-  FROM cnt_yellow, range(1, 8) AS r(k) GROUP BY ALL
-),
-j_yellow AS (
-  SELECT COALESCE(c.batch_date, b.batch_date) AS batch_date, COALESCE(c.n, 0) AS n, COALESCE(b.base_n, 0) AS base_n
-  FROM cnt_yellow c FULL OUTER JOIN base_yellow b
-    ON c.batch_date = b.batch_date AND c.reporter IS NOT DISTINCT FROM b.reporter
-),
-t_yellow AS (
-  SELECT batch_date, sum(n) AS rows, sum(base_n) AS baseline_rows, count(*) FILTER (WHERE n > 0) AS categories
-  FROM j_yellow WHERE batch_date IN (SELECT batch_date FROM cnt_yellow) GROUP BY batch_date
-),
-p_yellow AS (
-  SELECT j.batch_date, t.rows, t.baseline_rows, t.categories,
-    sum(CASE WHEN t.baseline_rows > 0 THEN
-      (greatest(j.n / t.rows, 1e-4) - greatest(j.base_n / t.baseline_rows, 1e-4))
-      * ln(greatest(j.n / t.rows, 1e-4) / greatest(j.base_n / t.baseline_rows, 1e-4)) END) AS psi
-  FROM j_yellow j JOIN t_yellow t USING (batch_date)
-  GROUP BY j.batch_date, t.rows, t.baseline_rows, t.categories
-),
 filled_green AS (
   SELECT
     VendorID,
@@ -109,68 +84,45 @@ timed_green AS (
 clean_green AS (
   SELECT * FROM timed_green WHERE trip_duration > 0
 ),
-cnt_green AS (
-  SELECT make_date(year, month, day) AS batch_date, CAST(VendorID AS VARCHAR) AS reporter, count(*) AS n
-  FROM clean_green WHERE year = 2024 AND month = 5 GROUP BY ALL
-),
-base_green AS (
-  SELECT CAST(batch_date + INTERVAL (k) DAY AS DATE) AS batch_date, reporter, sum(n) AS base_n
-  FROM cnt_green, range(1, 8) AS r(k) GROUP BY ALL
-),
-j_green AS (
-  SELECT COALESCE(c.batch_date, b.batch_date) AS batch_date, COALESCE(c.n, 0) AS n, COALESCE(b.base_n, 0) AS base_n
-  FROM cnt_green c FULL OUTER JOIN base_green b
-    ON c.batch_date = b.batch_date AND c.reporter IS NOT DISTINCT FROM b.reporter
-),
-t_green AS (
-  SELECT batch_date, sum(n) AS rows, sum(base_n) AS baseline_rows, count(*) FILTER (WHERE n > 0) AS categories
-  FROM j_green WHERE batch_date IN (SELECT batch_date FROM cnt_green) GROUP BY batch_date
-),
-p_green AS (
-  SELECT j.batch_date, t.rows, t.baseline_rows, t.categories,
-    sum(CASE WHEN t.baseline_rows > 0 THEN
-      (greatest(j.n / t.rows, 1e-4) - greatest(j.base_n / t.baseline_rows, 1e-4))
-      * ln(greatest(j.n / t.rows, 1e-4) / greatest(j.base_n / t.baseline_rows, 1e-4)) END) AS psi
-  FROM j_green j JOIN t_green t USING (batch_date)
-  GROUP BY j.batch_date, t.rows, t.baseline_rows, t.categories
-),
 clean_fhvh AS (
   SELECT *, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month, CAST(day(pickup_datetime) AS INTEGER) AS day
   FROM fhvhv_trips
 ),
-cnt_fhvh AS (
-  SELECT make_date(year, month, day) AS batch_date, CAST(hvfhs_license_num AS VARCHAR) AS reporter, count(*) AS n
-  FROM clean_fhvh WHERE year = 2024 AND month = 5 GROUP BY ALL
-),
-base_fhvh AS (
-  SELECT CAST(batch_date + INTERVAL (k) DAY AS DATE) AS batch_date, reporter, sum(n) AS base_n
-  FROM cnt_fhvh, range(1, 8) AS r(k) GROUP BY ALL
-),
-j_fhvh AS (
-  SELECT COALESCE(c.batch_date, b.batch_date) AS batch_date, COALESCE(c.n, 0) AS n, COALESCE(b.base_n, 0) AS base_n
-  FROM cnt_fhvh c FULL OUTER JOIN base_fhvh b
-    ON c.batch_date = b.batch_date AND c.reporter IS NOT DISTINCT FROM b.reporter
-),
-t_fhvh AS (
-  SELECT batch_date, sum(n) AS rows, sum(base_n) AS baseline_rows, count(*) FILTER (WHERE n > 0) AS categories
-  FROM j_fhvh WHERE batch_date IN (SELECT batch_date FROM cnt_fhvh) GROUP BY batch_date
-),
-p_fhvh AS (
-  SELECT j.batch_date, t.rows, t.baseline_rows, t.categories,
+reported AS (
+  SELECT 'yellow' AS layout, year, month, day, CAST(VendorID AS VARCHAR) AS reporter FROM clean_yellow
+  UNION ALL
+  SELECT 'green', year, month, day, CAST(VendorID AS VARCHAR) FROM clean_green
+  UNION ALL
+  SELECT 'fhvh', year, month, day, hvfhs_license_num FROM clean_fhvh
+  UNION ALL
+  SELECT 'fhv', year(pickup_datetime), month(pickup_datetime), day(pickup_datetime), dispatching_base_num FROM fhv_trips
+),
+counted AS (
+  SELECT layout, make_date(year, month, day) AS batch_date, reporter, count(*) AS n
+  FROM reported WHERE year = 2024 AND month = 5 GROUP BY ALL
+),
+baseline AS (
+  SELECT layout, CAST(batch_date + INTERVAL (k) DAY AS DATE) AS batch_date, reporter, sum(n) AS base_n
+  FROM counted, range(1, 8) AS r(k) GROUP BY ALL
+),
+joined AS (
+  SELECT COALESCE(c.layout, b.layout) AS layout, COALESCE(c.batch_date, b.batch_date) AS batch_date,
+    COALESCE(c.n, 0) AS n, COALESCE(b.base_n, 0) AS base_n
+  FROM counted c FULL OUTER JOIN baseline b
+    ON c.layout = b.layout AND c.batch_date = b.batch_date AND c.reporter IS NOT DISTINCT FROM b.reporter
+),
+totals AS (
+  SELECT layout, batch_date, sum(n) AS rows, sum(base_n) AS baseline_rows, count(*) FILTER (WHERE n > 0) AS categories
+  FROM joined GROUP BY ALL HAVING sum(n) > 0
+),
+drift AS (
+  SELECT layout, batch_date, t.rows, t.baseline_rows, t.categories,
     sum(CASE WHEN t.baseline_rows > 0 THEN
-      (greatest(j.n / t.rows, 1e-4) - greatest(j.base_n / t.baseline_rows, 1e-4))
-      * ln(greatest(j.n / t.rows, 1e-4) / greatest(j.base_n / t.baseline_rows, 1e-4)) END) AS psi
-  FROM j_fhvh j JOIN t_fhvh t USING (batch_date)
-  GROUP BY j.batch_date, t.rows, t.baseline_rows, t.categories
+      (greatest(n / t.rows, 1e-4) - greatest(base_n / t.baseline_rows, 1e-4))
+      * ln(greatest(n / t.rows, 1e-4) / greatest(base_n / t.baseline_rows, 1e-4)) END) AS psi
+  FROM joined JOIN totals t USING (layout, batch_date)
+  GROUP BY ALL
 )
-SELECT 'yellow' AS layout, batch_date, CAST(rows AS BIGINT) AS rows, CAST(baseline_rows AS BIGINT) AS baseline_rows,
-  categories, psi, CASE WHEN psi IS NULL THEN NULL ELSE psi > 0.25 END AS drifted
-FROM p_yellow
-UNION ALL
-SELECT 'green' AS layout, batch_date, CAST(rows AS BIGINT) AS rows, CAST(baseline_rows AS BIGINT) AS baseline_rows,
-  categories, psi, CASE WHEN psi IS NULL THEN NULL ELSE psi > 0.25 END AS drifted
-FROM p_green
-UNION ALL
-SELECT 'fhvh' AS layout, batch_date, CAST(rows AS BIGINT) AS rows, CAST(baseline_rows AS BIGINT) AS baseline_rows,
+SELECT layout, batch_date, CAST(rows AS BIGINT) AS rows, CAST(baseline_rows AS BIGINT) AS baseline_rows,
   categories, psi, CASE WHEN psi IS NULL THEN NULL ELSE psi > 0.25 END AS drifted
-FROM p_fhvh
+FROM drift
