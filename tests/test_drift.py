@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripdq.operators.drift import value_drift
-from tripdq.plans.monitoring_queries import value_drift_by_day
+from tripdq.plans.common import clean_batch
+from tripdq.plans.monitoring_queries import numeric_drift, value_drift_by_day
 
 DAY = lambda n: dt.date(2024, 5, n)
 
@@ -48,3 +49,23 @@ def test_every_layout_has_its_columns(spark, tables):
 
 def test_an_empty_table_has_no_drift(spark):
     assert value_drift(spark.createDataFrame([], "batch_date date, fare double"), {"fare": F.col("fare")}).count() == 0
+
+
+def test_every_numeric_column_and_day_is_reported(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = {(r["layout"], r["column_name"], r["batch_date"].day): r for r in numeric_drift(spark, folder).collect()}
+    for name in ("green", "fhv"):
+        clean = clean_batch(spark, folder, name).where("year = 2024 AND month = 5").toPandas()
+        columns = [c for c in clean.select_dtypes("number").columns if c not in ("year", "month", "day")]
+        columns += ["ehail_fee"] * (name == "green" and "ehail_fee" not in columns)
+        assert {k[1:] for k in got if k[0] == name} == {(c, d) for c in columns for d in range(1, 32)}
+        for column in columns:
+            for day in range(1, 32):
+                r = got[name, column, day]
+                own, before = (clean[column][at].dropna().to_numpy(float) for at in (clean.day == day, clean.day.between(day - 7, day - 1)))
+                assert (r["n_day"], r["n_history"]) == (len(own), len(before))
+                if len(own) and len(before):
+                    assert r["distance"] == pytest.approx(plain_distance(own, before), abs=1e-12)
+                    assert r["is_drift"] == (r["distance"] > 1.95 * ((len(own) + len(before)) / (len(own) * len(before))) ** 0.5)
+                else:
+                    assert r["distance"] is None and r["is_drift"] is None

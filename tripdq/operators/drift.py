@@ -14,6 +14,7 @@ def value_drift(
     baseline_days: int = 7,
     threshold: float = 0.1,
     parts: int = 64,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Per day and column: two-sample Kolmogorov-Smirnov distance to the previous days.
 
@@ -21,7 +22,8 @@ def value_drift(
     of its baseline, the ``baseline_days`` calendar days before it. It sees a change of spread or
     shape that leaves mean and median alone. ``drifted`` is ``distance > threshold``; both are NULL
     for a day without baseline values. NULL and NaN values and rows without a day are left out, and
-    so is a day on which a column has no other values.
+    so is a day on which a column has no other values. With ``days``, a table of distinct days, the
+    result has a row for each of them and each column instead, with values or without.
 
     Equal values are counted first, so that all later steps grow with distinct values, not rows. Each
     column's range of values is cut into ``parts``; running shares are taken inside a part and then
@@ -37,10 +39,12 @@ def value_drift(
         .agg(F.sum(F.when(lag == 0, F.col("n")).otherwise(0)).alias("n"), F.sum(F.when(lag > 0, F.col("n")).otherwise(0)).alias("base_n"))
     )
     group = ["__day", "column_name"]
-    totals = sides.groupBy(*group).agg(F.sum("n").alias("rows"), F.sum("base_n").alias("baseline_rows")).where("rows > 0")
+    totals = sides.groupBy(*group).agg(F.sum("n").alias("rows"), F.sum("base_n").alias("baseline_rows"))
+    if days is None:
+        totals = totals.where("rows > 0")
     edges = counts.groupBy("column_name").agg(F.percentile_approx("value", [i / parts for i in range(1, parts)], 10_000).alias("edges"))
 
-    gap = lambda n, base_n: n / F.col("rows") - base_n / F.nullif(F.col("baseline_rows"), F.lit(0))
+    gap = lambda n, base_n: n / F.nullif(F.col("rows"), F.lit(0)) - base_n / F.nullif(F.col("baseline_rows"), F.lit(0))
     placed = sides.join(totals, group).join(edges, "column_name").withColumn("part", F.size(F.filter("edges", lambda e: e < F.col("value"))))
     inside = Window.partitionBy(*group, "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     running = placed.withColumn("gap", gap(F.sum("n").over(inside), F.sum("base_n").over(inside)))
@@ -50,5 +54,9 @@ def value_drift(
     before = gap(*[F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("n", "base_n")])
     carried = by_part.withColumn("before", before)
     widest = F.max(F.greatest(F.abs(F.col("before") + F.col("low")), F.abs(F.col("before") + F.col("high"))))
-    return carried.groupBy(*group, "rows", "baseline_rows").agg(widest.alias("distance")).select(
+    found = carried.groupBy(*group, "rows", "baseline_rows").agg(widest.alias("distance"))
+    if days is not None:
+        every = days.select(F.col(day).alias("__day"), F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+        found = every.join(found, group, "left").fillna(0, ["rows", "baseline_rows"])
+    return found.select(
         F.col("__day").alias(day), "column_name", "rows", "baseline_rows", "distance", (F.col("distance") > threshold).alias("drifted"))

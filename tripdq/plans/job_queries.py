@@ -7,17 +7,20 @@ the result shows what a reader of the table or folder sees afterwards.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdq.functions.timestamps import ntz_literal
 from tripdq.operators import cleaning as C
-from tripdq.plans.common import DEFAULT_DAY, batch_path, clean_batch, month_bounds, raw_batch
+from tripdq.plans.common import DEFAULT_DAY, LAYOUT_NAMES, batch_path, clean_batch, month_bounds, raw_batch
 from tripdq.plans.job import JobReport, anomalies_of_runs, report_frame, run_from_arguments, run_job
+from tripdq.plans.publishing import create_unified_table, publish_passing, publish_unified
 from tripdq.session import fresh_database, fresh_folder
 from tripdq.sources import tables as T
 from tripdq.sources.layouts import DATE_KEYS, YELLOW, layout_named
+from tripdq.sources.scan import read_table
 
 
 def _workspace(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -182,3 +185,22 @@ def evolve_with_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     T.write_partitioned(spark, filled, table, T.REPLACE_DAYS)
     T.write_partitioned(spark, clean_batch(spark, tables_dir, "yellow", DEFAULT_DAY), table, T.REPLACE_DAYS)
     return spark.table(table)
+
+
+def unified_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned trips of all layouts, published as one table and read back by name."""
+    root, db = _workspace(spark, "unified-trips")
+    table, zones = f"{db}.trips", read_table(spark, tables_dir, "taxi_zones")
+    create_unified_table(spark, table, f"{root}/trips")
+    for name in LAYOUT_NAMES:
+        publish_unified(spark, clean_batch(spark, tables_dir, name), layout_named(name), zones, table)
+    trips = spark.table(table)
+    return trips.select("layout", *[c for c in trips.columns if c not in ("layout", *DATE_KEYS)], *DATE_KEYS)
+
+
+def trips_accounted_for(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the passing trips of every layout, and report per day how many were published, held or set aside."""
+    root, db = _workspace(spark, "passing-trips")
+    zones = read_table(spark, tables_dir, "taxi_zones")
+    reports = [publish_passing(spark, clean_batch(spark, tables_dir, name), layout_named(name), zones, db, root).select(F.lit(name).alias("layout"), "*") for name in LAYOUT_NAMES]
+    return reduce(DataFrame.unionByName, reports)

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tripdq.functions.timestamps import duration_minutes
 from tripdq.functions.values import resolve_name
@@ -18,10 +19,12 @@ from tripdq.operators import states as S
 from tripdq.operators.cleaning import clean_layout
 from tripdq.operators.drift import value_drift
 from tripdq.operators.metrics import ROW_COUNT, daily_metrics_long
+from tripdq.operators.pricing import exact_median, learn_prices
 from tripdq.operators.recommendation import recommend_suite, suite_record
 from tripdq.plans.common import BATCH_MONTH, LAYOUT_NAMES, batch_path, clean_batch, clean_month, month_bounds, month_days, raw_batch
 from tripdq.plans.history_queries import latest_history
 from tripdq.plans.job import judge_runs, run_job
+from tripdq.plans.publishing import zone_columns
 from tripdq.plans.quality_queries import CHECKS_PER_SCAN, REPORTER_COLUMNS, layout_of_ruleset
 from tripdq.session import fresh_database, fresh_folder
 from tripdq.sources.layouts import DATE_KEYS, LAYOUTS_BY_NAME
@@ -110,6 +113,43 @@ def value_drift_by_day(spark: SparkSession, tables_dir: str, year_month=BATCH_MO
     return _by_layout(parts)
 
 
+def numeric_drift(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
+    """Per layout, numeric column and day, how far the column's distribution lies from that of the week before.
+
+    A distance counts as drift if chance alone would exceed it about once in a thousand days.
+    """
+    days, parts = month_days(spark, *year_month).select("batch_date"), []
+    for name in LAYOUT_NAMES:
+        layout, clean = LAYOUTS_BY_NAME[name], clean_month(spark, tables_dir, name, year_month)
+        watched = {f.name: F.col(f.name) for f in clean.schema.fields if isinstance(f.dataType, NumericType) and f.name not in DATE_KEYS}
+        parts.append((name, value_drift(clean.withColumn("batch_date", F.to_date(layout.pickup)), watched, days=days)))
+    n_day, n_history = F.col("n_day"), F.col("n_history")
+    chance = 1.95 * F.sqrt((n_day + n_history) / F.nullif(n_day * n_history, F.lit(0)))
+    return _by_layout(parts).withColumnsRenamed({"rows": "n_day", "baseline_rows": "n_history"}).select(
+        "layout", "column_name", "batch_date", "n_day", "n_history", "distance", (F.col("distance") > chance).alias("is_drift"))
+
+
+def unusual_trips(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH, learn_until: dt.date = LEARN_UNTIL, times: float = 10.0) -> DataFrame:
+    """Trips of the month's second half with the fare that the first half leads to expect, flagged where
+    they miss it by more than ``times`` the layout's median miss."""
+    first, last = month_bounds(*year_month)
+    taxi = ("fare_amount", "trip_distance", "trip_duration")
+    parts = []
+    for name, (fare, *values) in {"yellow": taxi, "green": taxi, "fhvh": ("base_passenger_fare", "trip_miles", "trip_time / 60")}.items():
+        layout, raw = LAYOUTS_BY_NAME[name], raw_batch(spark, tables_dir, name)
+        fare, values = F.expr(fare), [F.expr(v) for v in values]
+        model = learn_prices(clean_layout(raw, layout, first, last=learn_until), fare, values)
+        later = clean_layout(raw, layout, learn_until + dt.timedelta(days=1), last=last)
+        expected = model.expected(values) if model else F.lit(None).cast("double")
+        miss = F.abs(F.nanvl(fare, F.lit(None).cast("double")) - expected)
+        usual = exact_median(later, miss) if model else None
+        pickup_zone, dropoff_zone = zone_columns(later)
+        parts.append((name, later.select(
+            F.col(layout.pickup).alias("pickup_datetime"), F.col(layout.dropoff).alias("dropoff_datetime"), pickup_zone.alias("pickup_zone"), dropoff_zone.alias("dropoff_zone"),
+            fare.alias("fare"), expected.alias("expected_fare"), (miss > F.lit(usual).cast("double") * times).alias("is_unusual"))))
+    return _by_layout(parts)
+
+
 def metrics_of_periods(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH) -> DataFrame:
     """Store each layout's days as states, then report the trailing week and the month to date at every day."""
     path = fresh_folder(spark, "day-states")

@@ -111,13 +111,23 @@ def register_partitions(spark: SparkSession, table: str, days: Iterable[tuple] |
     spark.catalog.refreshTable(table)
 
 
+def unregister_partitions(spark: SparkSession, table: str, days: Iterable[tuple]) -> None:
+    """Take days out of an external table, so that SQL readers no longer see them. Their files stay
+    until the day is written again; days that the table lacks are no error."""
+    days = iter(days)
+    while chunk := list(islice(days, DAYS_PER_STATEMENT)):
+        specs = ", ".join(f"PARTITION (year={_key(y)}, month={_key(m)}, day={_key(d)})" for y, m, d in chunk)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    spark.catalog.refreshTable(table)
+
+
 def days_in(df: DataFrame) -> Iterator[tuple]:
     """The distinct date keys of ``df``, fetched one partition at a time."""
     return map(tuple, df.select(*DATE_KEYS).distinct().toLocalIterator())
 
 
 def write_partitioned(
-    spark: SparkSession, df: DataFrame, table: str, mode: str = REPLACE_DAYS, days: list[tuple] | None = None
+    spark: SparkSession, df: DataFrame, table: str, mode: str = REPLACE_DAYS, days: Iterable[tuple] | None = None
 ) -> None:
     """Write cleaned rows to the date-partitioned ``table``.
 
