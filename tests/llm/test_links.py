@@ -66,7 +66,8 @@ def test_large_groups_of_distinct_near_copies_have_all_links(spark):
     assert [tuple(r) for r in got] == [(5999, 0)]
 
 
-def test_hashed_words_find_pairs_at_the_threshold(spark, monkeypatch):
+@pytest.mark.parametrize("window", [300, 4096])
+def test_hashed_words_find_pairs_at_the_threshold(spark, monkeypatch, window):
     monkeypatch.setattr(vectors, "MOVE", 100)  # makes several hash bits the cheapest choice for few vectors
     random_ = np.random.default_rng(6)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -75,7 +76,7 @@ def test_hashed_words_find_pairs_at_the_threshold(spark, monkeypatch):
     across = unit(across - (across * first).sum(axis=1, keepdims=True) * first)
     both = np.concatenate([first, 0.931 * first + np.sqrt(1 - 0.931**2) * across])
     docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(both)], "vec_id long, embedding array<double>, label int")
-    got = {r["vec_id"]: r for r in near_duplicate_vectors(docs).collect()}
+    got = {r["vec_id"]: r for r in near_duplicate_vectors(docs, window=window).collect()}
     pairs = [got[i]["component_id"] == got[i + 2000]["component_id"] for i in range(2000)]
     assert sum(pairs) >= 0.995 * len(pairs)
     assert all(r["n_links"] <= 1 for r in got.values())

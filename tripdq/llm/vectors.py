@@ -1,10 +1,11 @@
-"""Find near-duplicate embeddings by comparing those that fall on the same side of random planes.
-
-In every pass each vector gets a word of hash bits (on which side of random planes it lies), and all
-vectors of one label and word are compared with each other, however many they are. Two vectors at an
-angle t share a bit with probability 1 - t / pi, so the number of passes follows from the number of
-bits and the share of pairs that may be missed. Small labels need no bits and one pass: every pair is
-compared.
+"""Find near-duplicate embeddings by comparing neighbours in several random orders.
+
+In every pass each vector gets a word of hash bits (on which side of random planes it lies). The vectors
+of a label are sorted by word, equal words by a hash of their own, and the order is cut into windows of
+bounded size. A window is compared with itself and with those that follow, as far as the word at its
+edge goes on, so all vectors that share a word meet, however many they are. Two vectors at an angle t
+share a bit with probability 1 - t / pi, so the number of passes follows from the number of bits and
+the share of pairs that may be missed. Small labels need no bits and one pass: every pair is compared.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.window import Window
 
 from tripdq.llm.arrays import staged
 from tripdq.llm.components import connected_components
@@ -68,15 +71,19 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, missed:
     Returns for every row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id reachable over links, its own included) and ``kept`` (whether that is its own).
     A pair just at the threshold is missed with probability ``missed`` at most, a closer one less
-    often, whatever the sizes of the table and of its groups. Vectors that share a word are compared
-    in tiles of about ``window`` by ``window``, so the work for a group grows with its square.
+    often, whatever the sizes of the table and of its groups. Each task compares two windows of about
+    ``window`` vectors; a word that fills many windows takes all pairs of them, so the work for a dense
+    group grows with its square.
 
     Rows without a label, and vectors that are NULL, empty, all zero or hold a NULL, NaN or infinite
     component, link with nothing; so do vectors of different length. Equal vectors are compared
     once, as one class. Rows that share an id count as one vector each. An empty table gives none.
     """
+    stored = vectors.schema[vector_col].dataType
+    # Floats travel as floats; they are compared as doubles.
+    kind = "array<float>" if isinstance(stored, ArrayType) and isinstance(stored.elementType, FloatType) else "array<double>"
     rows = staged(vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("string").alias("label"),
-                                 F.col(vector_col).cast("array<double>").alias("v")), "vectors")
+                                 F.col(vector_col).cast(kind).alias("v")), "vectors")
     # NaN compares greater than infinity.
     sound = (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = rows.filter(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
@@ -108,36 +115,45 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, missed:
                     matrix = own["v"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
                     words = np.stack([hash_words(matrix, seed, number, int(bits)) for number in range(passes[int(bits)])], axis=1)
                     offsets = pa.array(np.arange(len(own) + 1, dtype=np.int32) * words.shape[1])
-                    yield from own.drop_columns("bits").append_column("words", pa.ListArray.from_arrays(offsets, pa.array(words.ravel()))).to_batches()
+                    yield from own.append_column("words", pa.ListArray.from_arrays(offsets, pa.array(words.ravel()))).to_batches()
 
     hashed = staged(classes.join(plans, ["label", "length"]).select("label", "length", "v", "key", "id", "size", "bits")
-                    .mapInArrow(all_words, "label string, length int, v array<double>, key long, id long, size long, words array<int>"), "vector-words")
-    place = ["label", "length", "run", "word"]
-    # At most one row for every ``window`` vectors of a pass.
-    crowded = (hashed.select("label", "length", F.posexplode("words").alias("run", "word")).groupBy(*place).agg(F.count("*").alias("n"))
-               .filter(F.col("n") > window).select(*place, F.ceil(F.col("n") / window).cast("int").alias("blocks")))
-    dealt = (hashed.select("*", F.posexplode("words").alias("run", "word")).join(F.broadcast(crowded), place, "left")
-             .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+                    .mapInArrow(all_words, f"label string, length int, v {kind}, key long, id long, size long, bits int, words array<int>"), "vector-words")
+    order = ["label", "length", "run"]
+    before = Window.partitionBy(*order).orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
+    # Where each word begins in the order of its pass. There are about as many words as full windows.
+    spans = staged(hashed.select("label", "length", F.posexplode("words").alias("run", "word")).groupBy(*order, "word").agg(F.count("*").alias("n"))
+                   .withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))), "vector-order")
+    at = lambda position: F.floor(position / window).cast("int")
+    share = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
+    dealt = (hashed.select("label", "length", "v", "key", "id", "size", "bits", F.posexplode("words").alias("run", "word")).join(spans, [*order, "word"])
+             .withColumn("own", at(F.col("start") + F.floor(F.col("n") * share)))
+             .withColumn("other", F.explode(F.sequence(at(F.col("start")), at(F.col("start") + F.col("n") - 1))))
+             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("n", "start", "other"))
 
     def compare(table: pa.Table) -> pa.Table:
-        run, low, high = (table[c][0].as_py() for c in ("run", "low", "high"))
-        block, ids, sizes = (table[c].to_numpy() for c in ("block", "id", "size"))
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        matrix = table["v"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+        table = table.sort_by("word")
+        run, low, high, bits = (table[c][0].as_py() for c in ("run", "low", "high", "bits"))
+        window_of, word, ids, sizes = (table[c].to_numpy() for c in ("own", "word", "id", "size"))
+        left, right = np.flatnonzero(window_of == low), np.flatnonzero(window_of == high)
+        raw = table["v"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        matrix = raw.astype(np.float64)
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
         matrix /= np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
-        words = table["words"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        earlier = None
         links, group = np.zeros(len(table), np.int64), np.arange(len(table))
         for start in range(0, len(left), STRIP):
             own, others = left[start : start + STRIP], right[start:] if low == high else right
+            others = others[: np.searchsorted(word[others], word[own[-1]], "right")]
             a, b = np.nonzero(matrix[own] @ matrix[others].T >= threshold)
             a, b = own[a], others[b]
+            a, b = a[word[a] == word[b]], b[word[a] == word[b]]
             if low == high:
                 a, b = a[a < b], b[a < b]
-            for earlier in range(run):  # a pair counts in the first pass that compares it
-                new = words[a, earlier] != words[b, earlier]
+            if len(a) and earlier is None:
+                earlier = [hash_words(raw, seed, number, bits) for number in range(run)]
+            for words in earlier or ():  # a pair counts in the first pass in which it shares a word
+                new = words[a] != words[b]
                 a, b = a[new], b[new]
             links += np.bincount(a, sizes[b], len(links)).astype(np.int64) + np.bincount(b, sizes[a], len(links)).astype(np.int64)
             a, b = group[a], group[b]
@@ -146,7 +162,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, missed:
         linked = np.flatnonzero(links)
         return pa.table({"key": table["key"].to_numpy()[linked], "id": ids[linked], "root": ids[group[linked]], "links": links[linked]})
 
-    found = staged(dealt.groupBy(*place, "low", "high").applyInArrow(compare, "key long, id long, root long, links long"), "vector-links")
+    found = staged(dealt.groupBy(*order, "low", "high").applyInArrow(compare, "key long, id long, root long, links long"), "vector-links")
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = classes.select("key", "id", "size", F.col("label").alias("l"), F.col("v").alias("w")).join(
         found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left").join(roots, "id", "left")
