@@ -45,7 +45,8 @@ def value_drift(
     edges = counts.groupBy("column_name").agg(F.percentile_approx("value", [i / parts for i in range(1, parts)], 10_000).alias("edges"))
 
     gap = lambda n, base_n: n / F.nullif(F.col("rows"), F.lit(0)) - base_n / F.nullif(F.col("baseline_rows"), F.lit(0))
-    placed = sides.join(totals, group).join(edges, "column_name").withColumn("part", F.size(F.filter("edges", lambda e: e < F.col("value"))))
+    # One row per watched column, so sent to every task instead of gathering a column's values in one.
+    placed = sides.join(totals, group).join(F.broadcast(edges), "column_name").withColumn("part", F.size(F.filter("edges", lambda e: e < F.col("value"))))
     inside = Window.partitionBy(*group, "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     running = placed.withColumn("gap", gap(F.sum("n").over(inside), F.sum("base_n").over(inside)))
     by_part = running.groupBy(*group, "rows", "baseline_rows", "part").agg(
