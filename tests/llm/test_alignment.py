@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tripdq.llm.alignment import align_texts, alignment_report, byte_characters, irregular_links, tokenizer_pair
@@ -87,3 +89,13 @@ def test_irregular_groups_between_long_runs(seed):
 def test_empty_table(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment_report(docs, *files).count() == align_texts(docs, *files).count() == 0
+
+
+def test_blocks_are_read_one_at_a_time(spark, files):
+    docs = spark.range(0, 4, 1, 1).selectExpr("id AS doc_id", "repeat('some words again ', 200000) AS text")
+    folders = lambda: set(Path(spark.conf.get("spark.checkpoint.dir")).glob("aligned-texts-*"))
+    before = folders()
+    assert alignment_report(docs, *files).count() == 4
+    (stored,) = folders() - before
+    footers = [pq.ParquetFile(f).metadata for f in stored.glob("*.parquet")]
+    assert sum(f.num_rows for f in footers) == sum(f.num_row_groups for f in footers) == 4

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdq.llm.arrays import staged, texts, utf8
+from tripdq.llm.arrays import LARGE_ROWS, staged, texts, utf8
 from tripdq.llm.tokens import pieces_of
 
 #: Bytes of text that are aligned together, and stretches that are encoded at a time.
@@ -276,7 +276,7 @@ def alignment_report(docs: DataFrame, tokenizer_file: str, piece_file: str, id_c
         return figures.select(["doc_id", "n_a", "n_b", "n_groups", "n_links", "best", "total", "groups_sha256"]).rename_columns(
             ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    blocks = staged(rows.mapInArrow(align, BLOCKS), "aligned-texts")
+    blocks = staged(rows.mapInArrow(align, BLOCKS), "aligned-texts", **LARGE_ROWS)
     asked = blocks.select(F.col("part").alias("to_part"), F.col("block").alias("to_block"), F.inline("pairs"))
     totals = asked.groupBy("pair").agg(F.sum("n").alias("total"))
     ids_b = len(tokenizer_pair(tokenizer_file, piece_file).entries_b)

@@ -56,9 +56,14 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str, keep: bool = Tru
     return rows.join(F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted, id_col, "left_semi" if keep else "left_anti")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+#: How to write Parquet rows of several megabytes. A task holds a whole row group in memory, which
+#: would otherwise have a hundred of them.
+LARGE_ROWS = {"parquet.block.row.count.limit": "1"}
+
+
+def staged(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, so that later steps neither
     recompute it nor depend on the executors that made it."""
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdq.llm.arrays import ranges, staged, texts
+from tripdq.llm.arrays import LARGE_ROWS, ranges, staged, texts
 from tripdq.llm.fingerprints import MOST_BUCKETS
 from tripdq.llm.tokens import CHUNK, pieces_of
 from tripdq.session import fresh_folder
@@ -161,7 +161,7 @@ def word_blocks(docs: DataFrame, model_file: str) -> DataFrame:
     folder = fresh_folder(docs.sparkSession, "word-blocks")
     name = "word_blocks_" + folder[-12:]
     packed = docs.mapInArrow(pack, "block long, doc_ids array<long>, starts array<long>, codes binary, words array<string>")
-    packed.write.bucketBy(min(size // CHUNK + 1, MOST_BUCKETS), "block").option("path", folder).option("compression", "zstd").saveAsTable(name)
+    packed.write.bucketBy(min(size // CHUNK + 1, MOST_BUCKETS), "block").options(path=folder, compression="zstd", **LARGE_ROWS).saveAsTable(name)
     return docs.sparkSession.table(name)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tripdq.llm.arrays import LARGE_ROWS
 from tripdq.llm.tokens import encode_texts, pieces_of
 
 #: Tokens after which a segment ends; a document is never split.
@@ -128,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     schema = pa.schema([("part", pa.int32()), ("place", pa.int64()), ("n_docs", pa.int64()), ("n_tokens", pa.int64()),
                         ("doc_ids", pa.binary()), ("doc_starts", pa.binary()), ("codes", pa.binary())])
-    rows.mapInArrow(segments, SEGMENTS).write.option("compression", "none").parquet(path)
+    rows.mapInArrow(segments, SEGMENTS).write.options(compression="none", **LARGE_ROWS).parquet(path)
 
 
 def _pack_ids(ids: pa.Array) -> bytes:
