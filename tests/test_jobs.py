@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdq.plans.common import batch_path, clean_batch, raw_batch
-from tripdq.plans.job import anomalies_of_runs, main, run_from_arguments, run_job
+from tripdq.plans.job import anomalies_of_runs, in_pickup_order, main, run_from_arguments, run_job
 from tripdq.session import fresh_database, fresh_folder
 from tripdq.sources import tables as T
 from tripdq.sources.layouts import GREEN, YELLOW
@@ -195,3 +195,13 @@ def test_a_planted_day_is_the_only_anomaly_of_the_job_runs(spark, tables, worksp
     flagged = judged.where("is_anomaly").select("layout", "metric", "batch_date").collect()
     assert [tuple(r) for r in flagged] == [("yellow", "row_count", dt.date(2024, 5, 4))]
     assert judged.where("layout = 'green' AND is_anomaly = false").count() > 0
+
+
+def test_batch_in_pickup_order_keeps_its_rows(spark, tables, workspace):
+    source = batch_path(tables, "yellow")
+    ordered = in_pickup_order(spark, source, workspace[0])
+    assert spark.read.parquet(ordered).schema == spark.read.parquet(source).schema
+    assert rows_of(spark.read.parquet(ordered)) == rows_of(spark.read.parquet(source))
+    for file in spark.read.parquet(ordered).inputFiles():
+        times = [t for (t,) in spark.read.parquet(file).select(YELLOW.pickup).collect() if t]
+        assert times == sorted(times)

@@ -20,6 +20,7 @@ import datetime as dt
 import argparse
 import hashlib
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,20 @@ def table_folder(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/tables/{table}"
 
 
+def in_pickup_order(spark: SparkSession, source: str, root: str) -> str:
+    """Copy the batch at ``source`` to a new folder below ``root``, each file ordered by pickup time; return the folder.
+
+    A one-day run reads only its day's pages and row groups from the copy, so a run for each day
+    of a month reads the batch about once in all, not once a day. The rows stay as they are.
+    """
+    raw = scan_parquet(spark, source)
+    layout = detect_layout(raw)
+    path = f"{root.rstrip('/')}/ordered/{layout.name}-{uuid.uuid4().hex[:12]}"
+    # Each file is ordered by itself: nothing is shuffled, and a day's rows are still read by many tasks.
+    raw.sortWithinPartitions(layout.pickup).write.parquet(path)
+    return path
+
+
 def run_job(
     spark: SparkSession,
     source: str,

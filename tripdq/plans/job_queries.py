@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripdq.functions.timestamps import ntz_literal
 from tripdq.operators import cleaning as C
 from tripdq.plans.common import DEFAULT_DAY, LAYOUT_NAMES, batch_path, clean_batch, month_bounds, raw_batch
-from tripdq.plans.job import JobReport, anomalies_of_runs, report_frame, run_from_arguments, run_job
+from tripdq.plans.job import JobReport, anomalies_of_runs, in_pickup_order, report_frame, run_from_arguments, run_job
 from tripdq.plans.publishing import create_unified_table, publish_passing, publish_unified
 from tripdq.session import fresh_database, fresh_folder
 from tripdq.sources import tables as T
@@ -108,7 +108,7 @@ def _days_of_month(year: int, month: int) -> list[dt.date]:
 def backfill_month(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 5, rerun_day: int = 14) -> DataFrame:
     """Backfill a month one day per run, then rerun one day; returns the whole table."""
     root, db = _workspace(spark, "backfill")
-    source = batch_path(tables_dir, "yellow")
+    source = in_pickup_order(spark, batch_path(tables_dir, "yellow"), root)
     report = None
     for day in _days_of_month(year, month) + [dt.date(year, month, rerun_day)]:
         report = run_job(spark, source, root, db, day=day)
@@ -119,8 +119,9 @@ def anomalies_from_job_runs(spark: SparkSession, tables_dir: str, year: int = 20
     """Run the job on green trips for each day of a month, then judge every day's stored quality
     metrics against those of the days before it."""
     root, db = _workspace(spark, "job-anomalies")
+    source = in_pickup_order(spark, batch_path(tables_dir, "green"), root)
     for day in _days_of_month(year, month):
-        run_job(spark, batch_path(tables_dir, "green"), root, db, day=day)
+        run_job(spark, source, root, db, day=day)
     return anomalies_of_runs(spark, root)
 
 

@@ -23,7 +23,7 @@ from tripdq.operators.pricing import exact_median, learn_prices
 from tripdq.operators.recommendation import recommend_suite, suite_record
 from tripdq.plans.common import BATCH_MONTH, LAYOUT_NAMES, batch_path, clean_batch, clean_month, month_bounds, month_days, raw_batch
 from tripdq.plans.history_queries import latest_history
-from tripdq.plans.job import judge_runs, run_job
+from tripdq.plans.job import in_pickup_order, judge_runs, run_job
 from tripdq.plans.publishing import zone_columns
 from tripdq.plans.quality_queries import CHECKS_PER_SCAN, REPORTER_COLUMNS, layout_of_ruleset
 from tripdq.session import fresh_database, fresh_folder
@@ -88,8 +88,9 @@ def judged_job_runs(spark: SparkSession, tables_dir: str, year_month=BATCH_MONTH
     first, last = month_bounds(*year_month)
 
     def run_days(name: str) -> None:
+        source = in_pickup_order(spark, batch_path(tables_dir, name), root)
         for i in range((last - first).days + 1):
-            run_job(spark, batch_path(tables_dir, name), root, database, day=first + dt.timedelta(days=i))
+            run_job(spark, source, root, database, day=first + dt.timedelta(days=i))
 
     with ThreadPoolExecutor(len(layouts)) as pool:
         list(pool.map(run_days, layouts))
