@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,40 +32,64 @@ KNOWN_WORDS = 400_000
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
-    """The tokenizer, and the ids of words that this process has encoded with it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), [{}, {}]
+    return Tokenizer.from_file(path)
 
 
-def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of all texts end to end, and where each text starts (one more at the end)."""
+def _ids(encoding) -> bytes:
+    return array("I", encoding.ids).tobytes()
+
+
+@lru_cache(maxsize=4)
+def _memory(path: str, wanted: Callable) -> list[dict]:
+    """What this process knows of words that it has encoded."""
+    return [{}, {}]
+
+
+def _words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts end to end, and where each text starts (one more at the end)."""
     data, starts = utf8(column)
     ends_word = np.zeros(len(data) + 1, bool)
     ends_word[1:] = (data == 32) | (data == 10)
     ends_word[1:-1] |= LETTERS[data[:-1]] & MARKS[data[1:]]
     ends_word[starts] = True
     cuts = np.flatnonzero(ends_word)
-    words = texts(data, cuts).dictionary_encode()
-    distinct = words.dictionary.to_pylist()
-    tokenizer, memory = _tokenizer(tokenizer_file)
+    return texts(data, cuts).dictionary_encode(), np.searchsorted(cuts, starts)
+
+
+def _encoded(distinct: list[bytes], tokenizer_file: str, wanted: Callable) -> list:
+    """What is ``wanted`` of each word's encoding: its ids, or only their number."""
+    memory = _memory(tokenizer_file, wanted)
     recent, older = memory
-    known = {w: ids for w in distinct if (ids := recent.get(w) or older.get(w))}
+    known = {w: found for w in distinct if (found := recent.get(w) or older.get(w))}
     fresh = [w for w in distinct if w not in known]
-    encoded = tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-    known.update((w, array("I", e.ids).tobytes()) for w, e in zip(fresh, encoded))
-    found = [known[w] for w in distinct]
-    recent.update((w, ids) for w, ids in known.items() if len(w) <= 64)
+    encoded = _tokenizer(tokenizer_file).encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
+    known.update(zip(fresh, map(wanted, encoded)))
+    recent.update((w, found) for w, found in known.items() if len(w) <= 64)
     if len(recent) > KNOWN_WORDS:  # words not met again until the next turn are forgotten
         memory[:] = {}, recent
+    return [known[w] for w in distinct]
+
+
+def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts end to end, and where each text starts (one more at the end)."""
+    words, starts = _words(column)
+    found = _encoded(words.dictionary.to_pylist(), tokenizer_file, _ids)
     sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     flat = np.frombuffer(b"".join(found), np.uint32)
     codes = words.indices.to_numpy()
     counts = sizes[codes] if len(codes) else np.zeros(0, np.int64)
     ids = flat[ranges((np.cumsum(sizes) - sizes)[codes], counts)] if len(codes) else flat
-    before = np.concatenate([[0], np.cumsum(counts)])
-    return ids, before[np.searchsorted(cuts, starts)]
+    return ids, np.concatenate([[0], np.cumsum(counts)])[starts]
+
+
+def text_lengths(column: pa.Array, tokenizer_file: str) -> np.ndarray:
+    """The number of tokens of each text, without gathering their ids."""
+    words, starts = _words(column)
+    sizes = np.array(_encoded(words.dictionary.to_pylist(), tokenizer_file, len), np.int64)
+    return np.diff(np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])[starts])
 
 
 def pieces_of(batch: pa.RecordBatch, text_col: str, chunk: int = CHUNK) -> Iterator[pa.RecordBatch]:
@@ -86,7 +110,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text", n
     def count(batches):
         for batch in batches:
             for part in pieces_of(batch, "__text"):
-                _, starts = encode_texts(part.column("__text"), tokenizer_file)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(np.diff(starts))], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(text_lengths(part.column("__text"), tokenizer_file))], names=schema.names)
 
     return rows.mapInArrow(count, schema)
