@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripdq.llm.quality import STRETCH, SYMBOLS, count_grams, grams, judge_quality, kneser_ney, worst_stretches
+from tripdq.llm.quality import STRETCH, SYMBOLS, add_logarithms, count_grams, grams, judge_quality, kneser_ney, worst_stretches
 
 SCHEMA = "doc_id long, text string, lang string, kept string"
 
@@ -19,17 +19,30 @@ def text(pick, letters, n=150):
 def test_probabilities_sum_to_one(spark):
     pick = random.Random(1)
     docs = spark.createDataFrame([(text(pick, "aeioulnrst"),) for _ in range(20)], "text string")
-    model = np.exp(kneser_ney(count_grams(docs)).astype(float))
-    sums = model.reshape(-1, SYMBOLS).sum(axis=1)
-    assert np.allclose(sums, 1, atol=0.01)
+    counts = count_grams(docs)
+    contexts = counts.select((F.col("gram") - F.col("gram") % SYMBOLS).alias("context")).distinct().limit(500)
+    asked = contexts.union(spark.createDataFrame([(0,), (SYMBOLS * ord("a"),)], "context long")).crossJoin(spark.range(SYMBOLS))
+    model = add_logarithms(asked.select((F.col("context") + F.col("id")).alias("gram")), kneser_ney(counts), "log")
+    sums = np.array([r[0] for r in model.groupBy(F.shiftright("gram", 8)).agg(F.sum(F.exp("log"))).select("sum(EXP(log))").collect()])
+    assert len(sums) > 400 and np.allclose(sums, 1, atol=1e-6)
 
 
 def test_grams_start_anew_in_each_text():
     import pyarrow as pa
 
     codes, starts = grams(pa.array(["abcde", None, "", "ab"]))
-    assert codes.tolist()[:2] == codes.tolist()[5:] == [1, 64 + 2]
-    assert codes[3] == ((1 * 64 + 2) * 64 + 3) * 64 + 4 and starts.tolist() == [0, 5, 5, 5, 7]
+    first = [int.from_bytes(g) for g in (b"\xff\xff\xffa", b"\xff\xffab")]
+    assert codes.tolist()[:2] == codes.tolist()[5:] == first
+    assert codes[3] == int.from_bytes(b"abcd") and starts.tolist() == [0, 5, 5, 5, 7]
+
+
+def test_characters_of_one_kind_are_told_apart(spark):
+    counts = count_grams(spark.createDataFrame([("Ab 1 жя " * 50,)], "text string"))
+    seen, unseen = (["Ab 1".encode(), "жя".encode()], ["Bb 1".encode(), "Ab 2".encode(), "жю".encode()])
+    asked = spark.createDataFrame([(int.from_bytes(g),) for g in seen + unseen], "gram long")
+    found = {r["gram"].to_bytes(4): r["log"] for r in add_logarithms(asked, kneser_ney(counts), "log").collect()}
+    assert found[seen[0]] > found[unseen[1]] + 1 and found[seen[1]] > found[unseen[2]] + 1
+    assert {r["gram"].to_bytes(4) for r in counts.collect()} & found.keys() == set(seen)
 
 
 def test_noise_goes_and_clean_text_stays(spark):

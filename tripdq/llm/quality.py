@@ -3,56 +3,47 @@
 A few toxic words vanish in the mean over a long text. So a second model learns from toxic text, and
 each document is also judged by the short stretch that this model explains best against the first.
 
-The model predicts each byte from the three before it, after mapping bytes to SYMBOLS classes:
-letters apart, capitals as one class, digits as one, common punctuation apart. Small classes bound
-each model to 64**4 entries whatever the corpus, so scoring is one pass without any shuffle, while
-counts and discounts come from four fifths of the trusted text and thresholds from the rest.
+A model predicts each byte from the three before it. Its counts stay in tables, which grow with the
+text that they come from. Texts are stored in blocks and never shuffled: the distinct n-grams of all
+blocks are joined to the counts, and each block gets back the probabilities of its own. Counts and
+discounts come from four fifths of the trusted text and thresholds from the rest.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from tripdq.llm.arrays import rows_with_ids, staged, utf8
+from tripdq.llm.arrays import LARGE_ROWS, rows_with_ids, staged, utf8
+from tripdq.llm.fingerprints import MOST_BUCKETS
 from tripdq.llm.tokens import pieces_of
+from tripdq.session import fresh_folder
 
-SYMBOLS, ORDER = 64, 4
+SYMBOLS, ORDER = 256, 4
+#: What stands before a text: a byte that UTF-8 never has.
+START = 0xFF
 #: Bytes of a stretch: a few words.
 STRETCH = 24
 #: One in so many trusted texts is kept from the model and sets the thresholds.
 HELD_OUT = 5
-#: Bytes of text that are counted or scored at a time; each takes about 20 bytes of working memory.
+#: Bytes of text that are counted or scored at a time; each takes about 40 bytes of working memory.
 CHUNK = 1 << 20
-
-
-def _classes() -> np.ndarray:
-    """The class of each byte: 0 is kept for the start of a text."""
-    classes = np.full(256, 42)
-    classes[97:123] = np.arange(1, 27)
-    classes[65:91] = 27
-    classes[48:58] = 28
-    for i, marks in enumerate([" \t", "\n\r", ".", ",", ";", ":", "!", "?", "'", '"', "(", ")", "-"]):
-        classes[[ord(m) for m in marks]] = 29 + i
-    classes[128:] = 43 + np.arange(128) % 21
-    return classes.astype(np.int32)
-
-
-CLASSES = _classes()
+#: Bytes of text in a stored block; larger blocks ask for fewer n-grams in all.
+BLOCK_BYTES = 16 << 20
 
 
 def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte of the texts, and where each text starts."""
     data, starts = utf8(column)
     pad = ORDER - 1
-    symbols = np.insert(CLASSES[data], np.repeat(starts[:-1], pad), 0)
-    codes = np.zeros(len(symbols), np.int32)
+    symbols = np.insert(data, np.repeat(starts[:-1], pad), START).astype(np.int64)
+    codes = np.zeros(len(symbols), np.int64)
     for back in range(ORDER):
-        codes[back:] |= symbols[: len(symbols) - back] << (6 * back)
+        codes[back:] |= symbols[: len(symbols) - back] << (8 * back)
     own = np.ones(len(symbols), bool)
     own[(starts[:-1] + pad * np.arange(len(starts) - 1))[:, None] + np.arange(pad)] = False
     return codes[own], starts
@@ -64,39 +55,48 @@ def count_grams(texts: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             for part in pieces_of(batch, "text", CHUNK):
-                values, counts = np.unique(grams(part.column("text"))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)], names=["gram", "n"])
+                found = pa.array(grams(part.column("text"))[0]).value_counts()
+                yield pa.RecordBatch.from_arrays(found.flatten(), names=["gram", "n"])
 
     return texts.toDF("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(counts: DataFrame) -> np.ndarray:
-    """The natural logarithm of each n-gram's probability given its first symbols.
+def kneser_ney(counts: DataFrame) -> list[DataFrame]:
+    """What follows each context, in one table for each length of n-grams from 1 to ORDER.
 
     Interpolated modified Kneser-Ney: the longest n-grams use their counts, shorter ones the number
-    of different symbols seen before them. Each order's counts are joined to the totals of their
-    contexts; the results, at most SYMBOLS**ORDER rows, fill a table of fixed size.
+    of different symbols seen before them; at the start of a text nothing else can stand before, so
+    counts serve there too. A row has the ``context``, the share of each symbol that
+    was seen after it (``shares``), and the ``rest``, which the next shorter context deals out.
     """
     levels = [staged(counts, "grams")]
     for order in range(ORDER - 1, 0, -1):
-        levels.append(staged(levels[-1].groupBy((F.col("gram") % SYMBOLS**order).alias("gram")).agg(F.count("*").alias("n")), "grams"))
-    table = np.full(1, 1 / SYMBOLS)
-    for order, level in enumerate(reversed(levels), 1):
-        seen = [level.filter(F.col("n") == k).count() for k in (1, 2, 3, 4)]
+        shorter = levels[-1].groupBy((F.col("gram") % SYMBOLS**order).alias("gram")).agg(F.count("*").alias("before"), F.sum("n").alias("n"))
+        at_start = F.shiftright("gram", 8 * (order - 1)) == START
+        levels.append(staged(shorter.select("gram", F.when(at_start, F.col("n")).otherwise(F.col("before")).alias("n")), "grams"))
+    tables = []
+    for level in reversed(levels):
+        seen = level.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
         y = seen[0] / max(seen[0] + 2 * seen[1], 1)
         # Where counts of counts are missing, as in tiny corpora, the usual middle values serve.
         discounts = [min(max(k - (k + 1) * y * seen[k] / seen[k - 1], 0.1), k) if seen[k - 1] and seen[k] and y else 0.5 * k for k in (1, 2, 3)]
         discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-        rows = level.withColumns({"context": F.floor(F.col("gram") / SYMBOLS), "less": discount})
-        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("less").alias("spare"))
-        joined = rows.join(contexts, "context").select("gram", ((F.col("n") - F.col("less")) / F.col("total")).alias("p"), (F.col("spare") / F.col("total")).alias("rest"))
-        found = joined.toArrow()
-        gram, p, rest = (found[c].to_numpy() for c in ("gram", "p", "rest"))
-        backoff = np.ones(SYMBOLS ** (order - 1), np.float32)
-        backoff[gram // SYMBOLS] = rest
-        table = np.repeat(backoff, SYMBOLS) * np.tile(table, SYMBOLS).astype(np.float32)
-        table[gram] += p.astype(np.float32)
-    return np.log(np.maximum(table, 1e-12)).astype(np.float16)
+        rows = level.select(F.shiftright("gram", 8).alias("context"), (F.col("gram") % SYMBOLS).alias("symbol"), "n", discount.alias("less"))
+        following = rows.groupBy("context").agg(
+            F.sum("n").alias("total"), F.sum("less").alias("spare"), F.map_from_entries(F.collect_list(F.struct("symbol", F.col("n") - F.col("less")))).alias("seen"))
+        tables.append(staged(following.select(
+            "context", F.transform_values("seen", lambda _, n: n / F.col("total")).alias("shares"), (F.col("spare") / F.col("total")).alias("rest")), "model"))
+    return tables
+
+
+def add_logarithms(asked: DataFrame, model: list[DataFrame], name: str) -> DataFrame:
+    """Add the natural logarithm of the probability of each ``gram``'s last symbol after the others."""
+    asked = asked.withColumn(name, F.lit(1 / SYMBOLS))
+    for order, table in enumerate(model):
+        found = asked.join(table, F.shiftright("gram", 8) % SYMBOLS**order == table["context"], "left")
+        share = F.coalesce(F.try_element_at("shares", F.col("gram") % SYMBOLS), F.lit(0.0))
+        asked = found.select(*[asked[c] for c in asked.columns if c != name], (share + F.coalesce("rest", F.lit(1.0)) * asked[name]).alias(name))
+    return asked.withColumn(name, F.log(name))
 
 
 def worst_stretches(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -115,26 +115,71 @@ def worst_stretches(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return worst
 
 
-def add_scores(docs: DataFrame, models: Broadcast, text_col: str = "text") -> DataFrame:
-    """Add each text's ``perplexity`` per byte and its ``toxicity``: how much better the toxic model
-    explains its worst stretch, in nats per byte. Both are NULL for empty and missing text, and
-    ``toxicity`` without a toxic model. ``models`` holds the trusted model, and the toxic one less it
-    or None."""
-    docs = docs.drop("perplexity", "toxicity")
+def gram_blocks(docs: DataFrame, text_col: str) -> DataFrame:
+    """Store ``docs`` as blocks of about BLOCK_BYTES of text, each one row: its ``rows``, and the
+    distinct n-grams of their texts in ascending order (``grams``).
+
+    The blocks are bucketed by ``block`` as they are written, without a shuffle.
+    """
+
+    def pack(batches):
+        block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def packed():
+            distinct = [pa.array(grams(part.column(text_col))[0]).unique() for whole in waiting for part in pieces_of(whole, text_col, CHUNK)]
+            rows = pa.concat_batches(waiting)
+            rows = pa.StructArray.from_arrays(rows.columns, fields=list(rows.schema))
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.array(np.unique(np.concatenate(distinct))), rows)]
+            return pa.RecordBatch.from_arrays([pa.array([block]), *lists], names=schema.names)
 
-    def score(batches):
-        table, contrast = models.value
         for batch in batches:
-            for part in pieces_of(batch, text_col, CHUNK):
-                codes, starts = grams(part.column(text_col))
-                sums = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])[starts]
-                sizes = np.diff(starts)
-                found = np.exp(-np.diff(sums) / np.maximum(sizes, 1))
-                worst = pa.nulls(len(sizes), pa.float64()) if contrast is None else pa.array(worst_stretches(contrast[codes], starts), mask=sizes == 0)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, mask=sizes == 0), worst], names=schema.names)
+            for part in pieces_of(batch, text_col, BLOCK_BYTES):
+                waiting.append(part)
+                size += len(utf8(part.column(text_col))[0])
+                if size >= BLOCK_BYTES // 2:
+                    yield packed()
+                    block, waiting, size = block + 1, [], 0
+        if waiting:
+            yield packed()
+
+    schema = StructType([StructField("block", LongType()), StructField("grams", ArrayType(LongType())), StructField("rows", ArrayType(docs.schema))])
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    folder = fresh_folder(docs.sparkSession, "gram-blocks")
+    name = "gram_blocks_" + folder[-12:]
+    docs.mapInArrow(pack, schema).write.bucketBy(min(size // BLOCK_BYTES + 1, MOST_BUCKETS), "block").options(path=folder, compression="zstd", **LARGE_ROWS).saveAsTable(name)
+    return docs.sparkSession.table(name)
+
+
+def add_scores(docs: DataFrame, trusted: list[DataFrame], toxic: list[DataFrame] | None, text_col: str = "text") -> DataFrame:
+    """Add each text's ``perplexity`` per byte and its ``toxicity``: how much better the toxic model
+    explains its worst stretch, in nats per byte. Both are NULL for empty and missing text, and
+    ``toxicity`` without a toxic model."""
+    docs, contrasted = docs.drop("perplexity", "toxicity"), toxic is not None
+    blocks = gram_blocks(docs, text_col)
+    asked = blocks.select(F.col("block").alias("asker"), F.explode("grams").alias("gram"))
+    known = add_logarithms(asked.select("gram").distinct(), trusted, "fluent")
+    known = add_logarithms(known, toxic, "toxic") if contrasted else known.withColumn("toxic", F.col("fluent"))
+    known = staged(known.select("gram", F.col("fluent").cast("float"), (F.col("toxic") - F.col("fluent")).cast("float").alias("contrast")), "gram-scores")
+
+    def score(key, table: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("gram")
+        known, fluent, contrast = (answers[c].to_numpy() for c in ("gram", "fluent", "contrast"))
+        rows = pa.RecordBatch.from_struct_array(table["rows"].combine_chunks().flatten())
+        perplexity, toxicity = [], []
+        for part in pieces_of(rows, text_col, CHUNK):
+            codes, starts = grams(part.column(text_col))
+            codes = pa.array(codes).dictionary_encode()
+            places = np.searchsorted(known, codes.dictionary.to_numpy())[codes.indices.to_numpy()]
+            sums = np.concatenate([[0.0], np.cumsum(fluent[places], dtype=np.float64)])[starts]
+            sizes = np.diff(starts)
+            perplexity.append(pa.array(np.exp(-np.diff(sums) / np.maximum(sizes, 1)), mask=sizes == 0))
+            toxicity.append(pa.array(worst_stretches(contrast[places], starts), mask=sizes == 0) if contrasted else pa.nulls(len(sizes), pa.float64()))
+        return pa.Table.from_arrays([*rows.columns, pa.chunked_array(perplexity), pa.chunked_array(toxicity)], names=names)
 
     schema = StructType([*docs.schema, StructField("perplexity", DoubleType()), StructField("toxicity", DoubleType())])
-    return docs.mapInArrow(score, schema)
+    names = schema.names
+    stored = blocks.select("block", "rows").groupBy("block")
+    return stored.cogroup(asked.join(known, "gram").groupBy("asker")).applyInArrow(score, schema)
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, toxic_ids: DataFrame | None = None, quantile: float = 0.99, margin: float = 1.02,
@@ -162,13 +207,11 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, toxic_ids: DataFrame
     if toxic_ids is not None:
         texts = rows_with_ids(docs.select(id_col, text_col), toxic_ids, id_col).filter(F.length(text_col) > 0)
         toxic = None if texts.isEmpty() else kneser_ney(count_grams(texts.select(text_col)))
-    # Of fixed size, 32 MB for each model; sent once, as every executor keeps a copy on disk.
-    models = docs.sparkSession.sparkContext.broadcast((model, None if toxic is None else toxic - model))
-    scores = staged(add_scores(measured, models, text_col).select(F.col(lang_col).alias("__lang"), "perplexity", "toxicity"), "trusted-scores")
+    scores = staged(add_scores(measured, model, toxic, text_col).select(F.col(lang_col).alias("__lang"), "perplexity", "toxicity"), "trusted-scores")
     limits = [(F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("__limit"), (F.greatest(F.percentile_approx("toxicity", quantile, 10_000), F.lit(0.0)) * toxic_margin).alias("__toxic_limit")]
     overall = scores.agg(*limits).first()
     by_lang = scores.filter("__lang IS NOT NULL").groupBy("__lang").agg(*limits)
-    scored = add_scores(docs, models, text_col)
+    scored = add_scores(docs, model, toxic, text_col)
     threshold, toxic_threshold = (F.coalesce(name, F.lit(overall[name]).cast("double")) for name in ("__limit", "__toxic_limit"))
     return scored.join(by_lang, scored[lang_col] == by_lang["__lang"], "left").select(
         *[scored[c] for c in docs.columns], "perplexity", threshold.alias("threshold"), "toxicity", toxic_threshold.alias("toxicity_threshold"),
