@@ -38,6 +38,16 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     assert all(r["batch_id"] and r["n_tokens"] >= 0 for r in packed)
 
 
+def test_noise_in_capitals_goes_where_capitals_are_trusted(spark, tmp_path):
+    pick = random.Random(5)
+    body = lambda letters: " ".join("".join(pick.choice(letters) for _ in range(pick.randrange(2, 7))) for _ in range(150))
+    rows = [(i, body("AEIOULNRST"), "en", "s", 1) for i in range(80)] + [(100 + i, body("QXZJKWVBGH"), "en", "s", 1) for i in range(5)]
+    path = str(tmp_path)
+    spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_good_text(spark, spark.createDataFrame(rows, SCHEMA), path).collect()}
+    assert len(kept) >= 75 and max(kept) < 100
+
+
 def test_columns_of_other_names_keep_their_values(spark, tmp_path):
     # Made-up columns named like those that the stages add for themselves.
     names = ["kept", "threshold", "n_words", "n_removed", "perplexity"]
