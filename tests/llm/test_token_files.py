@@ -40,6 +40,18 @@ def test_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     assert sorted(map(tuple, got), key=lambda r: r[1]) == want
 
 
+def test_words_that_differ_only_in_white_space_are_encoded_once(monkeypatch):
+    import pyarrow as pa
+
+    from tripdq.llm import tokens
+
+    path, asked, encode = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), [], tokens._encoded
+    monkeypatch.setattr(tokens, "_encoded", lambda distinct, *rest: asked.append(distinct) or encode(distinct, *rest))
+    ids, starts = tokens.encode_texts(pa.array(["same same\nsame", "same, same"]), path)
+    assert sorted(asked[0]) == [b",", b"same"] and starts.tolist() == [0, 3, 6]
+    assert len(set(ids.tolist())) == 2 and tokens.text_lengths(pa.array(["same same, ", None]), path).tolist() == [3, 0]
+
+
 def test_empty_table(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "t"), path, 2)

@@ -1,7 +1,8 @@
 """Encode whole texts with a tokenizer file, many times faster than text by text.
 
 The tokenizer must never join characters across a space or line feed, nor a letter with one
-of MARKS after it, as tokenizers with a word-splitting step that drops white space do. Then the ids of a text are those of its words in
+of MARKS after it, and have no tokens for white space, as tokenizers with a word-splitting step that
+drops white space do. Then the ids of a text are those of its words in
 turn, and each task encodes every distinct word of a batch only once.
 """
 
@@ -48,15 +49,19 @@ def _memory(path: str, wanted: Callable) -> list[dict]:
     return [{}, {}]
 
 
-def _words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts end to end, and where each text starts (one more at the end)."""
+def _words(column: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of all texts without the white space after them, the place among these of
+    every word of the texts end to end, and where each text starts (one more at the end)."""
     data, starts = utf8(column)
     ends_word = np.zeros(len(data) + 1, bool)
     ends_word[1:] = (data == 32) | (data == 10)
     ends_word[1:-1] |= LETTERS[data[:-1]] & MARKS[data[1:]]
     ends_word[starts] = True
     cuts = np.flatnonzero(ends_word)
-    return texts(data, cuts).dictionary_encode(), np.searchsorted(cuts, starts)
+    words = texts(data, cuts).dictionary_encode()
+    # White space has no tokens: a word before a space and one before a comma are the same.
+    distinct = pc.utf8_rtrim(words.dictionary.cast(pa.large_string()), " \n").cast(pa.large_binary()).dictionary_encode()
+    return distinct.dictionary.to_pylist(), distinct.indices.to_numpy()[words.indices.to_numpy()], np.searchsorted(cuts, starts)
 
 
 def _encoded(distinct: list[bytes], tokenizer_file: str, wanted: Callable) -> list:
@@ -75,11 +80,10 @@ def _encoded(distinct: list[bytes], tokenizer_file: str, wanted: Callable) -> li
 
 def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts end to end, and where each text starts (one more at the end)."""
-    words, starts = _words(column)
-    found = _encoded(words.dictionary.to_pylist(), tokenizer_file, _ids)
+    distinct, codes, starts = _words(column)
+    found = _encoded(distinct, tokenizer_file, _ids)
     sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     flat = np.frombuffer(b"".join(found), np.uint32)
-    codes = words.indices.to_numpy()
     counts = sizes[codes] if len(codes) else np.zeros(0, np.int64)
     ids = flat[ranges((np.cumsum(sizes) - sizes)[codes], counts)] if len(codes) else flat
     return ids, np.concatenate([[0], np.cumsum(counts)])[starts]
@@ -87,9 +91,9 @@ def encode_texts(column: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.
 
 def text_lengths(column: pa.Array, tokenizer_file: str) -> np.ndarray:
     """The number of tokens of each text, without gathering their ids."""
-    words, starts = _words(column)
-    sizes = np.array(_encoded(words.dictionary.to_pylist(), tokenizer_file, len), np.int64)
-    return np.diff(np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])[starts])
+    distinct, codes, starts = _words(column)
+    sizes = np.array(_encoded(distinct, tokenizer_file, len), np.int64)
+    return np.diff(np.concatenate([[0], np.cumsum(sizes[codes])])[starts])
 
 
 def pieces_of(batch: pa.RecordBatch, text_col: str, chunk: int = CHUNK) -> Iterator[pa.RecordBatch]:
