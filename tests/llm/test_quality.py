@@ -20,7 +20,7 @@ def test_probabilities_sum_to_one(spark):
     pick = random.Random(1)
     docs = spark.createDataFrame([(text(pick, "aeioulnrst"),) for _ in range(20)], "text string")
     counts = count_grams(docs)
-    contexts = counts.select((F.col("gram") - F.col("gram") % SYMBOLS).alias("context")).distinct().limit(500)
+    contexts = counts.select((F.col("gram") - F.col("gram") % SYMBOLS).alias("context")).distinct()
     asked = contexts.union(spark.createDataFrame([(0,), (SYMBOLS * ord("a"),)], "context long")).crossJoin(spark.range(SYMBOLS))
     model = add_logarithms(asked.select((F.col("context") + F.col("id")).alias("gram")), kneser_ney(counts), "log")
     sums = np.array([r[0] for r in model.groupBy(F.shiftright("gram", 8)).agg(F.sum(F.exp("log"))).select("sum(EXP(log))").collect()])
