@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -27,6 +28,44 @@ def test_probabilities_sum_to_one(spark):
     assert len(sums) > 400 and np.allclose(sums, 1, atol=1e-6)
 
 
+def plain_kneser_ney(texts):
+    """Interpolated modified Kneser-Ney for four bytes, from its definition: a function that gives
+    the probability of the last byte of a string after the others."""
+    levels = {4: Counter(t[i - 3 : i + 1] for t in (b"\xff" * 3 + t for t in texts) for i in range(3, len(t)))}
+    for n in (3, 2, 1):
+        before = Counter(g[1:] for g in levels[n + 1])
+        levels[n] = {g: sum(c for x, c in levels[n + 1].items() if x[1:] == g) if g[0] == 0xFF else before[g] for g in before}
+    discounts = {}
+    for n, counts in levels.items():
+        of = Counter(counts.values())
+        y = of[1] / max(of[1] + 2 * of[2], 1)
+        discounts[n] = [0, *(min(max(k - (k + 1) * y * of[k + 1] / of[k], 0.1), k) if of[k] and of[k + 1] and y else k / 2 for k in (1, 2, 3))]
+
+    def probability(gram):
+        if not gram:
+            return 1 / 256
+        counts, less = levels[len(gram)], discounts[len(gram)]
+        seen = [c for g, c in counts.items() if g[:-1] == gram[:-1]]
+        if not seen:
+            return probability(gram[1:])
+        own = counts.get(gram, 0)
+        return (own - less[min(own, 3)] + sum(less[min(c, 3)] for c in seen) * probability(gram[1:])) / sum(seen)
+
+    return probability
+
+
+def test_probabilities_are_those_of_the_definition(spark):
+    pick = random.Random(5)
+    texts = [text(pick, "aeioulnrstä", 40) for _ in range(12)]
+    counts = count_grams(spark.createDataFrame([(t,) for t in texts], "text string"))
+    want = plain_kneser_ney([t.encode() for t in texts])
+    known = pick.sample(sorted(r["gram"].to_bytes(4) for r in counts.collect()), 150)
+    asked = {*known, *(g[:3] + b"e" for g in known), *(b"Q" + g[1:] for g in known), b"QQQQ", b"QQQa", b"\xff\xff\xffa", b"\xff\xffae"}
+    got = add_logarithms(spark.createDataFrame([(int.from_bytes(g),) for g in asked], "gram long"), kneser_ney(counts), "log").collect()
+    assert len(got) == len(asked)
+    assert np.allclose([r["log"] for r in got], [np.log(want(r["gram"].to_bytes(4))) for r in got], atol=1e-9)
+
+
 def test_grams_start_anew_in_each_text():
     import pyarrow as pa
 
