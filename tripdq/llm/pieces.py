@@ -7,7 +7,8 @@ folds the lattice into the word's pieces. A BPE vocabulary defines the right pat
 its merges, not by the best sum of scores, so the fold applies the best merge at each step.
 
 Texts are never shuffled. They are stored in blocks, as places in their block's list of distinct
-words, and only these lists meet the encoded words.
+words. Only these lists are dealt out by word, once: each word is encoded where its blocks' requests
+for it already are, and its ids go back to them.
 """
 
 from __future__ import annotations
@@ -21,17 +22,21 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdq.llm.arrays import LARGE_ROWS, ranges, staged, texts
+from tripdq.llm.arrays import LARGE_ROWS, ranges, texts
 from tripdq.llm.fingerprints import MOST_BUCKETS
-from tripdq.llm.tokens import CHUNK, pieces_of
+from tripdq.llm.tokens import pieces_of
 from tripdq.session import fresh_folder
 
 #: What a space becomes inside pieces.
 SPACE = "▁"
 #: Longer words are rare; the tokenizer library encodes them, as folding takes cubic time.
 LONGEST_WORD = 40
-#: Words whose lattices one task folds: some hundred thousand edges, which fit in memory.
-TASK_WORDS = 20_000
+#: Bytes of text in a stored block; larger blocks ask for fewer words in all.
+BLOCK_BYTES = 16 << 20
+#: Requests for words that one task answers. Several blocks ask for most words, so it folds fewer lattices.
+TASK_WORDS = 50_000
+#: Words of a block whose ids are put in place at a time.
+STEP = 1 << 20
 #: A character that is in no piece, so nothing merges with it.
 APART = "\x01"
 
@@ -139,32 +144,57 @@ def encode_long_words(words: DataFrame, model_file: str) -> DataFrame:
 
 
 def word_blocks(docs: DataFrame, model_file: str) -> DataFrame:
-    """Store texts as blocks of about CHUNK bytes, each one row: its ``doc_ids``, its distinct
-    ``words``, the place in them of every word of its texts (``codes``), and where texts start.
+    """Store texts as blocks of about BLOCK_BYTES, each one row: its ``doc_ids``, its distinct
+    ``words``, the place in them of every word of its texts, and where texts start. The places
+    (``codes``) are 32-bit numbers; frequent words have low ones, and all lowest bytes come first, so
+    that they compress well.
 
     The rows are bucketed by ``block`` as they are written, without a shuffle.
     """
 
     def pack(batches):
-        block = TaskContext.get().partitionId() << 32
+        block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def packed():
+            ids, words, starts = zip(*waiting)
+            words = pa.chunked_array(words).unify_dictionaries()
+            codes = np.concatenate([part.indices.to_numpy() for part in words.chunks]).astype(np.uint32)
+            listed = np.argsort(-np.bincount(codes), kind="stable")
+            codes = np.argsort(listed).astype(np.uint32)[codes]
+            before = np.cumsum([0, *map(len, words.chunks)])
+            starts = np.concatenate([*(part[:-1] + n for part, n in zip(starts, before)), before[-1:]])
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.concat_arrays(ids), pa.array(starts), words.chunk(0).dictionary.take(pa.array(listed)).cast(pa.string()))]
+            return pa.RecordBatch.from_arrays([pa.array([block]), *lists, pa.array([codes.view(np.uint8).reshape(-1, 4).tobytes("F")])], names=["block", "doc_ids", "starts", "words", "codes"])
+
         for batch in batches:
             for part in pieces_of(batch, "text"):
-                words, starts = split_words(part.column("text"), model_file)
-                yield pa.RecordBatch.from_pylist([{
-                    "block": block, "doc_ids": part.column("doc_id").to_pylist(), "starts": starts.tolist(),
-                    "codes": words.indices.to_numpy().astype(np.uint32).tobytes(), "words": words.dictionary.cast(pa.large_string()).to_pylist(),
-                }], schema=schema)
-                block += 1
-
-    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("codes", pa.binary()), ("words", pa.list_(pa.string()))])
+                waiting.append((part.column("doc_id"), *split_words(part.column("text"), model_file)))
+                size += part.column("text").nbytes
+                if size >= BLOCK_BYTES:
+                    yield packed()
+                    block, waiting, size = block + 1, [], 0
+        if waiting:
+            yield packed()
+
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     folder = fresh_folder(docs.sparkSession, "word-blocks")
     name = "word_blocks_" + folder[-12:]
-    packed = docs.mapInArrow(pack, "block long, doc_ids array<long>, starts array<long>, codes binary, words array<string>")
-    packed.write.bucketBy(min(size // CHUNK + 1, MOST_BUCKETS), "block").options(path=folder, compression="zstd", **LARGE_ROWS).saveAsTable(name)
+    packed = docs.mapInArrow(pack, "block long, doc_ids array<long>, starts array<long>, words array<string>, codes binary")
+    packed.write.bucketBy(min(size // BLOCK_BYTES + 1, MOST_BUCKETS), "block").options(path=folder, compression="zstd", **LARGE_ROWS).saveAsTable(name)
     return docs.sparkSession.table(name)
 
 
+def word_requests(blocks: DataFrame) -> DataFrame:
+    """Store which block (``asker``) has which ``word`` at which ``place`` of its list, bucketed by
+    word, so that words are made distinct, encoded and joined back without moving them again."""
+    spark, folder = blocks.sparkSession, fresh_folder(blocks.sparkSession, "word-requests")
+    name = "word_requests_" + folder[-12:]
+    tasks = min((blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // TASK_WORDS + 1, MOST_BUCKETS)
+    asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word")).repartition(tasks, "word")
+    asked.write.bucketBy(tasks, "word").sortBy("word").options(path=folder, compression="zstd").saveAsTable(name)
+    return spark.table(name)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The piece ids of every text: ``doc_id`` and ``ids``, as the tokenizer library gives them.
 
@@ -172,23 +202,25 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     no rows. ``model_file`` must be readable on every executor.
     """
     blocks = word_blocks(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")), model_file)
-    words = staged(blocks.select(F.explode("words").alias("word")).distinct(), "words")
-    short = F.length("word") <= LONGEST_WORD
-    tasks = words.count() // TASK_WORDS + 1
-    known = encode_words(words.filter(short).repartition(tasks, "word"), model_file).unionByName(encode_long_words(words.filter(~short), model_file))
-    answers = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word")).join(staged(known, "word-pieces"), "word").select("asker", "place", "ids")
+    asked, short = word_requests(blocks), F.length("word") <= LONGEST_WORD
+    answered = [part.join(encode(part.select("word").distinct(), model_file), "word").select("asker", "place", "ids")
+                for part, encode in ((asked.filter(short), encode_words), (asked.filter(~short), encode_long_words))]
 
     def assemble(key, table: pa.Table, answers: pa.Table) -> pa.Table:
         lists = answers.sort_by("place")["ids"].combine_chunks()
-        sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-        codes = np.frombuffer(table["codes"][0].as_py(), np.uint32)
-        counts = sizes[codes]
-        ids = lists.flatten().to_numpy()[ranges((np.cumsum(sizes) - sizes)[codes], counts)]
-        ends = np.concatenate([[0], np.cumsum(counts)])[table["starts"][0].values.to_numpy()]
-        return pa.table({"doc_id": table["doc_ids"][0].values, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
+        sizes, known = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int32), lists.flatten().to_numpy()
+        first = np.cumsum(sizes) - sizes
+        codes = np.frombuffer(table["codes"][0].as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+        ends = np.zeros(len(codes) + 1, np.int32)
+        np.cumsum(sizes[codes], out=ends[1:])
+        ids = np.empty(ends[-1], np.int32)
+        for i in range(0, len(codes), STEP):
+            part = codes[i : i + STEP]
+            ids[ends[i] : ends[i + len(part)]] = known[ranges(first[part], sizes[part])]
+        return pa.table({"doc_id": table["doc_ids"][0].values, "ids": pa.ListArray.from_arrays(pa.array(ends[table["starts"][0].values.to_numpy()]), pa.array(ids))})
 
     stored = blocks.select("block", "doc_ids", "starts", "codes").groupBy("block")
-    return stored.cogroup(answers.groupBy("asker")).applyInArrow(assemble, "doc_id long, ids array<int>")
+    return stored.cogroup(answered[0].unionByName(answered[1]).groupBy("asker")).applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
