@@ -49,8 +49,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's text its token count, length bucket and batch. Missing texts have no tokens."""
-    measured = docs.select("doc_id", "text", F.col("text").alias("__measured"))
-    return packing.pack(staged(tokens.count_tokens(measured, queries.word_tokenizer(), "__measured"), "lengths"), "n_tokens")
+    measured = tokens.count_tokens(docs.select("doc_id", "text"), queries.word_tokenizer(), keep_text=True)
+    return packing.pack(staged(measured, "lengths"), "n_tokens")
 
 
 STAGES = [

@@ -52,6 +52,37 @@ def test_words_that_differ_only_in_white_space_are_encoded_once(monkeypatch):
     assert len(set(ids.tolist())) == 2 and tokens.text_lengths(pa.array(["same same, ", None]), path).tolist() == [3, 0]
 
 
+def test_many_new_words_are_encoded_a_few_thousand_at_a_time(monkeypatch):
+    import pyarrow as pa
+
+    from tripdq.llm import tokens
+
+    path, asked = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), []
+    tokenizer = tokens._tokenizer(path)
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            asked.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(tokens, "_tokenizer", lambda path: Counting())
+    words = [f"new{i}word" for i in range(25_000)]
+    got = tokens.text_lengths(pa.array(words), path)
+    assert sum(asked) == 25_000 and max(asked) <= 10_000
+    assert got.tolist() == [len(e.ids) for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+
+def test_counted_texts_can_stay(spark):
+    from tripdq.llm.tokens import count_tokens
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([("same same, ", 1), (None, 2), ("", 3)], "text string, doc_id long")
+    kept = count_tokens(docs, path, keep_text=True)
+    assert kept.columns == ["doc_id", "text", "n_tokens"]
+    assert sorted(map(tuple, kept.collect())) == [(1, "same same, ", 3), (2, None, 0), (3, "", 0)]
+    assert sorted(map(tuple, count_tokens(docs, path).collect())) == [(1, 3), (2, 0), (3, 0)]
+
+
 def test_empty_table(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "t"), path, 2)

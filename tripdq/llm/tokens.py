@@ -29,6 +29,8 @@ LETTERS = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), n
 MARKS = np.isin(np.arange(256), np.frombuffer(b'.,;:!?)"', np.uint8))
 #: Words whose ids a worker process gathers before it forgets older ones; about 200 bytes each.
 KNOWN_WORDS = 400_000
+#: Words that the tokenizer encodes at a time; what it returns takes about a kilobyte a word.
+ENCODED_WORDS = 10_000
 
 
 @lru_cache(maxsize=2)
@@ -70,8 +72,10 @@ def _encoded(distinct: list[bytes], tokenizer_file: str, wanted: Callable) -> li
     recent, older = memory
     known = {w: found for w in distinct if (found := recent.get(w) or older.get(w))}
     fresh = [w for w in distinct if w not in known]
-    encoded = _tokenizer(tokenizer_file).encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-    known.update(zip(fresh, map(wanted, encoded)))
+    for start in range(0, len(fresh), ENCODED_WORDS):
+        part = fresh[start : start + ENCODED_WORDS]
+        encoded = _tokenizer(tokenizer_file).encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+        known.update(zip(part, map(wanted, encoded)))
     recent.update((w, found) for w, found in known.items() if len(w) <= 64)
     if len(recent) > KNOWN_WORDS:  # words not met again until the next turn are forgotten
         memory[:] = {}, recent
@@ -106,14 +110,16 @@ def pieces_of(batch: pa.RecordBatch, text_col: str, chunk: int = CHUNK) -> Itera
             yield batch.slice(a, b - a)
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text", name: str = "n_tokens") -> DataFrame:
-    """Replace the text column by ``name``, the number of its tokens; NULL text has none."""
+def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text", name: str = "n_tokens", keep_text: bool = False) -> DataFrame:
+    """Replace the text column by ``name``, the number of its tokens, or put it before that if
+    ``keep_text``; NULL text has none."""
     rows = docs.select(*[c for c in docs.columns if c not in (text_col, name)], F.col(text_col).alias("__text"))
-    schema = rows.drop("__text").withColumn(name, F.lit(0).cast("long")).schema
+    left = rows.withColumnRenamed("__text", text_col) if keep_text else rows.drop("__text")
+    schema = left.withColumn(name, F.lit(0).cast("long")).schema
 
     def count(batches):
         for batch in batches:
             for part in pieces_of(batch, "__text"):
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(text_lengths(part.column("__text"), tokenizer_file))], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(schema) - 1], pa.array(text_lengths(part.column("__text"), tokenizer_file))], names=schema.names)
 
     return rows.mapInArrow(count, schema)
